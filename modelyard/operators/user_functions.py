@@ -1,0 +1,58 @@
+"""Applying a caller's plain Python function to values or to groups.
+
+Column expressions are faster wherever they can say the same; these are for the remaining cases.
+"""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def map_values(rows: DataFrame, column: str, function: Callable, result_type: str) -> DataFrame:
+    """Replace each value of a column, null included, by the function's result.
+
+    The function is called once per distinct value in an Arrow batch. If the result type is an
+    array, each element becomes a row, with its ``position`` counted from 1.
+    """
+    result = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def apply(values: pa.Array) -> pa.Array:
+        if pa.types.is_nested(values.type):
+            return pa.array(map(function, values.to_pylist()), arrow_type)
+        coded = values.dictionary_encode(null_encoding="encode")
+        return pa.array(map(function, coded.dictionary.to_pylist()), arrow_type).take(coded.indices)
+
+    if not isinstance(result, ArrayType):
+        return rows.withColumn(column, apply(column))
+    elements = F.posexplode(apply(column)).alias("position", column)
+    expanded = rows.select(*rows.drop(column).columns, elements)
+    return expanded.withColumn("position", F.col("position") + 1)
+
+
+def aggregate_groups(
+    rows: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    function: Callable[[pa.Table], tuple],
+    schema: str,
+) -> DataFrame:
+    """Apply a caller's aggregate to every group; it returns one value per field of ``schema``.
+
+    The function gets the group as a frequency table: each distinct combination of ``columns`` once,
+    with the number of its rows in ``count``. Nothing but the row order is lost. Spark does the
+    counting across the cluster, so a group needs memory for its distinct values, not for its rows.
+    """
+    result = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result)
+
+    def apply(key: tuple[pa.Scalar, ...], tallies: pa.Table) -> pa.Table:
+        values = [*(part.as_py() for part in key), *function(tallies.drop(keys))]
+        return pa.table([[value] for value in values], schema=arrow_schema)
+
+    return rows.groupBy(*keys, *columns).count().groupBy(*keys).applyInArrow(apply, result)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from modelyard.operators.matrices import as_lists, as_matrix
 from modelyard.storage import ensure_checkpoint_dir
 
-PARALLEL_FITS = 8
+PARALLEL_FITS = 16
 # With one more code for everything else, this many levels fill the 32 bins of an MLlib tree.
 MAX_LEVELS = 31
 
@@ -55,6 +55,8 @@ def fit_side_by_side(spark: SparkSession, fit: Callable, settings: Iterable[tupl
 
 def frequent_levels(train: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """List each column's most frequent values as text, at most ``MAX_LEVELS``, in one pass."""
+    if not columns:
+        return {}
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), "level")
     kept = (
         train.select(*[F.col(name).cast("string") for name in columns])
@@ -74,23 +76,18 @@ def fit_tree_encoder(
 ) -> Callable[[DataFrame], DataFrame]:
     """Return a function that adds the ``features`` of a tree model: category codes, then numbers.
 
-    Null, unseen and very rare levels share one extra code, so every row can be scored and a dirty
-    column cannot outgrow the driver. Null numbers take the train mean.
+    Levels are numbered from 1 in sorted order. Null, unseen and very rare ones share code 0, so every
+    row can be scored and a dirty column cannot outgrow the driver. Null numbers take the train mean.
     """
-    levels = frequent_levels(train, categories)
-    codes = [f"_{name}_code" for name in categories]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [levels[name] or [""] for name in categories], categories, codes, handleInvalid="keep"
-    )
-    means = train.agg(*[F.avg(name).alias(name) for name in numbers]).first()
-    filled = {f"_{name}_filled": F.coalesce(name, F.lit(means[name] or 0.0)) for name in numbers}
-    assembler = VectorAssembler(inputCols=[*codes, *filled], outputCol="features")
-
-    def encode(rows: DataFrame) -> DataFrame:
-        coded = indexer.transform(rows).withColumns(filled)
-        return assembler.transform(coded).drop(*codes, *filled)
-
-    return encode
+    columns = {}
+    for name, levels in frequent_levels(train, categories).items():
+        place = F.array_position(F.lit(levels).cast("array<string>"), F.col(name).cast("string"))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
+        columns[f"_{name}"] = F.zeroifnull(place).cast("double").alias(f"_{name}", metadata=nominal)
+    for name, mean in zip(numbers, train.agg(F.array(*map(F.avg, numbers))).first()[0]):
+        columns[f"_{name}"] = F.coalesce(name, F.lit(mean or 0.0)).alias(f"_{name}")
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
+    return lambda rows: assembler.transform(rows.select("*", *columns.values())).drop(*columns)
 
 
 def standardise(train: DataFrame, predictors: list[Column]) -> list[Column]:

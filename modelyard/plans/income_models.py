@@ -290,7 +290,8 @@ def income_resampling_comparison(
         {"fold": F.col("position") % folds, "sampled": F.col("position") % (10 * folds) < folds}
     )
     train = partition_for_training(train, "row_id", rows_per_task=10_000)
-    minority = F.col("label") == train.agg(F.when(F.avg("label") > 0.5, 0).otherwise(1)).first()[0]
+    rare_label = train.agg(F.when(F.avg("label") > 0.5, 0).otherwise(1)).first()[0]
+    minority = F.col("label") == rare_label
 
     # A pool is the training set that leaves out the fold with the same number.
     pools = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
@@ -308,7 +309,8 @@ def income_resampling_comparison(
         .drop("fold", "sampled")
     )
     made = synthesise_records(train.where(minority).withColumn("pool", pools), ANSWERS, seed)
-    synthetic = tally_levels(band_numbers(made), ["pool"]).withColumns(
+    made = band_numbers(made).withColumn("label", F.lit(rare_label))
+    synthetic = tally_levels(made, ["pool"]).withColumns(
         {"scheme": F.lit("smote"), "weight": F.lit(1)}
     )
     models = fit_naive_bayes(real.unionByName(synthetic), ["scheme", "pool"])

@@ -360,7 +360,8 @@ def object_classifier_best_epoch(
         notes = saved.select("classes", "loss", "history").first()
         if notes.classes != classes:
             raise ValueError(f"The models in {models} were trained on other classes.")
-        start, lowest_loss, history = load_network(saved), notes.loss, notes.history
+        start, lowest_loss = load_network(saved), notes.loss
+        history = [row.asDict() for row in notes.history]
     else:
         channels = channel_statistics(examples.where(F.col("role") == "train"), [])
         moments = channels.orderBy("channel").select("mean", "deviation").collect()
@@ -371,7 +372,8 @@ def object_classifier_best_epoch(
 
     watched = examples.where(F.col("role") != "test").select("role", "target", "inputs")
     for network, measures in train_epochs(watched, start, epochs, 0.001, batch_size=16, seed=seed):
-        history += measures
+        history += [row.asDict() for row in measures]
+        # The last row is the validation's, unless there are too few photos to set any aside.
         latest = measures[-1]
         if latest.loss < lowest_loss:
             lowest_loss = latest.loss
@@ -382,7 +384,7 @@ def object_classifier_best_epoch(
                 classes=classes,
                 loss=latest.loss,
                 accuracy=latest.accuracy,
-                history=[row.asDict() for row in history],
+                history=history,
             )
     history = spark.createDataFrame(history, HISTORY_SCHEMA)
     history.write.mode("overwrite").parquet(f"{output_dir}/history")

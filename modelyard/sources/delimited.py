@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from modelyard.storage import ensure_checkpoint_dir
 
@@ -30,22 +30,18 @@ def read_delimited(
     Quoted fields may span lines, so each file is read by one task: deliver large inputs as many
     files. Line ends are detected; naming the ``line_end`` also keeps those inside fields unchanged.
     """
-    text = spark.read.csv(
-        path,
-        header=True,
-        sep=separator,
-        lineSep=line_end,
-        escape='"',
-        multiLine=True,
-        enforceSchema=False,
-    )
-    headers = {name.lower().replace("_", ""): name for name in text.columns}
+    dialect = {"sep": separator, "lineSep": line_end, "escape": '"', "multiLine": True}
+    header = [name or "" for name in spark.read.csv(path, **dialect).first() or []]
+    # Fields are read as text, because the reader itself knows only one spelling of null.
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    text = spark.read.csv(path, as_text, header=True, enforceSchema=False, **dialect)
+    fields = {name.lower().replace("_", ""): F.col(f"`{name}`") for name in header}
 
     columns, absent = [], []
     for field in StructType.fromDDL(schema):
-        header = headers.get(field.name.replace("_", ""))
-        if header is not None:
-            value = F.when(~text[header].isin(*missing), text[header])
+        raw = fields.get(field.name.replace("_", ""))
+        if raw is not None:
+            value = F.when(~raw.isin(*missing), raw)
             columns.append(value.try_cast(field.dataType).alias(field.name))
         elif field.name in optional:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))

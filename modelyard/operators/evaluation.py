@@ -1,4 +1,6 @@
-"""Quality measures of two-class models, for any number of models or splits at once."""
+"""Measures of two-class models, for many models or splits at once, and of their predictors."""
+
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +64,29 @@ def area_under_roc(scored: DataFrame, groups: list[str]) -> DataFrame:
             F.try_divide(F.sum(beaten), pairs).alias("auc"),
         )
     )
+
+
+def pairwise_correlations(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Correlate all pairs of columns in one pass, each over the rows where both have a value.
+
+    A constant column gives null, where ``corr`` would fail on a division by zero.
+    """
+    pairs = [list(pair) for pair in itertools.combinations(sorted(columns), 2)]
+    names = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(pairs)))
+    # One small aggregate over a row per pair compiles far better than one with hundreds of fields.
+    numbers = rows.select(*[F.col(name).cast("double") for name in columns])
+    values = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])
+    spread = F.stddev_pop("a") * F.stddev_pop("b")
+    measured = (
+        numbers.select(F.posexplode_outer(values))
+        .select("pos", "col.*")
+        .dropna()
+        .groupBy("pos")
+        .agg(F.count("*").alias("n"), F.try_divide(F.covar_pop("a", "b"), spread).alias("r"))
+    )
+    return names.join(measured, "pos", "left").select(
+        F.col("col")[0].alias("column_a"),
+        F.col("col")[1].alias("column_b"),
+        F.zeroifnull("n").alias("pair_count"),
+        F.col("r").alias("correlation"),
+    )

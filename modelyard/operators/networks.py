@@ -18,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ from modelyard.operators.matrices import as_lists, as_matrix, sum_over_partition
 ROLES = ("train", "validation", "holdout", "test")
 HISTORY_SCHEMA = "epoch int, role string, examples bigint, loss double, accuracy double"
 
+# Where data is plentiful, mini-batches grow so that an Arrow batch takes about this many steps.
+MAX_STEPS_PER_BATCH = 24
+
 
 @dataclass(frozen=True)
 class Network:
@@ -134,22 +138,24 @@ def _measure_and_learn(
     steps = network.steps
     measures = np.zeros((len(ROLES), 3))
     for batch in batches:
-        roles, target = batch["role"].to_numpy(zero_copy_only=False), batch["target"].to_numpy()
+        roles, target = pc.index_in(batch["role"], pa.array(ROLES)), batch["target"].to_numpy()
         raw = _outputs(network, network.weights, batch).astype(np.float64)
         if network.classifies:
             losses = -_log_softmax(raw)[np.arange(len(raw)), target]
         else:
             losses = (raw[:, 0] - target) ** 2
-        hits = raw.argmax(axis=1) == target
-        for totals, role in zip(measures, ROLES):
-            totals += (roles == role).sum(), losses[roles == role].sum(), hits[roles == role].sum()
+        for column, amounts in enumerate([None, losses, raw.argmax(axis=1) == target]):
+            measures[:, column] += np.bincount(roles, amounts, len(ROLES))
 
-        shuffled = batch.take(generator.permutation(np.flatnonzero(roles == "train")))
-        for start in range(0, len(shuffled) if rate else 0, batch_size):
-            touched, gradient = _gradient(network, weights, shuffled.slice(start, batch_size))
+        shuffled = batch.take(generator.permutation(np.flatnonzero(np.asarray(roles) == 0)))
+        step_rows = max(batch_size, len(shuffled) // MAX_STEPS_PER_BATCH)
+        for start in range(0, len(shuffled) if rate else 0, step_rows):
+            touched, gradient = _gradient(network, weights, shuffled.slice(start, step_rows))
             steps += 1
-            velocity[touched] = 0.9 * velocity[touched] + 0.1 * gradient
-            energy[touched] = 0.999 * energy[touched] + 0.001 * gradient**2
+            # The nudge keeps the averages of idle units from decaying into slow subnormal numbers.
+            gradient += 1e-15
+            velocity[touched] += 0.1 * (gradient - velocity[touched])
+            energy[touched] += 0.001 * (gradient**2 - energy[touched])
             step_size = rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
             weights[touched] -= step_size * velocity[touched] / (np.sqrt(energy[touched]) + 1e-8)
     train_rows = int(measures[0, 0])

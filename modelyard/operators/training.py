@@ -25,18 +25,21 @@ MAX_LEVELS = 31
 def partition_for_training(examples: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Lay examples out for a model that will pass over them many times, and checkpoint them.
 
-    ``rows_per_task`` is the smallest share worth a task of its own. Shares grow once every core
-    has one, up to a hundredfold; beyond that the number of tasks grows. Rows are placed and
-    ordered by a hash of their key, so seeded sampling does not depend on the input's layout.
+    ``rows_per_task`` is the smallest share worth a task of its own, and a hundred times that the
+    largest. Rows are placed and ordered by a hash of their key, so that seeded sampling does not
+    depend on how the input was stored.
     """
     spark = examples.sparkSession
     ensure_checkpoint_dir(spark)
-    examples = examples.persist()
-    shares = math.ceil(examples.count() / rows_per_task)
-    tasks = max(1, min(shares, spark.sparkContext.defaultParallelism), math.ceil(shares / 100))
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks)
     laid_out = examples.repartition(tasks, key).sortWithinPartitions(F.xxhash64(key)).checkpoint()
-    examples.unpersist()
-    return laid_out
+
+    shares = math.ceil(laid_out.count() / rows_per_task)
+    wanted = max(1, min(shares, spark.sparkContext.defaultParallelism), math.ceil(shares / 100))
+    if wanted == tasks:
+        return laid_out
+    return laid_out.repartition(wanted, key).sortWithinPartitions(F.xxhash64(key)).checkpoint()
 
 
 def fit_side_by_side(spark: SparkSession, fit: Callable, settings: Iterable[tuple]) -> list:

@@ -8,15 +8,16 @@ import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ShortType, StructType
 
 from modelyard.operators.neighbours import nearest_by_scan
 from modelyard.plans.images import READABLE_IMAGES_SQL, image_status
 from modelyard.sources.schemas import IMAGE_ANNOTATIONS, IMAGE_FILES
-from modelyard.storage import new_run_folder
+from modelyard.storage import ensure_checkpoint_dir, new_run_folder
 
 BOX = ["x", "y", "w", "h"]
 GRID = 8
@@ -38,31 +39,34 @@ def detected_boxes(annotations: DataFrame) -> DataFrame:
 
 def crop_faces(images: DataFrame, boxes: DataFrame) -> DataFrame:
     """Cut the part of each box that lies inside a readable image, as an array of ``grey`` values."""
-    left, top = F.greatest("x", F.lit(0)), F.greatest("y", F.lit(0))
-    crop_width = F.least(F.col("x").cast("bigint") + F.col("w"), "width") - left
-    crop_height = F.least(F.col("y").cast("bigint") + F.col("h"), "height") - top
 
-    def grey_line(row: Column) -> Column:
-        first = (top + row) * F.col("width") + left
-
-        def mix(column: Column) -> Column:
-            red = 3 * (first + column)
-            parts = [F.get("pixels", red + i) * share for i, share in enumerate(GREY_WEIGHTS)]
-            return (sum(parts, 500) / 1000).cast("smallint")
-
-        mixed = F.transform(F.sequence(F.lit(0), F.col("crop_width") - 1), mix)
-        plain = F.slice("pixels", first + 1, F.col("crop_width"))
-        return F.when(F.col("channels") == 1, plain).otherwise(mixed)
-
-    grey = F.flatten(F.transform(F.sequence(F.lit(0), F.col("crop_height") - 1), grey_line))
-    person = F.when(F.col("in_gallery"), F.split("path", "/")[1])
+    @F.pandas_udf("array<smallint>")
+    def cut(rows: pd.DataFrame) -> pd.Series:
+        crops = []
+        for row in rows.itertuples():
+            image = row.pixels.reshape(row.height, row.width, -1)
+            crop = image[max(row.y, 0) : row.y + row.h, max(row.x, 0) : row.x + row.w]
+            if crop.shape[2] == 3:
+                crop = (crop @ GREY_WEIGHTS + 500) // 1000
+            crops.append(crop.ravel().astype(np.int16))
+        return pd.Series(crops)
+
+    right, bottom = F.col("x").cast("bigint") + F.col("w"), F.col("y").cast("bigint") + F.col("h")
+    crop_width = F.least(right, "width") - F.greatest("x", F.lit(0))
+    crop_height = F.least(bottom, "height") - F.greatest("y", F.lit(0))
     return (
         images.where(image_status() == "ok")
         .join(boxes, "path")
         .where((crop_width > 0) & (crop_height > 0))
-        .withColumns({"crop_width": crop_width.cast("int"), "crop_height": crop_height.cast("int")})
-        .withColumns({"grey": grey, "person": person})
-        .select("path", *BOX, "crop_width", "crop_height", "grey", "in_gallery", "person")
+        .select(
+            "path",
+            *BOX,
+            crop_width.cast("int").alias("crop_width"),
+            crop_height.cast("int").alias("crop_height"),
+            cut(F.struct("pixels", "height", "width", *BOX)).alias("grey"),
+            "in_gallery",
+            F.when(F.col("in_gallery"), F.split("path", "/")[1]).alias("person"),
+        )
     )
 
 
@@ -119,16 +123,21 @@ def chi_square(portraits: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.nda
         bins, counts = np.unique(texture, return_counts=True)
         return bins, counts * GRID**2 / len(texture)
 
-    known = np.zeros((GRID**2 * CODES, len(portraits)))
-    for column, (bins, shares) in enumerate(map(histogram, portraits.to_numpy())):
-        known[bins, column] = shares
+    # All portraits' filled bins, sorted by bin; those of bin b lie from starts[b] to starts[b + 1].
+    bins, shares = zip(*map(histogram, portraits.to_numpy()))
+    by_bin = np.concatenate(bins).argsort()
+    owners = np.arange(len(portraits)).repeat([len(filled) for filled in bins])[by_bin]
+    known_shares = np.concatenate(shares)[by_bin]
+    starts = np.concatenate(bins)[by_bin].searchsorted(np.arange(GRID**2 * CODES + 1))
 
     def distances(faces: pa.ChunkedArray) -> np.ndarray:
         overlaps = []
-        for bins, shares in map(histogram, faces.to_numpy()):
-            theirs = known[bins]
-            overlaps.append(shares @ (theirs / (theirs + shares[:, None])))
-        return np.maximum(4 * GRID**2 - 8 * np.array(overlaps), 0)
+        for filled, own_shares in map(histogram, faces.to_numpy()):
+            sizes = starts[filled + 1] - starts[filled]
+            entries = (starts[filled + 1] - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
+            a, b = own_shares.repeat(sizes), known_shares[entries]
+            overlaps.append(np.bincount(owners[entries], a * b / (a + b), len(portraits)))
+        return np.maximum(4.0 * GRID**2 - 8 * np.array(overlaps), 0)
 
     return distances
 
@@ -148,7 +157,8 @@ def recognise_faces(frames: DataFrame, boxes: DataFrame, gallery: DataFrame) ->
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in unknown.items()]
         return faces.select("path", *BOX, *nulls)
 
-    queries = faces.select(F.struct("path", *BOX).alias("query_id"), "vector")
+    ensure_checkpoint_dir(frames.sparkSession)
+    queries = faces.select(F.struct("path", *BOX).alias("query_id"), "vector").checkpoint()
     matches = nearest_by_scan(queries, gallery, 1, chi_square, decimals=6, tile_rows=1024)
     return matches.select("query_id.*", F.col("item_id").alias("gallery_path"), "person", "distance")
 

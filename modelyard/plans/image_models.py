@@ -219,22 +219,24 @@ def cat_logistic_descent(
 
         A pass measures the gradient at every point of a guessed path. The steps are then retraced
         on the driver, each gradient corrected to first order for the distance from its guess. That
-        is a better guess, and once it stops moving, every step has used its true gradient.
+        is a better guess, and the steps that stop moving have used their true gradients.
         """
         step_size = 10.0**-rate_exponent * min(1, 100 / train_rows)
-        path, moved = np.zeros((steps + 1, PHOTO_VALUES + 1)), math.inf
-        while moved > 1e-12:
-            totals = sum_over_partitions(photos, partial(visit, path @ axes.T))
-            gradients, curvatures, losses, train_hits, test_hits = totals
-            gradients, guess = gradients @ axes, path.copy()
-            for k in range(steps):
-                correction = curvatures[k] * spreads * (path[k] - guess[k])
-                path[k + 1] = path[k] - step_size * (gradients[k] + correction)
-            moved = np.abs(path - guess).max()
+        path, measures = np.zeros((steps + 1, PHOTO_VALUES + 1)), np.zeros((steps + 1, 3))
+        settled = 0
+        while settled <= steps:
+            rest, guess = path[settled:], path[settled:].copy()
+            gradients, curvatures, *sums = sum_over_partitions(photos, partial(visit, guess @ axes.T))
+            measures[settled:] = np.transpose(sums)
+            for k, gradient in enumerate(gradients[:-1] @ axes):
+                correction = curvatures[k] * spreads * (rest[k] - guess[k])
+                rest[k + 1] = rest[k] - step_size * (gradient + correction)
+            moved = np.abs(rest - guess).max(axis=1) > 1e-11
+            settled += moved.argmax() if moved.any() else len(moved)
 
         curve = [
-            (rate_exponent, k, loss / train_rows, train / train_rows, test / test_rows if test_rows else None)
-            for k, (loss, train, test) in enumerate(np.c_[losses, train_hits, test_hits].tolist())
+            (rate_exponent, k, loss / train_rows, hits / train_rows, tested / test_rows if test_rows else None)
+            for k, (loss, hits, tested) in enumerate(measures.tolist())
         ]
         *weights, bias = (axes @ path[-1]).tolist()
         return curve, (rate_exponent, weights, bias)

@@ -1,11 +1,13 @@
 """Preparing tables of decoded images: validation, labels, normalisation and augmentation.
 
-Geometric changes are index arithmetic on the pixel array. Each output pixel names the source pixel
-that it copies, so no image leaves the JVM.
+Random changes are drawn as columns from the image's path, so a copy is the same on every run and can
+be traced back. Moving the pixels is left to NumPy, in batches.
 """
 
-from collections.abc import Callable
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,42 +166,31 @@ def object_normalized_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
 # Augmentation
 
 
-def remap_pixels(source: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
-    """Build an image whose pixel at (column, row) is the original's at ``source(column, row)``.
-
-    Where the ``flipped`` column is true, the result is also mirrored left to right.
-    """
-    height, width, channels = F.col("height"), F.col("width"), F.col("channels")
-    columns = F.sequence(F.lit(0), width - 1)
-    columns = F.when(F.col("flipped"), F.reverse(columns)).otherwise(columns)
-
-    def pixel(column: Column, row: Column) -> Column:
-        x, y = source(column, row)
-        return F.slice("pixels", (y * width + x) * channels + 1, channels)
-
-    def line(row: Column) -> Column:
-        return F.flatten(F.transform(columns, lambda column: pixel(column, row)))
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), height - 1), line))
-
-
 def crop_and_flip(images: DataFrame, seed: int, border: int = 4) -> DataFrame:
     """Cut each image anew from itself plus a reflected border, and mirror half of the results."""
 
-    def reflect(position: Column, size: str) -> Column:
-        last = F.col(size) - 1
-        return last - F.abs(last - F.abs(position - border))
+    def reflected(size: int, offset: int) -> np.ndarray:
+        return size - 1 - abs(size - 1 - abs(np.arange(size) + offset - border))
 
-    def source(column: Column, row: Column) -> tuple[Column, Column]:
-        return reflect(column + F.col("offset_x"), "width"), reflect(row + F.col("offset_y"), "height")
+    @F.pandas_udf("array<smallint>")
+    def crop(rows: pd.DataFrame) -> pd.Series:
+        crops = []
+        for row in rows.itertuples():
+            image = row.pixels.reshape(row.height, row.width, -1)
+            y, x = reflected(row.height, row.offset_y), reflected(row.width, row.offset_x)
+            crops.append(image[y][:, x[::-1] if row.flipped else x].ravel())
+        return pd.Series(crops)
 
     draws = {
         "offset_x": (uniform(seed, "offset x", "path") * (2 * border + 1)).cast("int"),
         "offset_y": (uniform(seed, "offset y", "path") * (2 * border + 1)).cast("int"),
         "flipped": uniform(seed, "flip", "path") < 0.5,
     }
-    large_enough = images.where((F.col("height") > border) & (F.col("width") > border))
-    return large_enough.withColumns(draws).withColumn("pixels", remap_pixels(source))
+    return (
+        images.where((F.col("height") > border) & (F.col("width") > border))
+        .withColumns(draws)
+        .withColumn("pixels", crop(F.struct("pixels", "height", "width", *draws)))
+    )
 
 
 def object_crop_flip_copies(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -219,29 +210,28 @@ def turn_shift_and_flip(
 
     Each pixel takes the nearest source pixel; positions outside the image take the nearest edge.
     """
-    width, height, cos, sin = F.col("width"), F.col("height"), F.col("cos"), F.col("sin")
 
-    def nearest(offset: Column, size: Column) -> Column:
-        position = F.floor((size - 1) / 2 + offset + 0.5).cast("int")
-        return F.least(F.greatest(position, F.lit(0)), size - 1)
-
-    def source(column: Column, row: Column) -> tuple[Column, Column]:
-        u = column - (width - 1) / 2 - F.col("shift_x")
-        v = row - (height - 1) / 2 - F.col("shift_y")
-        return nearest(u * cos - v * sin, width), nearest(u * sin + v * cos, height)
+    @F.pandas_udf("array<smallint>")
+    def move(rows: pd.DataFrame) -> pd.Series:
+        moved = []
+        for row in rows.itertuples():
+            middle_x, middle_y = (row.width - 1) / 2, (row.height - 1) / 2
+            u = np.arange(row.width)[:: -1 if row.flipped else 1] - middle_x - row.shift_x
+            v = np.arange(row.height)[:, None] - middle_y - row.shift_y
+            cos, sin = math.cos(math.radians(row.angle)), math.sin(math.radians(row.angle))
+            x = np.floor(middle_x + u * cos - v * sin + 0.5).clip(0, row.width - 1).astype(int)
+            y = np.floor(middle_y + u * sin + v * cos + 0.5).clip(0, row.height - 1).astype(int)
+            moved.append(row.pixels.reshape(row.height, row.width, -1)[y, x].ravel())
+        return pd.Series(moved)
 
     draws = {
         "angle": (2 * uniform(seed, "angle", "path") - 1) * max_degrees,
-        "shift_x": (2 * uniform(seed, "shift x", "path") - 1) * max_shift * width,
-        "shift_y": (2 * uniform(seed, "shift y", "path") - 1) * max_shift * height,
+        "shift_x": (2 * uniform(seed, "shift x", "path") - 1) * max_shift * F.col("width"),
+        "shift_y": (2 * uniform(seed, "shift y", "path") - 1) * max_shift * F.col("height"),
         "flipped": uniform(seed, "flip", "path") < 0.5,
     }
-    return (
-        images.withColumns(draws)
-        .withColumns({"cos": F.cos(F.radians("angle")), "sin": F.sin(F.radians("angle"))})
-        .withColumn("pixels", remap_pixels(source))
-        .drop("cos", "sin")
-    )
+    drawn = images.withColumns(draws)
+    return drawn.withColumn("pixels", move(F.struct("pixels", "height", "width", *draws)))
 
 
 def sign_rotate_shift_copies(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -234,11 +234,14 @@ def fit_naive_bayes(tallies: DataFrame, keys: list[str]) -> DataFrame:
         curves.append(F.struct(mean.alias("mean"), variance.alias("variance")))
 
     whole_class = F.col("feature") == "everyone"
-    entry = F.struct(F.concat_ws("=", "feature", "level"), "log_ratio")
+    entries = {
+        name: F.collect_list(F.when(F.col("feature") == name, F.struct("level", "log_ratio")))
+        for name in CATEGORIES
+    }
     model = F.struct(
         F.max(F.when(whole_class, F.log(F.try_divide("rows_1", "rows_0")))).alias("log_prior"),
         F.max(F.when(whole_class, F.array(*curves))).alias("curves"),
-        F.map_from_entries(F.collect_list(entry)).alias("log_ratios"),
+        *[F.map_from_entries(entries[name]).alias(name) for name in CATEGORIES],
     )
     return (
         pooled.withColumn("log_ratio", F.log(likelihoods[1] / likelihoods[0]))
@@ -257,7 +260,7 @@ def naive_bayes_log_odds(model: Column) -> Column:
 
     log_odds = model["log_prior"] + F.zeroifnull(log_densities[1] - log_densities[0])
     for name in CATEGORIES:
-        log_odds += F.zeroifnull(model["log_ratios"][F.concat(F.lit(f"{name}="), name)])
+        log_odds += F.zeroifnull(model[name][F.col(name)])
     return log_odds
 
 

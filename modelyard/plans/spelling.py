@@ -5,10 +5,6 @@ edits become equal when at most two letters are deleted from each, so an equi-jo
 shortened forms finds every candidate (Bocek et al., 2007).
 """
 
-import functools
-import itertools
-import operator
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,54 +52,39 @@ def measure_edits(pairs: DataFrame) -> DataFrame:
     Without their common start and end, the two words differ in their first and last letters. One
     edit must then cover all that is left, or two edits must sit at its two ends.
     """
-
-    def common_start(a: Column, b: Column) -> Column:
-        same = F.zip_with(F.split(a, ""), F.split(b, ""), Column.eqNullSafe)
-        return F.array_position(same, False).cast("int") - 1
-
-    a, b, shared = F.col("a"), F.col("b"), F.col("shared")
-    # Cutting the common start and reversing, twice over, trims both ends.
+    a, b = F.col("a"), F.col("b")
+    common_start = F.regexp_extract(F.concat_ws(" ", a, b), r"^(\w*)\w*+ \1", 1)
+    # Cutting the common start and reversing, twice over, trims both ends. Unlike a projection, a
+    # generator is not copied into every later use of its value.
     cores = pairs.withColumns({"a": F.col("word"), "b": F.col("suggestion")})
     for _ in range(2):
-        cores = cores.withColumn("shared", F.explode(F.array(common_start(a, b)))).withColumns(
-            {"a": F.reverse(F.substr(a, shared + 1)), "b": F.reverse(F.substr(b, shared + 1))}
+        cores = cores.withColumn("rest", F.explode(F.array(F.length(common_start) + 1))).withColumns(
+            {"a": F.reverse(F.substr(a, "rest")), "b": F.reverse(F.substr(b, "rest"))}
         )
 
-    def edits_at_ends(start: tuple[int, int], end: tuple[int, int]) -> Column:
-        """Whether edits that use up so many letters of a and b at each end leave equal middles."""
-        sizes = [F.length(word) - start[side] - end[side] for side, word in enumerate((a, b))]
-        middles = [F.substr(word, F.lit(start[i] + 1), sizes[i]) for i, word in enumerate((a, b))]
-        fits = (sizes[0] >= 0) & (sizes[0] == sizes[1]) & (middles[0] == middles[1])
-        if start == swap:
-            fits &= F.substring(a, 1, 2) == F.reverse(F.substring(b, 1, 2))
-        if end == swap:
-            fits &= F.substring(a, -2, 2) == F.reverse(F.substring(b, -2, 2))
-        return fits
-
-    delete, insert, replace, swap = (1, 0), (0, 1), (1, 1), (2, 2)
-    letters = F.length(a) + F.length(b)
-    # The ends change places; with five letters in all, one was also put in or taken out between.
-    crossed = (F.substring(a, 1, 1) == F.substring(b, -1, 1)) & (
-        F.substring(a, -1, 1) == F.substring(b, 1, 1)
-    )
-    longer = F.greatest(F.length(a), F.length(b))
-    one_edit = (longer == 1) | ((longer == 2) & crossed)
-    two_edits = functools.reduce(
-        operator.or_,
-        itertools.starmap(edits_at_ends, itertools.product([delete, insert, replace, swap], repeat=2)),
-        (longer == 3) & (letters == 5) & crossed,
+    def remaining_edits(start: int, end: int) -> Column:
+        """Count the edits other than swaps that are left after cutting letters off both words."""
+        middles = [F.substring(word, start + 1, F.length(word) - start - end) for word in (a, b)]
+        return F.levenshtein(*middles, threshold=2)
+
+    swap_first = F.substring(a, 1, 2) == F.reverse(F.substring(b, 1, 2))
+    swap_last = F.substring(a, -2, 2) == F.reverse(F.substring(b, -2, 2))
+    ends_cross = b.endswith(F.substring(a, 1, 1)) & a.endswith(F.substring(b, 1, 1))
+    longer, gap = F.greatest(F.length(a), F.length(b)), F.abs(F.length(a) - F.length(b))
+    within_two = (
+        (remaining_edits(0, 0) > 0)
+        | (swap_first & remaining_edits(2, 0).isin(0, 1))
+        | (swap_last & remaining_edits(0, 2).isin(0, 1))
+        | (swap_first & swap_last & (longer >= 4) & (gap == 0) & (remaining_edits(2, 2) == 0))
+        # A swap with a letter put in or taken out between the two, as from "ca" to "abc".
+        | (ends_cross & (longer == 3) & (gap == 1))
     )
+    edits = F.when((longer == 1) | ((longer == 2) & swap_first), 1).otherwise(2)
 
-    length_gap = F.abs(F.length(a) - F.length(b))
-    cost = (
-        F.when(letters == 1, 1)
-        .when(length_gap == 1, 3)
-        .when((length_gap == 2) | edits_at_ends(delete, insert) | edits_at_ends(insert, delete), 2)
-        .otherwise(4)
-    )
-    edits = F.when(one_edit, 1).otherwise(2)
-    close = cores.where(one_edit | two_edits)
-    return close.select(*pairs.columns, edits.alias("edits"), cost.alias("cost"))
+    # Words of equal length cost 2 if one letter can leave at one end and another join at the other.
+    slides = b.startswith(F.substr(a, F.lit(2))) | a.startswith(F.substr(b, F.lit(2)))
+    cost = F.when(gap == 1, 2 * edits - 1).when((gap == 2) | slides, 2).otherwise(4)
+    return cores.where(within_two).select(*pairs.columns, edits.alias("edits"), cost.alias("cost"))
 
 
 def suggest_spellings(corpus: DataFrame, words: DataFrame, runners_up: int = 5) -> DataFrame:

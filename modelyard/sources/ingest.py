@@ -114,7 +114,8 @@ def ingest_image_folders(
             "image.data",
         )
     )
-    files.write.mode("overwrite").parquet(f"{output_dir}/images")
+    # A task reads only a few dozen small files; rebalancing keeps the table from being as splintered.
+    files.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/images")
     files = spark.read.parquet(f"{output_dir}/images")
     decoded = F.col("height") > 0
     files.where(~decoded).select("path").write.mode("overwrite").parquet(f"{output_dir}/rejected")

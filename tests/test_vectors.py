@@ -38,6 +38,24 @@ def test_buckets_follow_from_the_saved_planes_and_track_angles(spark, any_dir, t
     assert (np.abs((bits[:, None] != bits).mean(axis=2) - angles) <= 0.1).mean() >= 0.98
 
 
+def test_hashed_search_ranks_the_posts_that_share_a_bucket(spark, any_dir, tmp_path):
+    posts.post_hash_index(spark, any_dir, str(tmp_path))
+    result = posts.post_search_hashed(spark, any_dir, str(tmp_path)).collect()
+    planes = np.array([np.stack(table) for table in pd.read_parquet(tmp_path / "planes").planes])
+    searches = run_sql(any_dir, posts.TEXT_VECTORS_SQL.format(split=posts.SPLIT_SEARCHES_SQL))
+    searches = searches.to_pandas().pivot(index="id", columns="dim", values="component")
+    vectors = post_matrix(any_dir)
+
+    expected = []
+    for search_no, wanted in searches[searches.any(axis=1)].iterrows():
+        sides = (planes @ vectors.to_numpy().T >= 0) == (planes @ wanted.to_numpy() >= 0)[..., None]
+        met = vectors[sides.all(axis=1).any(axis=0) & vectors.any(axis=1)]
+        cosines = (met @ wanted / np.linalg.norm(met, axis=1) / np.linalg.norm(wanted)).round(9)
+        best = cosines.sort_values(ascending=False, kind="stable").index[:3]
+        expected += [(search_no, place, post_id) for place, post_id in enumerate(best, start=1)]
+    assert expected and sorted(row[:3] for row in result) == expected
+
+
 def neighbour_recall(result, folder):
     """Check the rows' form and cosines, and give the share of true neighbours that they find."""
     vectors = post_matrix(folder)

@@ -21,7 +21,7 @@ def find_jobs() -> dict[str, Callable]:
     jobs = {}
     for found in pkgutil.walk_packages(modelyard.__path__, "modelyard."):
         for name, value in inspect.getmembers(importlib.import_module(found.name)):
-            if inspect.isfunction(value) and not name.startswith(("_", "read_")):
+            if inspect.isfunction(value) and not name.startswith("_"):
                 if list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]:
                     jobs[name] = value
     return dict(sorted(jobs.items()))

@@ -53,6 +53,7 @@ def join_lookup(
         lookup.join(hot_keys, F.struct(*lookup_keys) == F.col("_hot_key"), "left")
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
         .drop("_hot_key", "_salts")
+        .hint("merge")
     )
     joined = salted_rows.join(lookup_copies, [*same_key, F.col("_salt") == F.col("_copy")], how)
     return joined.drop(*lookup_keys, "_salt", "_copy")

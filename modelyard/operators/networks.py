@@ -204,7 +204,7 @@ def _outputs(network: Network, weights: np.ndarray, batch: pa.RecordBatch) -> np
 def _gradient(
     network: Network, weights: np.ndarray, batch: pa.RecordBatch
 ) -> tuple[slice | np.ndarray, np.ndarray]:
-    """Backpropagate a mini-batch; gives the positions of the weights it touches and their slopes."""
+    """Backpropagate a mini-batch; gives the positions of the touched weights and their slopes."""
     layers, corrections = _layers(network, weights)
     *signals, raw = _activations(network, weights, batch)
     target = batch["target"].to_numpy()

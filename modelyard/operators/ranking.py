@@ -55,7 +55,7 @@ def running_totals(
         for name, amount in amounts.items()
     }
     return (
-        sliced.join(offsets, "_part")
+        sliced.join(offsets, "_part", "left")
         .withColumns(totals)
         .drop("_part", *[f"_{name}_before" for name in amounts])
     )
@@ -83,14 +83,20 @@ def shuffle_groups(rows: DataFrame, groups: list[str], key: str, seed: int) -> D
 
 
 def exact_quantiles(
-    rows: DataFrame, groups: list[str], value: str, quantiles: dict[str, float]
+    rows: DataFrame,
+    groups: list[str],
+    value: str,
+    quantiles: dict[str, float],
+    frequency: str | None = None,
 ) -> DataFrame:
     """Give one row per group that has a non-null value, with a column for each named quantile.
 
     Quantile p lies at position p * (n - 1) of the sorted values, with linear interpolation. This
     is what ``percentile`` computes, but that holds all distinct values of a group in one task.
+    A row counts once, or as often as its ``frequency`` column says.
     """
-    tallies = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
+    count = F.sum(frequency) if frequency else F.count("*")
+    tallies = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(count.alias("count"))
     ranked = running_totals(tallies, groups, [value], {"values": F.col("count")})
 
     number = F.col(value).cast("double")

@@ -79,8 +79,9 @@ def fit_tree_encoder(
 ) -> Callable[[DataFrame], DataFrame]:
     """Return a function that adds the ``features`` of a tree model: category codes, then numbers.
 
-    Levels are numbered from 1 in sorted order. Null, unseen and very rare ones share code 0, so every
-    row can be scored and a dirty column cannot outgrow the driver. Null numbers take the train mean.
+    Levels are numbered from 1 in sorted order. Null, unseen and very rare ones share code 0, so
+    every row can be scored and a dirty column cannot outgrow the driver. Null numbers take the
+    train mean.
     """
     columns = {}
     for name, levels in frequent_levels(train, categories).items():

@@ -152,7 +152,10 @@ def word_translation(
 
     test = pairs.where(F.col("list_name") == "pairs_test")
     mapped = test.select(
-        F.col("line_no").alias("query_id"), "src", "dst", project("src_vector", mapping).alias("vector")
+        F.col("line_no").alias("query_id"),
+        project("src_vector", mapping).alias("vector"),
+        "src",
+        "dst",
     )
     targets = test.select(F.col("dst").alias("item_id"), F.col("dst_vector").alias("vector"))
     translations = nearest_by_scan(mapped, targets.dropDuplicates(["item_id"]), 1, cosine).select(

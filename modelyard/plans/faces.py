@@ -38,7 +38,7 @@ def detected_boxes(annotations: DataFrame) -> DataFrame:
 
 
 def crop_faces(images: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Cut the part of each box that lies inside a readable image, as an array of ``grey`` values."""
+    """Cut the part of each box that lies inside a readable image, as ``grey`` values."""
 
     @F.pandas_udf("array<smallint>")
     def cut(rows: pd.DataFrame) -> pd.Series:
@@ -88,7 +88,8 @@ def describe_textures(crops: DataFrame) -> DataFrame:
     """Replace ``grey`` by a texture ``vector`` in the crops that are large enough to fill the grid.
 
     A pixel's code says which of its eight neighbours are at least as bright. The vector lists, for
-    every pixel on the grid, the histogram bin of its cell and code: far shorter than the histograms.
+    every pixel on the grid, the histogram bin of its cell and code. That is far shorter than the
+    histograms themselves.
     """
 
     def pattern_bins(grey: np.ndarray, width: int) -> np.ndarray:
@@ -109,7 +110,8 @@ def describe_textures(crops: DataFrame) -> DataFrame:
             yield batch.drop_columns("grey").append_column("vector", vectors)
 
     schema = StructType([*crops.drop("grey").schema]).add("vector", ArrayType(ShortType()))
-    return crops.where(F.least("crop_width", "crop_height") >= GRID + 2).mapInArrow(describe, schema)
+    large_enough = crops.where(F.least("crop_width", "crop_height") >= GRID + 2)
+    return large_enough.mapInArrow(describe, schema)
 
 
 def chi_square(portraits: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
@@ -160,10 +162,14 @@ def recognise_faces(frames: DataFrame, boxes: DataFrame, gallery: DataFrame) ->
     ensure_checkpoint_dir(frames.sparkSession)
     queries = faces.select(F.struct("path", *BOX).alias("query_id"), "vector").checkpoint()
     matches = nearest_by_scan(queries, gallery, 1, chi_square, decimals=6, tile_rows=1024)
-    return matches.select("query_id.*", F.col("item_id").alias("gallery_path"), "person", "distance")
+    return matches.select(
+        "query_id.*", F.col("item_id").alias("gallery_path"), "person", "distance"
+    )
 
 
-def face_recognition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def face_recognition(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Enrol the portraits and name every face in the camera frames.
 
     Writes the ``gallery``, the ``matches``, and the unreadable files as ``rejected``.
@@ -218,7 +224,8 @@ WITH crops AS (
            (crop_width - 2) // 8 AS cell_width, (crop_height - 2) // 8 AS cell_height
     FROM ({FACE_CROPS_SQL}) WHERE crop_width >= 10 AND crop_height >= 10
 ), patterns AS (
-    SELECT id, 1 / (cell_width * cell_height) AS part, r // cell_height * 8 + c // cell_width AS cell,
+    SELECT id, 1 / (cell_width * cell_height) AS part,
+           r // cell_height * 8 + c // cell_width AS cell,
            list_transform(range(9), lambda n: grey[(r + n // 3) * crop_width + c + n % 3 + 1]
                                               >= grey[(r + 1) * crop_width + c + 2]) AS code
     FROM (SELECT *, unnest(range(8 * cell_width)) AS c

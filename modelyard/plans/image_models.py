@@ -188,77 +188,87 @@ def cat_logistic_descent(
     photos = partition_for_training(photos, "path", rows_per_task=750).drop("path")
     train_rows, test_rows = photos.agg(F.count_if("train"), F.count_if(~F.col("train"))).first()
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Yield scaled pixels with a last column of ones for the bias, the labels and the split."""
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                block = batch.slice(start, 256)
-                x = np.hstack([as_matrix(block["pixels"]) / 255, np.ones((len(block), 1))])
-                yield x, np.asarray(block["cat"])[:, None], np.asarray(block["train"])
-
-    def pixel_products(batches: Iterator[pa.RecordBatch]) -> tuple:
-        return (sum(x[train].T @ x[train] for x, _, train in blocks(batches)),)
-
-    def visit(path: np.ndarray, batches: Iterator[pa.RecordBatch]) -> tuple:
-        """Sum gradient, curvature, loss and correct answers at every point of a path of weights."""
-        gradients, (curvatures, losses, train_hits, test_hits) = 0, np.zeros((4, len(path)))
-        for x, cat, train in blocks(batches):
-            margins = x @ path.T
-            hits = (margins > 0) == cat
-            train_hits += hits[train].sum(axis=0)
-            test_hits += hits[~train].sum(axis=0)
-            x, cat, margins = x[train], cat[train], margins[train]
-            chances = 1 / (1 + np.exp(-margins))
-            gradients += (chances - cat).T @ x
-            curvatures += (chances * (1 - chances)).sum(axis=0)
-            losses += (margins * ~cat - np.log(chances)).sum(axis=0)
-        return gradients, curvatures, losses, train_hits, test_hits
-
-    def descend(rate_exponent: int) -> tuple[list, tuple]:
-        """Find the whole path of the descent in a few passes instead of one pass per step.
-
-        A pass measures the gradient at every point of a guessed path. The steps are then retraced
-        on the driver, each gradient corrected to first order for the distance from its guess. That
-        is a better guess, and the steps that stop moving have used their true gradients.
-        """
-        step_size = 10.0**-rate_exponent * min(1, 100 / train_rows)
-        path, measures = np.zeros((steps + 1, PHOTO_VALUES + 1)), np.zeros((steps + 1, 3))
-        settled = 0
-        while settled <= steps:
-            rest, guess = path[settled:], path[settled:].copy()
-            gradients, curvatures, *sums = sum_over_partitions(photos, partial(visit, guess @ axes.T))
-            measures[settled:] = np.transpose(sums)
-            for k, gradient in enumerate(gradients[:-1] @ axes):
-                correction = curvatures[k] * spreads * (rest[k] - guess[k])
-                rest[k + 1] = rest[k] - step_size * (gradient + correction)
-            moved = np.abs(rest - guess).max(axis=1) > 1e-11
-            settled += moved.argmax() if moved.any() else len(moved)
-
-        curve = [
-            (rate_exponent, k, loss / train_rows, hits / train_rows, tested / test_rows if test_rows else None)
-            for k, (loss, hits, tested) in enumerate(measures.tolist())
-        ]
-        *weights, bias = (axes @ path[-1]).tolist()
-        return curve, (rate_exponent, weights, bias)
-
-    results = []
+    sums, finals = [], []
     if train_rows:
-        # Along the principal axes of the photos, the correction is one product per axis.
-        spreads, axes = np.linalg.eigh(sum_over_partitions(photos, pixel_products)[0] / train_rows)
-        results = fit_side_by_side(spark, descend, [(exponent,) for exponent in rate_exponents])
-
-    weights = spark.createDataFrame(
-        [final for _, final in results], "rate_exponent int, weights array<double>, bias double"
-    )
+        (products,) = sum_over_partitions(photos, _sum_pixel_products)
+        step_sizes = [(10.0**-exponent * min(1, 100 / train_rows),) for exponent in rate_exponents]
+        descend = partial(_descend, photos, products / train_rows, steps)
+        descents = fit_side_by_side(spark, descend, step_sizes)
+        for exponent, (weights, measures) in zip(rate_exponents, descents):
+            finals.append((exponent, weights[:-1], weights[-1]))
+            sums += [(exponent, step, *measured) for step, measured in enumerate(measures)]
+
+    weights = spark.createDataFrame(finals, "rate_exponent int, weights array<double>, bias double")
     weights.write.mode("overwrite").parquet(f"{output_dir}/weights")
-    curves = spark.createDataFrame(
-        [point for curve, _ in results for point in curve],
-        "rate_exponent int, step int, loss double, train_accuracy double, test_accuracy double",
+    schema = "rate_exponent int, step int, loss double, train_hits double, test_hits double"
+    curves = spark.createDataFrame(sums, schema).select(
+        "rate_exponent",
+        "step",
+        F.try_divide("loss", F.lit(train_rows)).alias("loss"),
+        F.try_divide("train_hits", F.lit(train_rows)).alias("train_accuracy"),
+        F.try_divide("test_hits", F.lit(test_rows)).alias("test_accuracy"),
     )
     curves.write.mode("overwrite").parquet(f"{output_dir}/curves")
     return curves
 
 
+def _descend(
+    photos: DataFrame, pixel_products: np.ndarray, steps: int, step_size: float
+) -> tuple[list, list]:
+    """Give the final weights, and each step's summed loss and correct train and test answers.
+
+    One pass over the photos per step would make a thousand passes. Instead, a pass measures the
+    gradient at every point of a guessed path. The driver then retraces the steps, correcting each
+    gradient to first order for the distance from its guess. The result is a better guess, and the
+    steps that stop moving have used their true gradients. A dozen or two passes settle them all.
+    """
+    # The path is kept along the photos' principal axes, where a correction is a plain product.
+    spreads, axes = np.linalg.eigh(pixel_products)
+    path, measures = np.zeros((steps + 1, len(axes))), np.zeros((steps + 1, 3))
+    settled = 0
+    while settled <= steps:
+        rest, guess = path[settled:], path[settled:].copy()
+        totals = sum_over_partitions(photos, partial(_measure_path, guess @ axes.T))
+        gradients, curvatures, measures[settled:] = totals
+        for k, gradient in enumerate(gradients[:-1] @ axes):
+            correction = curvatures[k] * spreads * (rest[k] - guess[k])
+            rest[k + 1] = rest[k] - step_size * (gradient + correction)
+        moved = np.abs(rest - guess).max(axis=1) > 1e-11
+        settled += moved.argmax() if moved.any() else len(moved)
+    return (axes @ path[-1]).tolist(), measures.tolist()
+
+
+def _photo_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Yield scaled pixels with a last column of ones for the bias, the labels and the split."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            block = batch.slice(start, 256)
+            x = np.hstack([as_matrix(block["pixels"]) / 255, np.ones((len(block), 1))])
+            yield x, np.asarray(block["cat"])[:, None], np.asarray(block["train"])
+
+
+def _sum_pixel_products(batches: Iterator[pa.RecordBatch]) -> tuple:
+    return (sum(x[train].T @ x[train] for x, _, train in _photo_blocks(batches)),)
+
+
+def _measure_path(path: np.ndarray, batches: Iterator[pa.RecordBatch]) -> tuple:
+    """Sum gradient, curvature, loss and correct answers at every point of a path of weights."""
+    gradients = np.zeros_like(path)
+    curvatures, losses, train_hits, test_hits = np.zeros((4, len(path)))
+    for x, cat, train in _photo_blocks(batches):
+        margins = x @ path.T
+        hits = (margins > 0) == cat
+        train_hits += hits[train].sum(axis=0)
+        test_hits += hits[~train].sum(axis=0)
+
+        x, cat, margins = x[train], cat[train], margins[train]
+        chances = 1 / (1 + np.exp(-margins))
+        gradients += (chances - cat).T @ x
+        curvatures += (chances * (1 - chances)).sum(axis=0)
+        losses += (margins * ~cat - np.log(chances)).sum(axis=0)
+    return gradients, curvatures, np.column_stack([losses, train_hits, test_hits])
+
+
 def cat_dense_network(
     spark: SparkSession,
     data_dir: str,

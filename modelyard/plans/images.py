@@ -1,7 +1,7 @@
 """Preparing tables of decoded images: validation, labels, normalisation and augmentation.
 
-Random changes are drawn as columns from the image's path, so a copy is the same on every run and can
-be traced back. Moving the pixels is left to NumPy, in batches.
+Random changes are drawn as columns from the image's path, so a copy is the same on every run and
+can be traced back. Moving the pixels is left to NumPy, in batches.
 """
 
 import math

@@ -94,12 +94,11 @@ def income_class_predictions(
     model = boosting.fit(train)
 
     percents = [50, 40, 30]
-    probability = vector_to_array("probability")[1]
-    scored = model.transform(rows.where(F.col("split") == "test")).select(
-        "row_id",
-        "label",
-        probability.alias("probability"),
-        *[(probability > cutoff / 100).cast("int").alias(f"class_at_{cutoff}") for cutoff in percents],
+    classes = {f"class_at_{p}": (F.col("probability") > p / 100).cast("int") for p in percents}
+    scored = (
+        model.transform(rows.where(F.col("split") == "test"))
+        .select("row_id", "label", vector_to_array("probability")[1].alias("probability"))
+        .withColumns(classes)
     )
     scored.write.mode("overwrite").parquet(f"{output_dir}/predictions")
     predictions = spark.read.parquet(f"{output_dir}/predictions")
@@ -216,14 +215,12 @@ def fit_naive_bayes(tallies: DataFrame, keys: list[str]) -> DataFrame:
     likelihood ratio of every level. Rare levels were merged beforehand, so it is small.
     """
     amounts = ["rows", "n", "total", "squares"]
-    pooled = tallies.groupBy(*keys, "feature", "level").agg(
-        *[
-            F.sum(F.when(F.col("label") == label, F.col("weight") * F.col(name)).otherwise(0)).alias(
-                f"{name}_{label}"
-            )
-            for label, name in itertools.product((0, 1), amounts)
-        ]
-    )
+    class_sums = []
+    for label, name in itertools.product((0, 1), amounts):
+        weighted = F.when(F.col("label") == label, F.col("weight") * F.col(name)).otherwise(0)
+        class_sums.append(F.sum(weighted).alias(f"{name}_{label}"))
+    pooled = tallies.groupBy(*keys, "feature", "level").agg(*class_sums)
+
     feature = Window.partitionBy(*keys, "feature")
     likelihoods, curves = [], []
     for label in (0, 1):
@@ -361,7 +358,8 @@ WITH prepared AS (
 )
 SELECT row_id, label,
        prior + coalesce(evidence, 0) + coalesce((ln(v0 / v1) + pow(weeks_worked - m0, 2) / v0
-                                                - pow(weeks_worked - m1, 2) / v1) / 2, 0) AS log_odds,
+                                                - pow(weeks_worked - m1, 2) / v1) / 2, 0)
+           AS log_odds,
        (log_odds > 0)::INT AS prediction
 FROM classes, prepared LEFT JOIN evidence USING (row_id) WHERE split = 'test'
 """

@@ -58,9 +58,8 @@ def measure_edits(pairs: DataFrame) -> DataFrame:
     # generator is not copied into every later use of its value.
     cores = pairs.withColumns({"a": F.col("word"), "b": F.col("suggestion")})
     for _ in range(2):
-        cores = cores.withColumn("rest", F.explode(F.array(F.length(common_start) + 1))).withColumns(
-            {"a": F.reverse(F.substr(a, "rest")), "b": F.reverse(F.substr(b, "rest"))}
-        )
+        cores = cores.withColumn("rest", F.explode(F.array(F.length(common_start) + 1)))
+        cores = cores.withColumns({name: F.reverse(F.substr(name, "rest")) for name in ("a", "b")})
 
     def remaining_edits(start: int, end: int) -> Column:
         """Count the edits other than swaps that are left after cutting letters off both words."""
@@ -164,7 +163,8 @@ def post_autocorrect(spark: SparkSession, data_dir: str) -> DataFrame:
 SPELLING_SUGGESTIONS_SQL = rf"""
 WITH dictionary AS (
     SELECT piece AS suggestion, count(*) AS word_count
-    FROM (SELECT unnest(regexp_split_to_array(lower(replace(review, 'İ', '?')), '[\s\v]+')) AS piece
+    FROM (SELECT unnest(regexp_split_to_array(lower(replace(review, 'İ', '?')), '[\s\v]+'))
+                     AS piece
           FROM reviews)
     WHERE regexp_full_match(piece, '[a-z][a-z]+') GROUP BY piece HAVING count(*) >= 2
 ), inputs AS (
@@ -179,8 +179,8 @@ WITH dictionary AS (
     QUALIFY edits = 1 OR row_number() OVER (
         PARTITION BY word ORDER BY word_count DESC, suggestion) <= 5
 ), subsequences AS (
-    SELECT *, array_to_string(list_filter(string_split(word, ''), lambda letter, i: i NOT IN (x, y)),
-                              '%') AS pattern,
+    SELECT *, array_to_string(list_filter(string_split(word, ''),
+                                          lambda letter, i: i NOT IN (x, y)), '%') AS pattern,
            length(word) - len(list_distinct([0, x, y])) + 1 AS kept
     FROM (SELECT *, unnest(range(x + 1)) AS y
           FROM (SELECT *, unnest(range(length(word) + 1)) AS x FROM chosen))

@@ -33,7 +33,8 @@ def judge_outputs(outputs: DataFrame) -> DataFrame:
         .when(label == 1, score)
         .otherwise(1 - score)
     )
-    predicted = F.coalesce((score > 0.5).cast("int"), F.array_position(logits, F.col("largest")) - 1)
+    top_class = F.array_position(logits, F.col("largest")) - 1
+    predicted = F.coalesce((score > 0.5).cast("int"), top_class)
     return (
         outputs.where((label >= 0) & (label < classes))
         .withColumn("largest", F.array_max(logits))

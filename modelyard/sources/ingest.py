@@ -65,8 +65,8 @@ def ingest_word_vector_files(
 ) -> DataFrame:
     """Read text files with a word and its numbers per line, from one folder per language.
 
-    Writes the ``word_vectors`` table, and as ``rejected`` each line without exactly ``size`` numbers.
-    A folder may be named either ``en`` or ``lang=en``.
+    Writes the ``word_vectors`` table, and as ``rejected`` each line without exactly ``size``
+    numbers. A folder may be named either ``en`` or ``lang=en``.
     """
     output_dir = output_dir or new_run_folder(spark, "ingest_word_vector_files")
     lines = spark.read.text(data_dir, recursiveFileLookup=True)
@@ -114,7 +114,7 @@ def ingest_image_folders(
             "image.data",
         )
     )
-    # A task reads only a few dozen small files; rebalancing keeps the table from being as splintered.
+    # A task reads only a few dozen small files; rebalancing spares the table the same splinters.
     files.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/images")
     files = spark.read.parquet(f"{output_dir}/images")
     decoded = F.col("height") > 0
@@ -122,7 +122,7 @@ def ingest_image_folders(
 
     @F.arrow_udf("array<bigint>")
     def colour_sums(contents: pa.Array, channel_counts: pa.Array) -> pa.Array:
-        """Sum red, green and blue; Spark decodes to grey, or to blue, green, red and maybe alpha."""
+        """Sum red, green and blue; Spark decodes to grey or to blue, green, red and alpha."""
         sums = []
         for content, channels in zip(contents.to_pylist(), channel_counts.to_pylist()):
             totals = np.frombuffer(content, np.uint8).reshape(-1, max(channels, 1)).sum(axis=0)
@@ -147,7 +147,9 @@ def ingest_image_folders(
         "class_name", (F.col("names_so_far") - 1).cast("int").alias("class_id")
     )
     figures = classes.drop("split", "class_name").columns
-    return classes.join(ids, "class_name", "left").select("split", "class_name", "class_id", *figures)
+    return classes.join(ids, "class_name", "left").select(
+        "split", "class_name", "class_id", *figures
+    )
 
 
 # The same result in DuckDB's SQL; the tests compare the job with it.

@@ -30,7 +30,7 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def was_saved(spark: SparkSession, path: str) -> bool:
-    """Tell whether an earlier run committed a Parquet table here, which this run can resume from."""
+    """Tell whether an earlier run committed a Parquet table here, to be resumed from."""
     try:
         spark.read.parquet(path)
     except AnalysisException as error:

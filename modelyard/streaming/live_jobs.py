@@ -67,7 +67,7 @@ def add_spend_means(purchases: DataFrame, model_dir: str, overall_mean: float |
 
 
 def save_spend_model(labelled: DataFrame, model_dir: str) -> None:
-    """Save the mean spend per user and product, and the least-squares ``fit`` of amounts on them."""
+    """Save the mean spend per user and product, and the amounts' least-squares ``fit`` on them."""
     for entity in ("user", "product"):
         means = labelled.groupBy(f"{entity}_id").agg(F.avg("purchase").alias(f"{entity}_mean"))
         means.write.mode("overwrite").parquet(f"{model_dir}/{entity}_means")
@@ -255,7 +255,8 @@ def post_search_stream(
         if batch_id > 0:
             contenders = contenders.union(spark.read.parquet(f"{table}/version={batch_id - 1}"))
         best = F.min_by(F.struct("post_id", "cosine"), F.struct(-F.round("cosine", 9), "post_id"))
-        merged = contenders.groupBy("search_no").agg(best.alias("best")).select("search_no", "best.*")
+        merged = contenders.groupBy("search_no").agg(best.alias("best"))
+        merged = merged.select("search_no", "best.*")
         merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
 
     stream = (
@@ -304,7 +305,8 @@ def training_history_stream(
         .trigger(availableNow=True)
     )
     stream.start().awaitTermination()
-    return spark.read.schema(history.schema).parquet(f"{output_dir}/history").select(history.columns)
+    written = spark.read.schema(history.schema).parquet(f"{output_dir}/history")
+    return written.select(*history.columns)
 
 
 # The same results in DuckDB's SQL; the tests compare the jobs with these.

@@ -20,7 +20,9 @@ def test_passenger_files_keep_their_values_and_lose_their_null_tokens(spark, tmp
     first, second = sorted(map(tuple, result.collect()))
     assert first[:7] == (7, "train", 1, 3, ' Dö, Mr. "A"\\\r\nB', "male", 29.9)
     assert first[7:] == (None, 0, "007", None, None, None, 29, 7)
-    assert second == (8, "test", None, 1, None, "na", None, 0, 0, "A/5 1", 7.25, "  ", "S", None, None)
+    assert second == (
+        8, "test", None, 1, None, "na", None, 0, 0, "A/5 1", 7.25, "  ", "S", None, None
+    )
     assert pd.read_parquet(tmp_path / "passengers" / "split=test").passenger_id.tolist() == [8]
 
 
@@ -46,7 +48,8 @@ def test_vector_lines_of_the_wrong_size_are_rejected(spark, tmp_path):
 
     result = ingest.ingest_word_vector_files(spark, str(tmp_path / "files"), str(tmp_path), size=2)
     english, french = sorted(map(tuple, result.collect()))
-    assert english == ("Café", "en", pytest.approx([0.1, -0.002])) and french == ("Café", "fr", [0, 0])
+    assert english == ("Café", "en", pytest.approx([0.1, -0.002]))
+    assert french == ("Café", "fr", [0, 0])
     assert sorted(pd.read_parquet(tmp_path / "rejected").line) == sorted(broken)
 
 

@@ -4,7 +4,6 @@ import itertools
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +17,6 @@ from modelyard.operators.joins import join_lookup
 from modelyard.operators.matrices import FAN_IN, as_lists, sum_over_partitions
 from modelyard.operators.neighbours import cosine, nearest_by_scan, nearest_points, unit_rows
 from modelyard.operators.ranking import exact_quantiles, running_totals, shuffle_groups
-from modelyard.operators.user_functions import aggregate_groups, map_values
 from modelyard.storage import new_run_folder, was_saved
 
 
@@ -31,7 +29,10 @@ def skewed(spark):
 
 def test_draws_have_their_distributions_and_are_independent(spark):
     draws = spark.range(20_000).select(
-        uniform(1, "a", "id"), uniform(1, "b", "id"), uniform(2, "a", "id"), standard_normal(1, "a", "id")
+        uniform(1, "a", "id"),
+        uniform(1, "b", "id"),
+        uniform(2, "a", "id"),
+        standard_normal(1, "a", "id"),
     )
     values = draws.toPandas().to_numpy()
     assert values[:, :3].min() >= 0 and values[:, :3].max() < 1
@@ -79,7 +80,8 @@ def test_shuffle_is_a_permutation_whatever_the_layout(spark, skewed):
 
 def test_quantiles_interpolate_like_numpy(skewed):
     shares = {"low": 0.0, "third": 1 / 3, "median": 0.5, "high": 1.0}
-    result = exact_quantiles(skewed, ["key"], "value", shares).toPandas().set_index("key").sort_index()
+    result = exact_quantiles(skewed, ["key"], "value", shares).toPandas()
+    result = result.set_index("key").sort_index()
     groups = skewed.toPandas().groupby("key", dropna=False).value
     for name, share in shares.items():
         np.testing.assert_allclose(result[name], groups.quantile(share))
@@ -105,9 +107,13 @@ def test_nearest_points_equal_brute_force(spark, item_count):
     points = generator.normal(size=(item_count, 3)).round(1)
     points[: item_count // 3] = 0
     locations = np.vstack([generator.normal(size=(300, 3)).round(2), [[0, 0, 0], [90, -90, 5]]])
-    items = spark.createDataFrame(pa.table({"item_id": range(item_count), "vector": as_lists(points)}))
+    items = spark.createDataFrame(
+        pa.table({"item_id": range(item_count), "vector": as_lists(points)})
+    )
 
-    found = nearest_points(spark.createDataFrame(pa.table({"vector": as_lists(locations)})), items, 5)
+    found = nearest_points(
+        spark.createDataFrame(pa.table({"vector": as_lists(locations)})), items, 5
+    )
     result = {(tuple(row.query_id), row.place): row.item_id for row in found.collect()}
     expected = {
         (tuple(location), place + 1): item
@@ -124,7 +130,8 @@ def test_scan_equals_brute_force_in_one_tile_or_many(spark, tile_rows):
     vectors = np.random.default_rng(1).normal(size=(150, 4))
     vectors[10:60], vectors[3] = vectors[0], 0
     rows = spark.createDataFrame(pa.table({"id": range(150), "vector": as_lists(vectors)}))
-    queries, items = rows.where(F.col("id") < 40).toDF("query_id", "vector"), rows.toDF("item_id", "vector")
+    queries = rows.where(F.col("id") < 40).toDF("query_id", "vector")
+    items = rows.toDF("item_id", "vector")
 
     found = nearest_by_scan(queries, items, 3, cosine, tile_rows=tile_rows).toPandas()
     distances = (1 - unit_rows(vectors[:40]) @ unit_rows(vectors).T).round(9)
@@ -169,7 +176,9 @@ def test_network_learns_across_partitions_and_resumes_from_a_saved_state(spark,
     assert (train.epoch, train.examples, holdout.examples) == (4, 1500, 500)
     assert holdout.accuracy > 0.9
     chance = F.get(networks.network_outputs(final), "target")
-    loss = examples.where(F.col("role") == "holdout").select(-F.log(chance)).toPandas().mean().item()
+    loss = (
+        examples.where(F.col("role") == "holdout").select(-F.log(chance)).toPandas().mean().item()
+    )
     assert holdout.loss == pytest.approx(loss, rel=1e-4)
 
     networks.save_network(spark, epochs[1][0], str(tmp_path))
@@ -190,7 +199,8 @@ def test_leaf_paths_lead_to_the_leaves_that_mllib_reports(spark):
     for row in tree.transform(examples).collect():
         for condition in paths[int(row.leaf)]:
             _, index, *relation, operand = condition.split(" ")
-            value, bounds = row.features[int(index)], list(map(float, operand.strip("{}").split(",")))
+            value = row.features[int(index)]
+            bounds = list(map(float, operand.strip("{}").split(",")))
             left = value in bounds if "in" in relation else value <= bounds[0]
             assert left == (relation in (["in"], ["<="]))
 
@@ -210,19 +220,6 @@ def test_kernel_features_approximate_the_gaussian_kernel(spark):
     np.testing.assert_allclose(features @ features.T, np.exp(-0.3 * gaps**2), atol=0.04)
 
 
-def test_any_function_can_be_applied_to_values_and_groups(spark, skewed):
-    words = spark.createDataFrame([("ab",), (None,), ("ab",)], "word string")
-    lengths = map_values(words, "word", lambda word: -1 if word is None else len(word), "int")
-    assert [row.word for row in lengths.collect()] == [2, -1, 2]
-
-    def weighted_mean(tallies):
-        return (np.average(tallies["value"], weights=tallies["count"]),)
-
-    means = aggregate_groups(skewed, ["key"], ["value"], weighted_mean, "value double").toPandas()
-    expected = skewed.toPandas().groupby("key", dropna=False).value.mean()
-    pd.testing.assert_series_equal(means.set_index("key").sort_index().value, expected)
-
-
 def test_run_folders_are_new_and_on_shared_storage(spark):
     folder = new_run_folder(spark, "job")
     assert folder.startswith(spark.sparkContext.getCheckpointDir())

@@ -7,7 +7,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from modelyard.plans import purchase_models, purchases
-from tests.tables import read_csv_folder, rmse, write_train_and_test
+from tests.tables import assert_matches_sql, read_csv_folder, rmse, write_train_and_test
 
 
 @pytest.fixture
@@ -33,11 +33,32 @@ def test_profile_is_within_its_error_bounds(spark, any_dir):
         assert abs(row.distinct_estimate - values.nunique()) <= max(2, 0.05 * values.nunique())
         for share, estimate in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
             if len(values) and row.column_name.startswith(("product_category", "purchase")):
-                assert (values < estimate).mean() - 0.01 <= share <= (values <= estimate).mean() + 0.01
+                assert (
+                    (values < estimate).mean() - 0.01 <= share <= (values <= estimate).mean() + 0.01
+                )
             else:
                 assert estimate is None
 
 
+def test_any_function_can_be_applied_to_groups(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, 2), (1, 2), (1, 8), (None, 5)], "key int, value int")
+
+    def mean(tallies):
+        return (np.average(tallies["value"], weights=tallies["count"]),)
+
+    means = purchases.aggregate_groups(rows, ["key"], ["value"], mean, "mean double")
+    assert dict(means.collect()) == {1: 4, None: 5}
+    monkeypatch.setattr(purchases, "MAX_GROUP_VALUES", 1)
+    with pytest.raises(ValueError, match="too large for one task"):
+        purchases.aggregate_groups(rows, ["key"], ["value"], mean, "mean double")
+
+
+def test_large_groups_get_the_same_summary_from_spark(spark, any_dir, monkeypatch):
+    monkeypatch.setattr(purchases, "MAX_GROUP_VALUES", 5)
+    result = purchases.purchase_group_function(spark, any_dir)
+    assert_matches_sql(result, any_dir, purchases.PURCHASE_GROUP_FUNCTION_SQL)
+
+
 def test_a_second_baseline_replaces_the_first(spark, small_dir, odd_dir, tmp_path):
     purchase_models.purchase_baseline_submission(spark, small_dir, str(tmp_path))
     purchase_models.purchase_baseline_submission(spark, odd_dir, str(tmp_path))
@@ -113,7 +134,9 @@ def test_no_amount_reaches_its_own_base_predictions(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "budget, reasons", [({"max_seconds": 0}, {"time"}), ({"max_draws": 4}, {"count", "no progress"})]
+    "budget, reasons", [
+        ({"max_seconds": 0}, {"time"}), ({"max_draws": 4}, {"count", "no progress"})
+    ]
 )
 def test_search_keeps_to_its_budget(spark, small_dir, tmp_path, budget, reasons):
     log = purchase_models.purchase_budgeted_search(

@@ -26,7 +26,9 @@ def test_subword_ids_equal_those_of_a_wordpiece_tokenizer(spark, any_dir):
     assert len(result) == len(texts)
     for row in result:
         decomposed = unicodedata.normalize("NFD", texts[row.review_id].lower())
-        pieces = tokenizer.encode("".join(c for c in decomposed if unicodedata.category(c) != "Mn")).ids
+        pieces = (
+            tokenizer.encode("".join(c for c in decomposed if unicodedata.category(c) != "Mn")).ids
+        )
         kept = [ids["[CLS]"], *pieces[:510], ids["[SEP]"]]
         assert row.piece_count == len(pieces)
         assert row.input_ids == " ".join(map(str, kept + [ids["[PAD]"]] * (512 - len(kept))))
@@ -43,7 +45,9 @@ def test_embedding_matrix_holds_pretrained_vectors_or_noise(spark, data_dir, tmp
     vectors = pd.read_parquet(f"{data_dir}/word_vectors.parquet").query("lang == 'src'")
     vectors = dict(zip(vectors.word, vectors.vector))
     assert (matrix.found == matrix.word.isin(vectors)).all()
-    assert all(row.component == vectors[row.word][row.dim] for row in matrix[matrix.found].itertuples())
+    assert all(
+        row.component == vectors[row.word][row.dim] for row in matrix[matrix.found].itertuples()
+    )
     noise = matrix.component[~matrix.found]
     assert noise.is_unique and (noise.mean(), noise.std()) == pytest.approx((0, 0.6), abs=0.05)
 
@@ -71,7 +75,9 @@ def assert_minimises_penalised_log_loss(features, result):
 
 
 def test_frequency_model_uses_train_counts_only(spark, data_dir, tmp_path):
-    result = with_sentiment(sentiment.sentiment_frequency_logistic(spark, data_dir, str(tmp_path)), data_dir)
+    result = with_sentiment(
+        sentiment.sentiment_frequency_logistic(spark, data_dir, str(tmp_path)), data_dir
+    )
     accuracy = result.groupby("role").correct.mean()
     assert accuracy.holdout >= 0.65
     assert 0.22 <= (result.role[result.role != "test"] == "holdout").mean() <= 0.38
@@ -86,7 +92,9 @@ def test_frequency_model_uses_train_counts_only(spark, data_dir, tmp_path):
 
 
 def test_tfidf_models_are_fitted_on_train_terms(spark, data_dir, tmp_path):
-    result = with_sentiment(sentiment.sentiment_tfidf_logistic(spark, data_dir, str(tmp_path)), data_dir)
+    result = with_sentiment(
+        sentiment.sentiment_tfidf_logistic(spark, data_dir, str(tmp_path)), data_dir
+    )
     assert (result[result.role == "holdout"].groupby("max_ngram").correct.mean() >= 0.68).all()
     sizes = pd.read_parquet(tmp_path / "report").groupby("max_ngram").vocabulary_size.first()
 
@@ -107,7 +115,9 @@ def test_terms_share_weights_beyond_the_bound(spark, data_dir, monkeypatch):
 
 
 def test_sequence_network_learns_and_counts_each_review_once(spark, data_dir, tmp_path):
-    result = with_sentiment(sentiment.sentiment_sequence_network(spark, data_dir, str(tmp_path)), data_dir)
+    result = with_sentiment(
+        sentiment.sentiment_sequence_network(spark, data_dir, str(tmp_path)), data_dir
+    )
     last = pd.read_parquet(tmp_path / "history").sort_values("epoch").groupby("role").last()
     for role in ("train", "holdout"):
         assert last.examples[role] == (result.role == role).sum()
@@ -141,7 +151,9 @@ def test_encoder_is_tuned_and_its_best_epoch_scores(spark, data_dir, tmp_path):
     history = pd.read_parquet(tmp_path / "history").query("role == 'validation'").set_index("epoch")
     best = history.loss.idxmin()
     assert set(result.best_epoch) == set(pd.read_parquet(tmp_path / "model").epoch) == {best}
-    assert result.correct[result.role == "validation"].mean() == pytest.approx(history.accuracy[best])
+    assert result.correct[result.role == "validation"].mean() == pytest.approx(
+        history.accuracy[best]
+    )
     assert history.accuracy[best] >= 0.65
 
 
@@ -178,13 +190,17 @@ def conversion_cost(a, b):
 @pytest.mark.parametrize("start", ["", string.ascii_lowercase[4:]])
 def test_every_word_within_two_edits_is_found_and_costed(spark, start):
     # The long start pushes the differences across the end of the join keys.
-    words = ["".join(letters) for n in range(1, 6) for letters in itertools.product("abc", repeat=n)]
+    words = [
+        "".join(letters) for n in range(1, 6) for letters in itertools.product("abc", repeat=n)
+    ]
     entries = set(words[3::2])
     expected = {}
     for word in set(words) - entries:
         near = one_edit_away(word, "abc")
         for entry in entries & set().union(*(one_edit_away(step, "abc") for step in near)):
-            expected[start + word, start + entry] = (1 if entry in near else 2, conversion_cost(word, entry))
+            expected[start + word, start + entry] = (
+                1 if entry in near else 2, conversion_cost(word, entry)
+            )
     expected |= {(start + entry, start + entry): (0, 0) for entry in entries}
 
     corpus = spark.createDataFrame([(f"{start}{entry} " * 2,) for entry in entries], "text string")

@@ -82,7 +82,9 @@ def test_most_true_neighbours_are_found_among_many_cells(spark, data_dir, monkey
 
 def test_reposts_in_json_lines_find_each_other(spark, odd_dir, tmp_path):
     tables = odd_tables()
-    files = write_tables(tmp_path, word_lists=tables["word_lists"], word_vectors=tables["word_vectors"])
+    files = write_tables(
+        tmp_path, word_lists=tables["word_lists"], word_vectors=tables["word_vectors"]
+    )
     deliveries = pd.DataFrame(tables["posts"])
     deliveries.to_json(tmp_path / "posts.json", orient="records", lines=True, date_format="iso")
     result = posts.similar_posts_approx(spark, files, source_format="json").toPandas()
@@ -92,7 +94,9 @@ def test_reposts_in_json_lines_find_each_other(spark, odd_dir, tmp_path):
 def test_given_phrases_are_searched_like_listed_ones(spark, odd_dir):
     listed = posts.post_search_exact(spark, odd_dir).collect()
     given = posts.post_search_exact(spark, odd_dir, searches=["The GOOD #film"]).collect()
-    assert sorted(row[:3] for row in given) == sorted(row[:3] for row in listed if row.search_no == 0)
+    assert sorted(row[:3] for row in given) == sorted(
+        row[:3] for row in listed if row.search_no == 0
+    )
 
 
 def test_principal_axes_skip_incomplete_vectors(spark, any_dir):
@@ -100,7 +104,8 @@ def test_principal_axes_skip_incomplete_vectors(spark, any_dir):
     matrix = np.array([v for v in listed if len(v) == 64 and np.isfinite(v).all()], float)
     variances, axes = top_axes(matrix)
 
-    result = embeddings.embedding_principal_axes(spark, any_dir).toPandas().sort_values(["axis", "dim"])
+    result = embeddings.embedding_principal_axes(spark, any_dir).toPandas()
+    result = result.sort_values(["axis", "dim"])
     np.testing.assert_allclose(result.loading, axes.ravel(), atol=1e-9)
     np.testing.assert_allclose(result.explained_variance, variances.repeat(64))
     np.testing.assert_allclose(result.dim_mean, np.tile(matrix.mean(axis=0), 2))
@@ -123,7 +128,9 @@ def test_translation_equals_descent_on_the_rows_themselves(spark, any_dir, tmp_p
         if row.list_name in pairs and len(fields) == 2 and all(key in vectors for key in keys):
             pairs[row.list_name][row.line_no] = keys
 
-    x, y = (np.array([vectors[key] for key in side]) for side in zip(*pairs["pairs_train"].values()))
+    x, y = (
+        np.array([vectors[key] for key in side]) for side in zip(*pairs["pairs_train"].values())
+    )
     mapping = np.zeros((50, 50))
     for _ in range(400):
         mapping -= 0.8 * 2 / len(x) * x.T @ (x @ mapping - y)

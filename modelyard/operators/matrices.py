@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # The most partial results that one task, or the driver, adds up.
-FAN_IN = 32
+FAN_IN = 16
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:

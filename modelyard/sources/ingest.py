@@ -1,4 +1,4 @@
-"""Loading files into tables: passenger CSVs, plain-text corpora, word vectors and image folders."""
+"""Loading files into tables: passenger CSVs, corpora, word lists and vectors, image folders."""
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,23 @@ def corpus_word_frequencies(
     return counts.withColumn("probability", F.col("word_count") / total)
 
 
+def ingest_word_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load small text files such as stop_words.txt or pairs_train.txt as the ``word_lists`` table.
+
+    A line's number can matter, as the id of a subword does, so each file is read as a whole.
+    """
+    output_dir = output_dir or new_run_folder(spark, "ingest_word_lists")
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    word_lists = spark.read.text(data_dir, wholetext=True).select(
+        F.substring_index("_metadata.file_name", ".", 1).alias("list_name"),
+        F.posexplode(lines).alias("line_no", "line"),
+    )
+    word_lists.write.mode("overwrite").parquet(f"{output_dir}/word_lists")
+    return spark.read.parquet(f"{output_dir}/word_lists")
+
+
 def ingest_word_vector_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = WORD_VECTOR_SIZE
 ) -> DataFrame:

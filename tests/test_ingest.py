@@ -40,6 +40,17 @@ def test_text_files_count_like_the_table(spark, odd_dir, tmp_path):
     assert_matches_sql(result, odd_dir, ingest.CORPUS_WORD_FREQUENCIES_SQL)
 
 
+def test_word_lists_keep_their_line_numbers(spark, tmp_path):
+    (tmp_path / "stop_words.txt").write_bytes(b"the\r\na\r\n")
+    (tmp_path / "lemmas.txt").write_bytes(b"\n cats cat")
+    assert sorted(map(tuple, ingest.ingest_word_lists(spark, str(tmp_path)).collect())) == [
+        ("lemmas", 0, ""),
+        ("lemmas", 1, " cats cat"),
+        ("stop_words", 0, "the"),
+        ("stop_words", 1, "a"),
+    ]
+
+
 def test_vector_lines_of_the_wrong_size_are_rejected(spark, tmp_path):
     broken = ["short 1", "long 1 2 3", "text 1 x", "gap 1  2", "odd 1 NaN", " 1 2", ""]
     for folder, lines in {"en": ["Café 0.1 -2e-3", *broken], "lang=fr": ["Café 0 0"]}.items():

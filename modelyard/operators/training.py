@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -83,15 +82,19 @@ def fit_tree_encoder(
     every row can be scored and a dirty column cannot outgrow the driver. Null numbers take the
     train mean.
     """
-    columns = {}
+    values, nominal = [], []
     for name, levels in frequent_levels(train, categories).items():
         place = F.array_position(F.lit(levels).cast("array<string>"), F.col(name).cast("string"))
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-        columns[f"_{name}"] = F.zeroifnull(place).cast("double").alias(f"_{name}", metadata=nominal)
-    for name, mean in zip(numbers, train.agg(F.array(*map(F.avg, numbers))).first()[0]):
-        columns[f"_{name}"] = F.coalesce(name, F.lit(mean or 0.0)).alias(f"_{name}")
-    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
-    return lambda rows: assembler.transform(rows.select("*", *columns.values())).drop(*columns)
+        nominal.append({"idx": len(values), "num_vals": len(levels) + 1})
+        values.append(F.zeroifnull(place))
+    means = train.agg(F.array(*map(F.avg, numbers))).first()[0]
+    values += [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(numbers, means)]
+
+    # The metadata tells MLlib which entries are categories, and how many levels each has.
+    kinds = {"nominal": nominal} if nominal else {}
+    attributes = {"ml_attr": {"num_attrs": len(values), "attrs": kinds}}
+    vector = array_to_vector(F.array(*values).cast("array<double>"))
+    return lambda rows: rows.select("*", vector.alias("features", metadata=attributes))
 
 
 def standardise(train: DataFrame, predictors: list[Column]) -> list[Column]:

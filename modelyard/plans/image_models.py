@@ -42,7 +42,7 @@ DIGIT_VALUES, PHOTO_VALUES = math.prod(DIGIT_SHAPE), math.prod(PHOTO_SHAPE)
 MAX_VALIDATION_IMAGES = 5000
 # Every task holds the whole model, so its size and its number of outputs are checked.
 MAX_MODEL_BYTES = 2**30
-MAX_CLASSES = 100_000
+MAX_CLASSES = 10_000
 
 
 # Digits
@@ -345,7 +345,7 @@ def object_classifier_best_epoch(
     rejected = files.where(F.col("status") != "ok").select("path", "status")
     rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
 
-    photos = partition_for_training(files.where(F.col("status") == "ok"), "path", 500)
+    photos = partition_for_training(files.where(F.col("status") == "ok"), "path", rows_per_task=500)
     offered = photos.where(F.col("split") == "train")
     class_sizes = dict(offered.groupBy("class_name").count().take(MAX_CLASSES + 1))
     if not 0 < len(class_sizes) <= MAX_CLASSES:

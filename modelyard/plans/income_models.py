@@ -5,8 +5,7 @@ import itertools
 import random
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,17 +54,12 @@ def boosting_inputs(records: DataFrame) -> DataFrame:
     prepared = prepare_records(records)
     train = prepared.where(in_train)
     levels = frequent_levels(train, [name for name in CATEGORIES if name not in dropped])
-    predictors = {
-        f"{name}_{code}": F.col(name).eqNullSafe(level)
-        for name in levels
-        for code, level in enumerate(levels[name])
-    }
-    numbers = [name for name in PLAIN_NUMBERS if name not in dropped]
-    predictors.update(zip(numbers, standardise(train, [F.col(name) for name in numbers])))
-
-    assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
-    assembled = assembler.transform(prepared.withColumns(predictors))
-    return assembled.select("row_id", "split", "label", "features")
+    indicators = [
+        F.col(name).eqNullSafe(level).cast("double") for name in levels for level in levels[name]
+    ]
+    numbers = standardise(train, [F.col(name) for name in PLAIN_NUMBERS if name not in dropped])
+    features = array_to_vector(F.array(*indicators, *numbers))
+    return prepared.select("row_id", "split", "label", features.alias("features"))
 
 
 def income_class_predictions(
@@ -89,7 +83,8 @@ def income_class_predictions(
         records = spark.read.schema(CENSUS_RECORDS).parquet(f"{data_dir}/census_records.parquet")
 
     rows = boosting_inputs(records)
-    train = partition_for_training(rows.where(F.col("split") == "train"), "row_id", 10_000)
+    train = rows.where(F.col("split") == "train")
+    train = partition_for_training(train, "row_id", rows_per_task=10_000)
     boosting = GBTClassifier(maxIter=rounds, maxDepth=2, minInstancesPerNode=10, seed=seed)
     model = boosting.fit(train)
 

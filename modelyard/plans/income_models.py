@@ -243,7 +243,7 @@ def fit_naive_bayes(tallies: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def naive_bayes_log_odds(model: Column) -> Column:
-    """Add up a prepared record's evidence for class 1, skipping what the model cannot judge."""
+    """Add up a prepared record's evidence for class 1, skipping what the model has not seen."""
     log_densities = []
     for label in (0, 1):
         mean, variance = model["curves"][label]["mean"], model["curves"][label]["variance"]

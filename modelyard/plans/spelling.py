@@ -13,10 +13,6 @@ from modelyard.plans.posts import SPLIT_POSTS_SQL, post_words
 from modelyard.sources.schemas import POSTS, REVIEWS, WORD_LISTS
 from modelyard.storage import ensure_checkpoint_dir
 
-# Join keys are made from this many letters, which bounds the keys of a very long word. No match is
-# lost, since close words also share such a key, and every candidate is then checked in full.
-KEY_LETTERS = 24
-
 
 def count_dictionary(corpus: DataFrame) -> DataFrame:
     """Count the words of a corpus's ``text`` that have two or more letters a-z and occur twice."""
@@ -28,18 +24,30 @@ def count_dictionary(corpus: DataFrame) -> DataFrame:
     )
 
 
-def shortened_forms(words: DataFrame, column: str) -> DataFrame:
-    """Add a row with a ``key`` for each way of deleting no, one or two letters from a word."""
+def shortened_forms(words: DataFrame, partners: DataFrame) -> DataFrame:
+    """Add a row with a ``key`` for each result of deleting no, one or two letters from a ``word``.
+
+    A very long word has a great many of these. It is spared the work if none of the ``partners`` is
+    within two letters of its length, since it then cannot match.
+    """
+    length = F.length("word")
+    # One number per distinct length, which the longest word bounds.
+    reachable = partners.select(F.explode(F.sequence(length - 2, length + 2)).alias("length"))
+    reachable = F.broadcast(reachable.distinct())
+
     stem, first, second = F.col("stem"), F.col("first"), F.col("second")
     # Position 0 stands for deleting nothing. The later letter goes first, so the earlier stays put.
-    once = F.when(second > 0, F.overlay(stem, F.lit(""), second, F.lit(1))).otherwise(stem)
-    twice = F.when(first > 0, F.overlay(stem, F.lit(""), first, F.lit(1))).otherwise(stem)
+    once = F.when(second > 0, F.overlay("word", F.lit(""), second, 1)).otherwise(F.col("word"))
+    twice = F.when(first > 0, F.overlay(stem, F.lit(""), first, 1)).otherwise(stem)
     return (
-        words.withColumn("stem", F.substring(column, 1, KEY_LETTERS))
-        .withColumn("second", F.explode(F.sequence(F.lit(0), F.length(stem))))
+        words.join(reachable, length == F.col("length"), "left_semi")
+        .withColumn("second", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("stem", once)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
         .select(*words.columns, F.xxhash64(twice).alias("key"))
+        # Doubled letters give the same key twice. One shuffle serves both this and the join.
+        .repartition("key")
+        .distinct()
     )
 
 
@@ -98,12 +106,12 @@ def suggest_spellings(corpus: DataFrame, words: DataFrame, runners_up: int = 5)
     checked = checked.join(dictionary, "word", "left").checkpoint()
 
     unknown = checked.where(F.col("word_count").isNull()).select("word")
-    entries = dictionary.withColumnRenamed("word", "suggestion")
+    entries = shortened_forms(dictionary, unknown).withColumnRenamed("word", "suggestion")
     # The words behind one key differ by two inserted letters, so the alphabet bounds their number.
     # A swap is two plain edits, which makes 4 a safe and cheap first test.
     candidates = (
-        shortened_forms(unknown, "word")
-        .join(shortened_forms(entries, "suggestion").hint("merge"), "key")
+        shortened_forms(unknown, dictionary)
+        .join(entries.hint("merge"), "key")
         .where(F.levenshtein("word", "suggestion", 4) > 0)
         .drop("key")
         .distinct()

@@ -16,7 +16,7 @@ EXAMPLE = [*PHASE, "example_id"]
 SMALLEST_PROBABILITY = 1e-15
 
 
-def judge_outputs(outputs: DataFrame) -> DataFrame:
+def grade_outputs(outputs: DataFrame) -> DataFrame:
     """Give each usable example once, with its ``label``, ``predicted`` class and ``loss``.
 
     A score is the probability of class 1 of two; logits give one class each, through the softmax.
@@ -48,9 +48,9 @@ def judge_outputs(outputs: DataFrame) -> DataFrame:
     )
 
 
-def summarise_phases(judged: DataFrame) -> DataFrame:
+def summarise_phases(graded: DataFrame) -> DataFrame:
     """Give the examples, mean loss and accuracy of every run, epoch and phase. Works on streams."""
-    return judged.groupBy(*PHASE).agg(
+    return graded.groupBy(*PHASE).agg(
         F.count("*").alias("examples"),
         F.avg("loss").alias("loss"),
         F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"),
@@ -62,14 +62,14 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = spark.read.schema(EPOCH_OUTPUTS).parquet(f"{data_dir}/epoch_outputs.parquet")
     lowest_first = Window.partitionBy("run_id", "phase").orderBy(F.round("loss", 9), "epoch")
     best = (F.col("phase") == "validation") & (F.row_number().over(lowest_first) == 1)
-    return summarise_phases(judge_outputs(outputs)).withColumn("best", best)
+    return summarise_phases(grade_outputs(outputs)).withColumn("best", best)
 
 
 def run_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count actual against predicted classes; the diagonal's shares are recall and precision."""
     outputs = spark.read.schema(EPOCH_OUTPUTS).parquet(f"{data_dir}/epoch_outputs.parquet")
     cells = (
-        judge_outputs(outputs.where(F.col("phase") == "validation"))
+        grade_outputs(outputs.where(F.col("phase") == "validation"))
         .groupBy("run_id", "epoch", F.col("label").alias("actual"), "predicted")
         .agg(F.count("*").alias("examples"))
     )
@@ -129,7 +129,7 @@ def run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The same results in DuckDB's SQL; the tests compare the jobs with these.
 
-JUDGED_OUTPUTS_SQL = """
+GRADED_OUTPUTS_SQL = """
 SELECT run_id, epoch, phase, label,
        if(score IS NULL, list_transform(logits, lambda x: exp(x::DOUBLE - list_max(logits))),
           [1 - score, score]) AS odds,
@@ -142,7 +142,7 @@ FROM (SELECT DISTINCT * FROM epoch_outputs) WHERE label >= 0 AND label < len(odd
 PHASE_SUMMARY_SQL = f"""
 SELECT run_id, epoch, phase, count(*) AS examples, avg(loss) AS loss,
        avg((predicted = label)::INT) AS accuracy
-FROM ({JUDGED_OUTPUTS_SQL}) GROUP BY ALL
+FROM ({GRADED_OUTPUTS_SQL}) GROUP BY ALL
 """
 
 TRAINING_HISTORY_SQL = f"""
@@ -155,7 +155,7 @@ RUN_CONFUSION_MATRIX_SQL = f"""
 SELECT run_id, epoch, label AS actual, predicted, count(*) AS examples,
        examples / sum(examples) OVER (PARTITION BY run_id, epoch, label) AS share_of_actual,
        examples / sum(examples) OVER (PARTITION BY run_id, epoch, predicted) AS share_of_predicted
-FROM ({JUDGED_OUTPUTS_SQL}) WHERE phase = 'validation' GROUP BY run_id, epoch, label, predicted
+FROM ({GRADED_OUTPUTS_SQL}) WHERE phase = 'validation' GROUP BY run_id, epoch, label, predicted
 """
 
 SCORED_OUTPUTS_SQL = """

@@ -3,18 +3,20 @@
 Each job watches a folder of arriving Parquet files, ``arrivals``, which defaults to the input table
 itself. It works off what has arrived, ``files_per_batch`` at a time, and returns its result table.
 Run it again with the same ``output_dir`` to take in what has arrived since: it reuses the saved
-model and goes on from its ``progress`` log.
+model and goes on from its ``progress`` log. With a ``trigger`` such as
+``{"processingTime": "1 minute"}`` it keeps running instead.
 
 Spark repeats a batch that was cut short. Every write here replaces what an earlier attempt at the
 same batch left behind, so no row is lost or doubled.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import join_lookup
-from modelyard.operators.neighbours import cosine, nearest_by_scan
 from modelyard.plans.faces import (
     BOX,
     FACE_RECOGNITION_SQL,
@@ -23,13 +25,7 @@ from modelyard.plans.faces import (
     recognise_faces,
 )
 from modelyard.plans.images import READABLE_IMAGES_SQL, image_status
-from modelyard.plans.posts import (
-    POST_SEARCH_EXACT_SQL,
-    embed_searches,
-    embed_texts,
-    parse_posts,
-    token_vectors,
-)
+from modelyard.plans.posts import POST_SEARCH_EXACT_SQL, embed_searches, search_posts, token_vectors
 from modelyard.plans.reviews import review_lexicon, review_words
 from modelyard.plans.sentiment import (
     SENTIMENT_NAIVE_BAYES_SQL,
@@ -37,7 +33,7 @@ from modelyard.plans.sentiment import (
     fit_word_table,
     score_words,
 )
-from modelyard.plans.training_runs import PHASE, judge_outputs, summarise_phases
+from modelyard.plans.training_runs import PHASE, grade_outputs, summarise_phases
 from modelyard.sources.schemas import (
     EPOCH_OUTPUTS,
     IMAGE_ANNOTATIONS,
@@ -51,6 +47,7 @@ from modelyard.sources.schemas import (
 from modelyard.storage import ensure_checkpoint_dir, new_run_folder, was_saved
 
 FILES_PER_BATCH = 10_000
+UNTIL_CAUGHT_UP = {"availableNow": True}
 
 
 # Scoring with a model that was fitted beforehand
@@ -101,6 +98,7 @@ def purchase_scoring_stream(
     output_dir: str | None = None,
     arrivals: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Append a predicted amount to ``predictions`` for each arriving purchase that has none."""
     output_dir = output_dir or new_run_folder(spark, "purchase_scoring_stream")
@@ -129,7 +127,7 @@ def purchase_scoring_stream(
         .select(*ids)
         .writeStream.foreachBatch(score_batch)
         .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     stream.start().awaitTermination()
     return spark.read.parquet(f"{output_dir}/predictions").drop("batch_id")
@@ -141,6 +139,7 @@ def review_sentiment_stream(
     output_dir: str | None = None,
     arrivals: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Append the naive Bayes sentiment to ``scores`` for each arriving review that has none."""
     output_dir = output_dir or new_run_folder(spark, "review_sentiment_stream")
@@ -166,7 +165,7 @@ def review_sentiment_stream(
         .where(F.col("sentiment").isNull())
         .writeStream.foreachBatch(score_batch)
         .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     stream.start().awaitTermination()
     return spark.read.parquet(f"{output_dir}/scores").drop("batch_id")
@@ -178,6 +177,7 @@ def camera_face_stream(
     output_dir: str | None = None,
     arrivals: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Append one row to ``sightings`` for each arriving camera frame, naming the persons in it."""
     output_dir = output_dir or new_run_folder(spark, "camera_face_stream")
@@ -216,7 +216,7 @@ def camera_face_stream(
         .where(F.col("path").startswith("camera/"))
         .writeStream.foreachBatch(recognise_batch)
         .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     stream.start().awaitTermination()
     return spark.read.parquet(f"{output_dir}/sightings").drop("batch_id")
@@ -231,33 +231,31 @@ def post_search_stream(
     output_dir: str | None = None,
     arrivals: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Keep the most similar post so far for each phrase of the ``searches`` list.
+    """Keep in ``best_matches`` the most similar post so far for each of the ``searches``.
 
-    Each batch merges its winners into the previous version of ``best_matches`` and writes the next
-    version. Keeping a maximum needs no memory of the posts seen, so repeats and delays do no harm.
+    Each batch merges its winners into the previous one of the table's ``versions``, so a crash
+    cannot lose earlier matches. Keeping a maximum needs no memory of the posts seen, and repeats
+    and delays do no harm.
     """
     output_dir = output_dir or new_run_folder(spark, "post_search_stream")
     word_lists = spark.read.schema(WORD_LISTS).parquet(f"{data_dir}/word_lists.parquet")
     word_vectors = spark.read.schema(WORD_VECTORS).parquet(f"{data_dir}/word_vectors.parquet")
     known = token_vectors(word_vectors, word_lists)
     searches = embed_searches(word_lists, known).checkpoint()
-    table = f"{output_dir}/best_matches"
 
     def upsert_batch(deliveries: DataFrame, batch_id: int) -> None:
-        posts = embed_texts(parse_posts(deliveries), "post_id", known)
-        items = posts.select(F.col("post_id").alias("item_id"), "vector")
-        contenders = nearest_by_scan(searches, items, 1, cosine).select(
-            F.col("query_id").alias("search_no"),
-            F.col("item_id").alias("post_id"),
-            (1 - F.col("distance")).alias("cosine"),
-        )
+        contenders = search_posts(deliveries, known, searches, top=1).drop("place")
         if batch_id > 0:
-            contenders = contenders.union(spark.read.parquet(f"{table}/version={batch_id - 1}"))
+            holders = spark.read.parquet(f"{output_dir}/versions/{batch_id - 1}")
+            contenders = contenders.unionByName(holders)
         best = F.min_by(F.struct("post_id", "cosine"), F.struct(-F.round("cosine", 9), "post_id"))
         merged = contenders.groupBy("search_no").agg(best.alias("best"))
-        merged = merged.select("search_no", "best.*")
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+
+        version = f"{output_dir}/versions/{batch_id}"
+        merged.select("search_no", "best.*").write.mode("overwrite").parquet(version)
+        spark.read.parquet(version).write.mode("overwrite").parquet(f"{output_dir}/best_matches")
 
     stream = (
         spark.readStream.schema(POSTS)
@@ -265,12 +263,10 @@ def post_search_stream(
         .parquet(arrivals or f"{data_dir}/{{posts.parquet}}")
         .writeStream.foreachBatch(upsert_batch)
         .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     stream.start().awaitTermination()
-    versions = spark.read.parquet(table)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")
+    return spark.read.parquet(f"{output_dir}/best_matches")
 
 
 def training_history_stream(
@@ -279,6 +275,7 @@ def training_history_stream(
     output_dir: str | None = None,
     arrivals: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep the loss and accuracy of every run, epoch and phase up to date in ``history``.
 
@@ -291,7 +288,7 @@ def training_history_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(arrivals or f"{data_dir}/{{epoch_outputs.parquet}}")
     )
-    history = summarise_phases(judge_outputs(outputs))
+    history = summarise_phases(grade_outputs(outputs))
 
     def upsert_batch(changed: DataFrame, batch_id: int) -> None:
         # The key is also the partitioning, so this replaces just the rows that have changed.
@@ -302,7 +299,7 @@ def training_history_stream(
         history.writeStream.outputMode("update")
         .foreachBatch(upsert_batch)
         .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     stream.start().awaitTermination()
     written = spark.read.schema(history.schema).parquet(f"{output_dir}/history")

@@ -189,7 +189,6 @@ def conversion_cost(a, b):
 
 @pytest.mark.parametrize("start", ["", string.ascii_lowercase[4:]])
 def test_every_word_within_two_edits_is_found_and_costed(spark, start):
-    # The long start pushes the differences across the end of the join keys.
     words = [
         "".join(letters) for n in range(1, 6) for letters in itertools.product("abc", repeat=n)
     ]
@@ -208,3 +207,10 @@ def test_every_word_within_two_edits_is_found_and_costed(spark, start):
     found = spelling.suggest_spellings(corpus, inputs, runners_up=len(words))
     rows = found.select(F.struct("word", "suggestion"), F.struct("edits", "cost")).collect()
     assert {tuple(pair): tuple(measures) for pair, measures in rows} == expected
+
+
+def test_enormous_words_are_matched_whole(spark):
+    corpus = spark.createDataFrame([(f"{'ab' * 10_000} {'z' * 300} " * 2,)], "text string")
+    words = spark.createDataFrame([("z" * 299 + "y",), ("q" * 9_000,)], "word string")
+    (found,) = spelling.suggest_spellings(corpus, words).collect()
+    assert (found.suggestion, found.edits, found.cost) == ("z" * 300, 1, 2)

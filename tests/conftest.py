@@ -15,9 +15,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
-        # The tests run thousands of tiny jobs; these three settings trim the fixed cost of each.
+        # The tests run thousands of tiny jobs; these settings trim the fixed cost of each.
         .config("spark.broadcast.blockSize", "128k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

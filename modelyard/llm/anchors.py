@@ -32,6 +32,7 @@ from modelyard.llm.texts import (
     window_hashes,
     word_hashes,
 )
+from modelyard.operators.joins import join_lookup
 from modelyard.storage import ensure_checkpoint_dir
 
 SEGMENTS = f"route bigint, document {DOCUMENT_KEY}, start int, length int, seed int, content binary"
@@ -146,7 +147,8 @@ def shared_segments(
     which are routed by their content. ``seed`` is the anchor's offset in the segment.
 
     With ``fold_copies``, a task sends only its first two of equal segments. The others are known to
-    repeat an earlier one; they have no ``content`` and are routed by their document.
+    repeat an earlier one; they have no ``content`` and are routed by their document. Anchors that
+    only identical texts share are then left to ``whole_copies``.
     """
 
     def is_crowded(anchors: np.ndarray) -> np.ndarray:
@@ -206,10 +208,12 @@ def shared_segments(
                 }
             )
 
+    holder = "document.text_hash" if fold_copies else "document"
+    same_anchor = Window.partitionBy("anchor")
     shared = (
         texts.mapInArrow(list_anchors, f"anchor bigint, document {DOCUMENT_KEY}")
-        .withColumn("documents", F.count("*").over(Window.partitionBy("anchor")))
-        .where(F.col("documents") > 1)
+        .withColumn("shared", F.min(holder).over(same_anchor) != F.max(holder).over(same_anchor))
+        .where(F.col("shared"))
         .groupBy("document")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
@@ -221,19 +225,41 @@ def shared_segments(
     )
 
 
-def cut_spans(texts: DataFrame, spans: DataFrame, by_words: bool) -> DataFrame:
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """Give an endless span for each document that has an identical one, and mark the ``first``."""
+    ensure_checkpoint_dir(texts.sparkSession)
+    digests = texts.select("document", F.unhex(F.sha2("text", 256)).alias("digest")).checkpoint()
+    copied = (
+        digests.groupBy("digest")
+        .agg(F.min("document").alias("earliest"), F.max("document").alias("latest"))
+        .where(F.col("earliest") != F.col("latest"))
+        .drop("latest")
+    )
+    return join_lookup(digests, copied, ["digest"], "inner").select(
+        "document",
+        F.lit(0).alias("start"),
+        F.lit(2**31 - 1).alias("length"),
+        (F.col("document") == F.col("earliest")).alias("first"),
+    )
+
+
+def cut_spans(texts: DataFrame, spans: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Remove ``spans`` (``document``, ``start``, ``length``), which may overlap, from the texts.
 
+    A span ends with its text at the latest, and counts only if it then holds a whole window.
     Gives ``doc_id``, ``n_units``, ``n_removed``, the maximal removed runs as ``spans``, and the
     bytes that are ``kept``. In one plan with ``shared_segments``, the texts are shuffled only once.
     """
+    by_words = winnowing.by_words
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
             units, bounds, *_ = split_words(part["text"]) if by_words else text_bytes(part["text"])
-            counts = part["spans"].value_lengths().fill_null(0).to_numpy()
+            owners, _ = spread(part["spans"].value_lengths().fill_null(0).to_numpy())
             starts, lengths = (field.to_numpy() for field in part["spans"].flatten().flatten())
-            owners, starts, ends = merge_spans(spread(counts)[0], starts, starts + lengths)
+            ends = np.minimum(starts + lengths, np.diff(bounds)[owners])
+            counts = ends - starts >= winnowing.window
+            owners, starts, ends = merge_spans(owners[counts], starts[counts], ends[counts])
 
             edges = (np.column_stack([starts, ends]) + bounds[owners, None]).ravel()
             stretches = np.diff(edges, prepend=0, append=len(units))

@@ -1,7 +1,8 @@
 """Remove passages that a corpus repeats: by words with seed and extend, by bytes with suffix arrays.
 
-Both compare the segments that ``anchors`` brings together. They compare the text itself, so hashes
-decide only where work is done, never what is removed.
+Both compare the segments that ``anchors`` brings together, word by word or byte by byte. So anchors
+decide only where work is done, never what is removed. Texts with the same SHA-256 need no comparing
+with each other.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.llm.anchors import Winnowing, crowded_anchors, cut_spans, shared_segments
+from modelyard.llm.anchors import (
+    Winnowing,
+    crowded_anchors,
+    cut_spans,
+    shared_segments,
+    whole_copies,
+)
 from modelyard.llm.texts import (
     DOCUMENT_KEY,
     NO_ID,
@@ -99,7 +106,8 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35, seed_words: int
         .sortWithinPartitions("route")
         .mapInArrow(find_matches, SPANS)
     )
-    return cut_spans(texts, matches, by_words=True).select(
+    spans = matches.unionByName(whole_copies(texts).drop("first"))
+    return cut_spans(texts, spans, winnowing).select(
         "doc_id",
         F.col("n_units").alias("n_words"),
         "n_removed",
@@ -223,8 +231,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, seed_bytes: int
         .sortWithinPartitions("route", "document", "start")
         .mapInArrow(find_later_occurrences, SPANS)
     )
+    later_copies = whole_copies(texts).where(~F.col("first")).drop("first")
     return (
-        cut_spans(texts, later_occurrences, by_words=False)
+        cut_spans(texts, later_occurrences.unionByName(later_copies), winnowing)
         .withColumnRenamed("n_units", "n_bytes")
         .withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     )

@@ -39,10 +39,9 @@ def document_key() -> Column:
     The key is computed from the row alone, so every scan and every repeated task finds the same
     one. Rows that agree in ``doc_id`` and ``text`` are one document.
     """
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-    )
+    key = F.struct(F.coalesce("doc_id", F.lit(NO_ID)), F.xxhash64(F.coalesce("text", F.lit(""))))
+    # With the very type that keys have when they return from Python, joins keep their partitioning.
+    return key.cast(DOCUMENT_KEY)
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:

@@ -9,7 +9,7 @@ import itertools
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from modelyard.llm.texts import bounds_of, split_words, text_slices
+from modelyard.llm.texts import (
+    WHITE_SPACE,
+    binary_column,
+    bounds_of,
+    byte_mask,
+    split_words,
+    text_bytes,
+    text_slices,
+)
 from modelyard.storage import new_run_folder
 
 ID_TYPE = np.dtype("<u4")
@@ -39,7 +47,7 @@ PIECES = pa.schema(
 # A sequence id is the number of its task, followed by a counter of this many bits.
 COUNTER_BITS = 32
 TASKS_PER_MERGE = 8
-CACHED_WORDS = 2**20
+CACHED_WORDS = 2**19
 # Stands between words that are tokenised in one call, which is much cheaper than a call for each.
 WORD_MARK = "\x01"
 
@@ -63,8 +71,23 @@ def encode_texts(tokenizer: Tokenizer, texts: list[str]) -> pa.LargeListArray:
     return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
 
 
+def fold_variants(texts: pa.Array) -> pa.Array:
+    """Turn "Word." into "word .", which has the same ids and leaves far fewer distinct words."""
+    data, bounds = text_bytes(texts)
+    data = data.copy()
+    capitals = np.flatnonzero(byte_mask(data[1:-1], ascii_uppercase.encode())) + 1
+    # A capital is left alone where an accent could follow, or a special token be spelled.
+    data[capitals[byte_mask(data[capitals - 1], WHITE_SPACE) & (data[capitals + 1] < 128)]] += 32
+    stops = np.flatnonzero(byte_mask(data[1:], b".,;:!?")) + 1
+    stops = stops[byte_mask(data[stops - 1], ascii_lowercase.encode())]
+    return binary_column(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
+
+
 class WordCache:
-    """Tokenises each distinct word once, for tokenizers that drop white space and split at it."""
+    """Tokenises each distinct word once.
+
+    The tokenizer must ignore case, drop white space, and split at white space and punctuation.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
@@ -75,18 +98,18 @@ class WordCache:
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         # The words that came first include the frequent ones, so a full cache keeps those.
         known, ids = self.words[:CACHED_WORDS], self.ids[:CACHED_WORDS]
-        words = split_words(texts)
+        words = split_words(fold_variants(texts))
         numbered = pa.concat_arrays([known, words.values]).dictionary_encode()
-        self.words = numbered.dictionary
-        unknown = self.words[len(known) :].cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        self.ids = pa.concat_arrays([ids, *map(self._encode_new, itertools.batched(unknown, 128))])
+        unknown = np.asarray(numbered.dictionary[len(known) :].cast(pa.large_string()))
+        new_ids = map(self._encode_new, itertools.batched(unknown, 2048))
+        self.words, self.ids = numbered.dictionary, pa.concat_arrays([ids, *new_ids])
 
         per_word = self.ids.take(numbered.indices[len(known) :])
         return pa.LargeListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
 
     def _encode_new(self, words: tuple[str, ...]) -> pa.LargeListArray:
-        line = f" {WORD_MARK} ".join([*words, ""])
-        ids = encode_texts(self.tokenizer, [line]).values.to_numpy()
+        lines = [f" {WORD_MARK} ".join([*some, ""]) for some in itertools.batched(words, 32)]
+        ids = encode_texts(self.tokenizer, lines).values.to_numpy()
         marks = np.flatnonzero(ids == self.mark_ids[0]) if len(self.mark_ids) == 1 else []
         if len(marks) != len(words):
             return encode_texts(self.tokenizer, list(words))
@@ -155,7 +178,7 @@ def pack_documents(
     Gives a row per piece: ``doc_id``, its ``start`` in the document, its ``length``, its ``ids`` as
     little-endian 32-bit numbers, ``doc_tokens``, ``sequence_id`` and its ``offset`` there. All but
     one sequence per eight tasks need at most ``max_padding`` ids of padding. ``by_word`` is several
-    times faster, but only right for a tokenizer that drops white space and splits at it.
+    times faster, but only right for the kind of tokenizer that ``WordCache`` describes.
 
     A null or empty text is just ``end_id``; a long one is cut into as many sequences as it needs.
     Every row is packed, whether its ``doc_id`` is null or repeated. Of equally good sequences, the
@@ -164,15 +187,17 @@ def pack_documents(
     if not 0 <= max_padding < capacity or open_sequences < 1:
         raise ValueError("Packing needs an open sequence, and room beyond the padding.")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A Python worker unpacks a broadcast once, so the tasks that it runs in turn share one cache.
+    shared_cache = spark.sparkContext.broadcast(WordCache(tokenizer))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         # Spark already runs a task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache = WordCache(tokenizer)
+        cache = shared_cache.value
+        tokenizer = cache.tokenizer
         for batch in batches:
             for rows in text_slices(batch["text"], 2**22 if by_word else 2**19):
                 texts = batch["text"][rows]

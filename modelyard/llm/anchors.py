@@ -147,8 +147,8 @@ def shared_segments(
     which are routed by their content. ``seed`` is the anchor's offset in the segment.
 
     With ``fold_copies``, a task sends only its first two of equal segments. The others are known to
-    repeat an earlier one; they have no ``content`` and are routed by their document. Anchors that
-    only identical texts share are then left to ``whole_copies``.
+    repeat an earlier one; they are merged, have no ``content`` and are routed by their document.
+    Anchors that only identical texts share are then left to ``whole_copies``.
     """
 
     def is_crowded(anchors: np.ndarray) -> np.ndarray:
@@ -174,6 +174,18 @@ def shared_segments(
             sightings.append(count)
         return (np.array(sightings) > 2) & fold_copies
 
+    def segment_rows(part, owners, starts, ends, routes, seeds, contents) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "route": routes,
+                "document": part["document"].take(owners),
+                "start": pa.array(starts, pa.int32()),
+                "length": pa.array(ends - starts, pa.int32()),
+                "seed": pa.array(seeds, pa.int32()),
+                "content": pa.array(contents, pa.binary()),
+            }
+        )
+
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen_segments, seen_windows = Counter(), Counter()
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
@@ -194,24 +206,21 @@ def shared_segments(
             contents[split], copies[split] = windows, are_copies(windows, seen_windows)
 
             owners, routes = found.owners[chosen], found.anchors[chosen]
-            documents = part["document"].take(owners)
             routes[split] = np.fromiter(map(xxhash.xxh3_64_intdigest, windows), np.uint64)
-            routes[copies] = sum(field.to_numpy() for field in documents.flatten())[copies]
-            yield pa.record_batch(
-                {
-                    "route": routes,
-                    "document": documents,
-                    "start": pa.array(starts - found.bounds[owners], pa.int32()),
-                    "length": pa.array(ends - starts, pa.int32()),
-                    "seed": pa.array(found.seeds[chosen] - starts, pa.int32()),
-                    "content": pa.array(contents, pa.binary(), mask=copies),
-                }
-            )
+            seeds = found.seeds[chosen] - starts
+            places = np.array([owners, starts - found.bounds[owners], ends - found.bounds[owners]])
+            yield segment_rows(part, *places, routes, seeds, contents).filter(~copies)
+
+            owners, starts, ends = merge_spans(*places[:, copies])
+            routes = sum(field.to_numpy() for field in part["document"].flatten())[owners]
+            nothing = [None] * len(owners)
+            yield segment_rows(part, owners, starts, ends, routes, nothing, nothing)
 
     holder = "document.text_hash" if fold_copies else "document"
     same_anchor = Window.partitionBy("anchor")
     shared = (
         texts.mapInArrow(list_anchors, f"anchor bigint, document {DOCUMENT_KEY}")
+        .repartition("anchor")
         .withColumn("shared", F.min(holder).over(same_anchor) != F.max(holder).over(same_anchor))
         .where(F.col("shared"))
         .groupBy("document")

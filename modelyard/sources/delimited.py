@@ -20,6 +20,7 @@ def read_delimited(
     missing: Collection[str] = MISSING_TOKENS,
     separator: str = ",",
     line_end: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read files with a header into the columns and types of ``schema``.
 
@@ -27,10 +28,11 @@ def read_delimited(
     ``passenger_id``. An absent column is an error unless it is ``optional``. Missing tokens and
     values that do not fit their type become null.
 
-    Quoted fields may span lines, so each file is read by one task: deliver large inputs as many
-    files. Line ends are detected; naming the ``line_end`` also keeps those inside fields unchanged.
+    A large file is read by many tasks. With ``multi_line``, quoted fields may span lines, and each
+    file is read by one task: deliver such inputs as many files. Line ends are detected; naming the
+    ``line_end`` also keeps those inside fields unchanged.
     """
-    dialect = {"sep": separator, "lineSep": line_end, "escape": '"', "multiLine": True}
+    dialect = {"sep": separator, "lineSep": line_end, "escape": '"', "multiLine": multi_line}
     header = [name or "" for name in spark.read.csv(path, **dialect).first() or []]
     # Fields are read as text, because the reader itself knows only one spelling of null.
     as_text = StructType([StructField(name, StringType()) for name in header])
@@ -58,20 +60,26 @@ def read_train_and_test(
     schema: str,
     target: str | None = None,
     line_end: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Stack a folder's ``train.csv`` and ``test.csv`` and name each row's origin in ``split``.
 
     The test input may lack the ``target``. Where the schema has a ``row_id`` that the files do
-    not supply, the loaded lines are numbered.
+    not supply, the loaded lines are numbered. It is an error if only some lines have one.
     """
-    added = ["row_id", "split"]
-    train = read_delimited(spark, f"{folder}/train.csv", schema, added, line_end=line_end)
-    test = read_delimited(spark, f"{folder}/test.csv", schema, [*added, target], line_end=line_end)
+    added, dialect = ["row_id", "split"], {"line_end": line_end, "multi_line": multi_line}
+    train = read_delimited(spark, f"{folder}/train.csv", schema, added, **dialect)
+    test = read_delimited(spark, f"{folder}/test.csv", schema, [*added, target], **dialect)
     stacked = train.withColumn("split", F.lit("train")).unionByName(
         test.withColumn("split", F.lit("test"))
     )
-    if "row_id" not in stacked.columns or stacked.where(F.col("row_id").isNull()).isEmpty():
+    if "row_id" not in stacked.columns:
         return stacked
+    lines, with_id = stacked.agg(F.count("*"), F.count("row_id")).first()
+    if with_id == lines:
+        return stacked
+    if with_id:
+        raise ValueError(f"{lines - with_id} of the {lines} lines in {folder} lack their row_id.")
     ensure_checkpoint_dir(spark)
     # Without the checkpoint, a task that is run again could number its lines differently.
     return stacked.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()

@@ -21,7 +21,9 @@ def ingest_passenger_files(
     and purely numeric tickets are added as numbers; what cannot be converted is null.
     """
     output_dir = output_dir or new_run_folder(spark, "ingest_passenger_files")
-    passengers = read_train_and_test(spark, data_dir, PASSENGERS, "survived", line_end)
+    passengers = read_train_and_test(
+        spark, data_dir, PASSENGERS, "survived", line_end, multi_line=True
+    )
 
     numeric_ticket = F.when(F.col("ticket").rlike(r"\A[0-9]{1,18}\z"), F.col("ticket"))
     table = passengers.withColumns(

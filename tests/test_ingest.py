@@ -4,8 +4,10 @@ import struct
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.sources import ingest
+from modelyard.sources.delimited import read_train_and_test
 from tests.tables import assert_matches_sql
 
 HEADER = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
@@ -33,6 +35,19 @@ def test_a_missing_column_is_named(spark, tmp_path):
         ingest.ingest_passenger_files(spark, str(tmp_path))
 
 
+def test_one_large_file_is_read_by_several_tasks_and_keeps_its_ids(spark, tmp_path):
+    lines = "".join(f"{7 * n},{'x' * 100}\n" for n in range(120_000))
+    (tmp_path / "train.csv").write_text(f"row_id,note\n{lines}")
+    (tmp_path / "test.csv").write_text("row_id,note\n")
+    rows = read_train_and_test(spark, str(tmp_path), "row_id bigint, note string")
+    read = rows.select("row_id", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert read.task.nunique() > 1 and sorted(read.row_id) == list(range(0, 840_000, 7))
+
+    (tmp_path / "test.csv").write_text("row_id,note\n,no id\n")
+    with pytest.raises(ValueError, match="1 of the 120001 lines"):
+        read_train_and_test(spark, str(tmp_path), "row_id bigint, note string")
+
+
 def test_text_files_count_like_the_table(spark, odd_dir, tmp_path):
     for number, text in enumerate(pd.read_parquet(f"{odd_dir}/documents.parquet").text.dropna()):
         (tmp_path / f"{number}.txt").write_bytes(text.encode())

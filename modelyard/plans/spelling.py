@@ -2,7 +2,8 @@
 
 Comparing every word with every dictionary entry is out of the question. But two words within two
 edits become equal when at most two letters are deleted from each, so an equi-join on these
-shortened forms finds every candidate (Bocek et al., 2007).
+shortened forms finds every candidate (Bocek et al., 2007). A long word has too many such forms, so
+long entries are found by a part that the edits must have left intact.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,11 @@ from modelyard.plans.posts import SPLIT_POSTS_SQL, post_words
 from modelyard.sources.schemas import POSTS, REVIEWS, WORD_LISTS
 from modelyard.storage import ensure_checkpoint_dir
 
+# Dictionary entries with more letters than this are found by their parts.
+LONG_WORD = 40
+# An edit touches at most two parts of a word, so two edits leave one of five intact.
+PARTS = 5
+
 
 def count_dictionary(corpus: DataFrame) -> DataFrame:
     """Count the words of a corpus's ``text`` that have two or more letters a-z and occur twice."""
@@ -24,24 +30,14 @@ def count_dictionary(corpus: DataFrame) -> DataFrame:
     )
 
 
-def shortened_forms(words: DataFrame, partners: DataFrame) -> DataFrame:
-    """Add a row with a ``key`` for each result of deleting no, one or two letters from a ``word``.
-
-    A very long word has a great many of these. It is spared the work if none of the ``partners`` is
-    within two letters of its length, since it then cannot match.
-    """
-    length = F.length("word")
-    # One number per distinct length, which the longest word bounds.
-    reachable = partners.select(F.explode(F.sequence(length - 2, length + 2)).alias("length"))
-    reachable = F.broadcast(reachable.distinct())
-
+def shortened_forms(words: DataFrame) -> DataFrame:
+    """Add a row with a ``key`` for each way to delete no, one or two letters from a ``word``."""
     stem, first, second = F.col("stem"), F.col("first"), F.col("second")
     # Position 0 stands for deleting nothing. The later letter goes first, so the earlier stays put.
     once = F.when(second > 0, F.overlay("word", F.lit(""), second, 1)).otherwise(F.col("word"))
     twice = F.when(first > 0, F.overlay(stem, F.lit(""), first, 1)).otherwise(stem)
     return (
-        words.join(reachable, length == F.col("length"), "left_semi")
-        .withColumn("second", F.explode(F.sequence(F.lit(0), length)))
+        words.withColumn("second", F.explode(F.sequence(F.lit(0), F.length("word"))))
         .withColumn("stem", once)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
         .select(*words.columns, F.xxhash64(twice).alias("key"))
@@ -51,6 +47,43 @@ def shortened_forms(words: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
+def pairs_sharing_a_part(words: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair each ``word`` with the entries that have a part in common with it, as ``suggestion``.
+
+    Two edits change a word's length, and the place of a part, by two at most. So a word has a fixed
+    number of keys however long it is, and only its hash travels with them.
+    """
+
+    def part_keys(table: DataFrame, slack: int) -> DataFrame:
+        leeway = F.sequence(F.lit(-slack), F.lit(slack))
+
+        def keys_for(length: Column) -> Column:
+            def moved(part: Column) -> Column:
+                start, end = ((length * edge / PARTS).cast("int") for edge in (part, part + 1))
+                return F.transform(
+                    leeway,
+                    lambda shift: F.xxhash64(
+                        length, part, F.substring("word", start + shift + 1, end - start)
+                    ),
+                )
+
+            return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), moved))
+
+        keys = F.flatten(F.transform(leeway, lambda change: keys_for(F.length("word") + change)))
+        return table.select("id", F.explode(F.array_distinct(keys)).alias("key"))
+
+    words, entries = (table.withColumn("id", F.xxhash64("word")) for table in (words, entries))
+    return (
+        part_keys(words, slack=2)
+        .join(part_keys(entries, slack=0).withColumnRenamed("id", "entry_id"), "key")
+        .select("id", "entry_id")
+        .distinct()
+        .join(words, "id")
+        .join(entries.withColumnsRenamed({"id": "entry_id", "word": "suggestion"}), "entry_id")
+        .drop("id", "entry_id")
+    )
+
+
 def measure_edits(pairs: DataFrame) -> DataFrame:
     """Keep the unequal pairs of ``word`` and ``suggestion`` within two ``edits``; adds ``cost``.
 
@@ -61,12 +94,12 @@ def measure_edits(pairs: DataFrame) -> DataFrame:
     edit must then cover all that is left, or two edits must sit at its two ends.
     """
     a, b = F.col("a"), F.col("b")
-    common_start = F.regexp_extract(F.concat_ws(" ", a, b), r"^(\w*)\w*+ \1", 1)
+    agreements = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y))
     # Cutting the common start and reversing, twice over, trims both ends. Unlike a projection, a
     # generator is not copied into every later use of its value.
     cores = pairs.withColumns({"a": F.col("word"), "b": F.col("suggestion")})
     for _ in range(2):
-        cores = cores.withColumn("rest", F.explode(F.array(F.length(common_start) + 1)))
+        cores = cores.withColumn("rest", F.explode(F.array(F.array_position(agreements, False))))
         cores = cores.withColumns({name: F.reverse(F.substr(name, "rest")) for name in ("a", "b")})
 
     def remaining_edits(start: int, end: int) -> Column:
@@ -106,16 +139,20 @@ def suggest_spellings(corpus: DataFrame, words: DataFrame, runners_up: int = 5)
     checked = checked.join(dictionary, "word", "left").checkpoint()
 
     unknown = checked.where(F.col("word_count").isNull()).select("word")
-    entries = shortened_forms(dictionary, unknown).withColumnRenamed("word", "suggestion")
+    length = F.length("word")
+    entries = shortened_forms(dictionary.where(length <= LONG_WORD))
     # The words behind one key differ by two inserted letters, so the alphabet bounds their number.
-    # A swap is two plain edits, which makes 4 a safe and cheap first test.
-    candidates = (
-        shortened_forms(unknown, dictionary)
-        .join(entries.hint("merge"), "key")
-        .where(F.levenshtein("word", "suggestion", 4) > 0)
+    pairs = (
+        shortened_forms(unknown.where(length <= LONG_WORD + 2))
+        .join(entries.withColumnRenamed("word", "suggestion").hint("merge"), "key")
         .drop("key")
-        .distinct()
     )
+    long_words = unknown.where(length > LONG_WORD - 2)
+    if not long_words.isEmpty():
+        long_entries = dictionary.where(length > LONG_WORD)
+        pairs = pairs.unionByName(pairs_sharing_a_part(long_words, long_entries))
+    # A swap is two plain edits, which makes 4 a safe and cheap first test.
+    candidates = pairs.where(F.levenshtein("word", "suggestion", 4) > 0).distinct()
 
     of_word = Window.partitionBy("word")
     by_frequency = F.row_number().over(of_word.orderBy(F.desc("word_count"), "suggestion"))

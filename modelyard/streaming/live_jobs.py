@@ -4,7 +4,8 @@ Each job watches a folder of arriving Parquet files, ``arrivals``, which default
 itself. It works off what has arrived, ``files_per_batch`` at a time, and returns its result table.
 Run it again with the same ``output_dir`` to take in what has arrived since: it reuses the saved
 model and goes on from its ``progress`` log. With a ``trigger`` such as
-``{"processingTime": "1 minute"}`` it keeps running instead.
+``{"processingTime": "1 minute"}`` it keeps running instead. Until the first file arrives, the
+result is empty.
 
 Spark repeats a batch that was cut short. Every write here replaces what an earlier attempt at the
 same batch left behind, so no row is lost or doubled.
@@ -49,6 +50,9 @@ from modelyard.storage import ensure_checkpoint_dir, new_run_folder, was_saved
 FILES_PER_BATCH = 10_000
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 # Scoring with a model that was fitted beforehand
 
@@ -130,6 +134,9 @@ def purchase_scoring_stream(
         .trigger(**trigger)
     )
     stream.start().awaitTermination()
+    if not was_saved(spark, f"{output_dir}/predictions"):
+        schema = "row_id bigint, user_mean double, product_mean double, prediction double"
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{output_dir}/predictions").drop("batch_id")
 
 
@@ -168,6 +175,9 @@ def review_sentiment_stream(
         .trigger(**trigger)
     )
     stream.start().awaitTermination()
+    if not was_saved(spark, f"{output_dir}/scores"):
+        schema = "review_id bigint, score double, prediction int"
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{output_dir}/scores").drop("batch_id")
 
 
@@ -219,6 +229,9 @@ def camera_face_stream(
         .trigger(**trigger)
     )
     stream.start().awaitTermination()
+    if not was_saved(spark, f"{output_dir}/sightings"):
+        schema = "path string, readable boolean, faces int, persons string, best_distance double"
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{output_dir}/sightings").drop("batch_id")
 
 
@@ -266,6 +279,9 @@ def post_search_stream(
         .trigger(**trigger)
     )
     stream.start().awaitTermination()
+    if not was_saved(spark, f"{output_dir}/best_matches"):
+        schema = "search_no int, post_id bigint, cosine double"
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{output_dir}/best_matches")
 
 
@@ -280,7 +296,7 @@ def training_history_stream(
     """Keep the loss and accuracy of every run, epoch and phase up to date in ``history``.
 
     A repeat may come days late and no late row may be dropped, so there is no watermark and Spark
-    remembers every example's key. For long logs, choose the RocksDB state store.
+    remembers every example's key. The keys are kept in RocksDB, on disk instead of the heap.
     """
     output_dir = output_dir or new_run_folder(spark, "training_history_stream")
     outputs = (
@@ -301,7 +317,16 @@ def training_history_stream(
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(**trigger)
     )
-    stream.start().awaitTermination()
+    # A query copies the session's settings when it starts, so the caller's can be put back at once.
+    usual_store = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        query = stream.start()
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, usual_store)
+    query.awaitTermination()
+    if not was_saved(spark, f"{output_dir}/history"):
+        return spark.createDataFrame([], history.schema)
     written = spark.read.schema(history.schema).parquet(f"{output_dir}/history")
     return written.select(*history.columns)
 

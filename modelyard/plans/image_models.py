@@ -336,7 +336,8 @@ def object_classifier_best_epoch(
 
     A tenth of the train photos, 5,000 at most, is set aside for validation. Whenever their loss
     improves, the network is saved under ``models`` with its training state and history. A run that
-    finds saved models continues from the last. Also writes the ``history`` and ``predictions``.
+    finds saved models continues from the last, provided that photos and settings are the same. Also
+    writes the ``history`` and ``predictions``.
     """
     output_dir = output_dir or new_run_folder(spark, "object_classifier_best_epoch")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
@@ -366,12 +367,14 @@ def object_classifier_best_epoch(
         }
     )
 
+    photo_hashes = F.xxhash64("path", "pixels").cast("decimal(38, 0)")
+    fingerprint = f"{offered.agg(F.sum(photo_hashes)).first()[0]}/{epochs}/{seed}"
     models = f"{output_dir}/models"
     if was_saved(spark, models):
         saved = spark.read.parquet(models).orderBy(F.desc("epoch"))
-        notes = saved.select("classes", "loss", "history").first()
-        if notes.classes != classes:
-            raise ValueError(f"The models in {models} were trained on other classes.")
+        notes = saved.select("fingerprint", "loss", "history").first()
+        if notes.fingerprint != fingerprint:
+            raise ValueError(f"The models in {models} come from other photos or settings.")
         start, lowest_loss = load_network(saved), notes.loss
         history = [row.asDict() for row in notes.history]
     else:
@@ -394,6 +397,7 @@ def object_classifier_best_epoch(
                 network,
                 f"{models}/epoch={latest.epoch}",
                 classes=classes,
+                fingerprint=fingerprint,
                 loss=latest.loss,
                 accuracy=latest.accuracy,
                 history=history,

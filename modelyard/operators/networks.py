@@ -8,7 +8,7 @@ Examples have ``role``, ``target`` and an array of ``inputs``. The network learn
 ``train`` and is measured on every role.
 
 A text network reads the mean of a text's word vectors as its inputs, and the words themselves as
-``ids``. It learns a correction to the vector of every id below ``tuned_words``.
+``ids``. It learns a correction to the vector of each of its ``tuned_words`` ids.
 """
 
 from collections.abc import Iterator
@@ -27,8 +27,8 @@ from modelyard.operators.matrices import as_lists, as_matrix, sum_over_partition
 ROLES = ("train", "validation", "holdout", "test")
 HISTORY_SCHEMA = "epoch int, role string, examples bigint, loss double, accuracy double"
 
-# Where data is plentiful, mini-batches grow so that an Arrow batch takes about this many steps.
-MAX_STEPS_PER_BATCH = 24
+# Every task holds a copy of the network and returns it, so its size is checked.
+MAX_PARAMETERS = 2**27
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,9 @@ def new_network(
     tuned_words: int = 0,
 ) -> Network:
     """Start a network with random layers, scaled so that signals keep their size."""
+    parameters = tuned_words * sizes[0] + sum((below + 1) * above for below, above in pairwise(sizes))
+    if parameters > MAX_PARAMETERS:
+        raise ValueError(f"A network of {parameters:,} parameters is too large for one task.")
     generator = np.random.default_rng(seed)
     parts = []
     for below, above in pairwise(sizes):
@@ -148,9 +151,8 @@ def _measure_and_learn(
             measures[:, column] += np.bincount(roles, amounts, len(ROLES))
 
         shuffled = batch.take(generator.permutation(np.flatnonzero(np.asarray(roles) == 0)))
-        step_rows = max(batch_size, len(shuffled) // MAX_STEPS_PER_BATCH)
-        for start in range(0, len(shuffled) if rate else 0, step_rows):
-            touched, gradient = _gradient(network, weights, shuffled.slice(start, step_rows))
+        for start in range(0, len(shuffled) if rate else 0, batch_size):
+            touched, gradient = _gradient(network, weights, shuffled.slice(start, batch_size))
             steps += 1
             # The nudge keeps the averages of idle units from decaying into slow subnormal numbers.
             gradient += 1e-15
@@ -171,13 +173,12 @@ def _layers(network: Network, weights: np.ndarray) -> tuple[list, np.ndarray]:
     return layers, weights.reshape(-1, network.sizes[0])
 
 
-def _word_shares(network: Network, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """List the tuned words in some texts, with each word's share of each text."""
+def _word_shares(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """List the words in some texts, with each word's share of each text."""
     lengths = ids.value_lengths().to_numpy()
     texts, words = np.arange(len(ids)).repeat(lengths), ids.flatten().to_numpy()
-    tuned = words < network.tuned_words
-    present, columns = np.unique(words[tuned], return_inverse=True)
-    counts = np.bincount(texts[tuned] * len(present) + columns, minlength=len(ids) * len(present))
+    present, columns = np.unique(words, return_inverse=True)
+    counts = np.bincount(texts * len(present) + columns, minlength=len(ids) * len(present))
     shares = counts.reshape(len(ids), -1) / np.maximum(lengths, 1)[:, None]
     return present, shares.astype(np.float32)
 
@@ -187,7 +188,7 @@ def _activations(network: Network, weights: np.ndarray, batch: pa.RecordBatch) -
     layers, corrections = _layers(network, weights)
     signal = as_matrix(batch["inputs"], weights.dtype) - network.centre
     if network.tuned_words:
-        present, shares = _word_shares(network, batch["ids"])
+        present, shares = _word_shares(batch["ids"])
         signal += shares @ corrections[present]
     signals = [signal / network.spread]
     for matrix, bias in layers[:-1]:
@@ -223,7 +224,7 @@ def _gradient(
     if not network.tuned_words:
         return slice(None), np.concatenate(slopes)
 
-    present, shares = _word_shares(network, batch["ids"])
+    present, shares = _word_shares(batch["ids"])
     slopes.append((shares.T @ (error @ layers[0][0].T / network.spread)).ravel())
     dense, width = len(weights) - corrections.size, network.sizes[0]
     word_positions = dense + present[:, None] * width + np.arange(width)

@@ -13,24 +13,31 @@ BROADCAST_BYTES = 64 * 2**20
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", stored: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    stored: bool = False,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``lookup`` to the rows with the same keys; null matches null.
 
-    The lookup is checkpointed, unless it is ``stored`` already, and measured. It is broadcast if it
-    is within ``spark.modelyard.broadcastBytes``. Otherwise both sides are shuffled, and each key
-    that would fill more than half a task is salted: its rows are dealt over as many tasks as they
-    need, and each of these gets a copy of the key's lookup row. ``how`` is ``left`` or ``inner``.
+    The lookup is checkpointed and measured, unless it is ``stored`` already or its size is known as
+    ``lookup_bytes``. It is broadcast if it is within ``spark.modelyard.broadcastBytes``. Otherwise
+    both sides are shuffled, and each key that would fill more than half a task is salted: its rows
+    are dealt over as many tasks as they need, and each of these gets a copy of the key's lookup
+    row. The salt is a hash of the row, so rows should carry an id. ``how`` is ``left`` or ``inner``.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     lookup_keys = [f"_lookup_{key}" for key in keys]
     lookup = lookup.withColumnsRenamed(dict(zip(keys, lookup_keys)))
-    if not stored:
-        lookup = lookup.checkpoint()
+    if lookup_bytes is None:
+        lookup = lookup if stored else lookup.checkpoint()
+        lookup_bytes = _size_in_bytes(lookup)
     same_key = [F.col(left).eqNullSafe(F.col(right)) for left, right in zip(keys, lookup_keys)]
 
-    if _size_in_bytes(lookup) <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+    if lookup_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), same_key, how).drop(*lookup_keys)
 
     key_counts = rows.groupBy(F.struct(*keys).alias("_hot_key")).count().checkpoint()
@@ -44,9 +51,14 @@ def join_lookup(
         )
     )
     salts = F.coalesce("_salts", F.lit(1))
+    # Spark hashes every type but maps and variants.
+    contents = [
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else name
+        for name, kind in rows.dtypes
+    ]
     salted_rows = (
         rows.join(hot_keys, F.struct(*keys) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        .withColumn("_salt", F.pmod(F.xxhash64(*contents), salts))
         .drop("_hot_key", "_salts")
     )
     lookup_copies = (

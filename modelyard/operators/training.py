@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,23 +11,27 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.matrices import as_lists, as_matrix
+from modelyard.operators.ranking import running_totals
 from modelyard.storage import ensure_checkpoint_dir
 
 PARALLEL_FITS = 16
-# With one more code for everything else, this many levels fill the 32 bins of an MLlib tree.
-MAX_LEVELS = 31
+# Training takes this many tasks before their shares of the examples start to grow.
+TRAINING_TASKS = 8
+# Every indicator is an input of a model that each task holds, so their number is checked.
+MAX_INDICATORS = 10_000
 
 
 def partition_for_training(examples: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Lay examples out for a model that will pass over them many times, and checkpoint them.
 
     ``rows_per_task`` is the smallest share worth a task of its own, and a hundred times that the
-    largest. Rows are placed and ordered by a hash of their key, so that seeded sampling does not
-    depend on how the input was stored.
+    largest. The layout follows from the rows' keys and their number alone, so a seed gives the same
+    model however the input was stored and whatever the size of the cluster.
     """
     spark = examples.sparkSession
     ensure_checkpoint_dir(spark)
@@ -35,7 +40,7 @@ def partition_for_training(examples: DataFrame, key: str, rows_per_task: int) ->
     laid_out = examples.repartition(tasks, key).sortWithinPartitions(F.xxhash64(key)).checkpoint()
 
     shares = math.ceil(laid_out.count() / rows_per_task)
-    wanted = max(1, min(shares, spark.sparkContext.defaultParallelism), math.ceil(shares / 100))
+    wanted = max(1, min(shares, TRAINING_TASKS), math.ceil(shares / 100))
     if wanted == tasks:
         return laid_out
     return laid_out.repartition(wanted, key).sortWithinPartitions(F.xxhash64(key)).checkpoint()
@@ -55,46 +60,103 @@ def fit_side_by_side(spark: SparkSession, fit: Callable, settings: Iterable[tupl
             pool.shutdown(cancel_futures=True)
 
 
-def frequent_levels(train: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """List each column's most frequent values as text, at most ``MAX_LEVELS``, in one pass."""
+def indicator_levels(train: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """List all values of each column as sorted text, for a model with an input per level."""
     if not columns:
         return {}
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), "level")
-    kept = (
+    found = (
         train.select(*[F.col(name).cast("string") for name in columns])
         .unpivot([], columns, "column_name", "level")
-        .where(F.col("level").isNotNull())
-        .groupBy("column_name", "level")
-        .count()
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= MAX_LEVELS)
-        .collect()
+        .dropna()
+        .distinct()
+        .take(MAX_INDICATORS + 1)
     )
-    return {name: sorted(row.level for row in kept if row.column_name == name) for name in columns}
+    if len(found) > MAX_INDICATORS:
+        raise ValueError(f"{', '.join(columns)} have more than {MAX_INDICATORS:,} levels in all.")
+    return {name: sorted(row.level for row in found if row.column_name == name) for name in columns}
 
 
-def fit_tree_encoder(
-    train: DataFrame, categories: list[str], numbers: list[str]
-) -> Callable[[DataFrame], DataFrame]:
-    """Return a function that adds the ``features`` of a tree model: category codes, then numbers.
+@dataclass(frozen=True)
+class TreeEncoder:
+    """Adds the ``features`` of a tree model to rows: category codes, then numbers.
 
-    Levels are numbered from 1 in sorted order. Null, unseen and very rare ones share code 0, so
-    every row can be scored and a dirty column cannot outgrow the driver. Null numbers take the
-    train mean.
+    The table of ``codes`` numbers every train level of a column from 1, in sorted order. Null and
+    unseen levels get 0, and null numbers the train mean.
     """
-    values, nominal = [], []
-    for name, levels in frequent_levels(train, categories).items():
-        place = F.array_position(F.lit(levels).cast("array<string>"), F.col(name).cast("string"))
-        nominal.append({"idx": len(values), "num_vals": len(levels) + 1})
-        values.append(F.zeroifnull(place))
-    means = train.agg(F.array(*map(F.avg, numbers))).first()[0]
-    values += [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(numbers, means)]
-
-    # The metadata tells MLlib which entries are categories, and how many levels each has.
-    kinds = {"nominal": nominal} if nominal else {}
-    attributes = {"ml_attr": {"num_attrs": len(values), "attrs": kinds}}
-    vector = array_to_vector(F.array(*values).cast("array<double>"))
-    return lambda rows: rows.select("*", vector.alias("features", metadata=attributes))
+
+    codes: DataFrame
+    codes_bytes: int
+    train_rows: int
+    levels: dict[str, int]
+    means: dict[str, float]
+
+    @property
+    def bins(self) -> int:
+        """The ``maxBins`` with which a tree can tell all levels apart."""
+        return max([31, *self.levels.values()]) + 1
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        coded, values, nominal = rows, [], []
+        for place, (name, levels) in enumerate(self.levels.items()):
+            coded = join_lookup(
+                coded.withColumn("_level", F.concat(F.lit(f"{name}="), F.col(name).cast("string"))),
+                self.codes.toDF("_level", f"_code_{place}"),
+                ["_level"],
+                lookup_bytes=self.codes_bytes,
+            )
+            values.append(F.zeroifnull(f"_code_{place}"))
+            # MLlib refuses a category with more levels than a fold has rows. A column that is
+            # nearly an id is therefore split by the order of its codes.
+            if 2 * levels < self.train_rows:
+                nominal.append({"idx": place, "num_vals": levels + 1})
+        values += [F.coalesce(name, F.lit(mean)) for name, mean in self.means.items()]
+
+        # The metadata tells MLlib which entries are categories, and how many levels each has.
+        kinds = {"nominal": nominal} if nominal else {}
+        attributes = {"ml_attr": {"num_attrs": len(values), "attrs": kinds}}
+        vector = array_to_vector(F.array(*values).cast("array<double>"))
+        return coded.select(*rows.columns, vector.alias("features", metadata=attributes))
+
+    def save(self, path: str) -> None:
+        """Write all that ``load`` needs to encode raw rows in another session."""
+        self.codes.write.mode("overwrite").parquet(f"{path}/codes")
+        self.codes.sparkSession.createDataFrame(
+            [(self.codes_bytes, self.train_rows, [*self.levels.items()], [*self.means.items()])],
+            """codes_bytes bigint, train_rows bigint,
+            levels array<struct<name: string, levels: bigint>>,
+            means array<struct<name: string, mean: double>>""",
+        ).write.mode("overwrite").parquet(f"{path}/columns")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeEncoder":
+        """Read the encoder that ``save`` wrote."""
+        *sizes, levels, means = spark.read.parquet(f"{path}/columns").first()
+        return cls(spark.read.parquet(f"{path}/codes"), *sizes, dict(levels), dict(means))
+
+
+def fit_tree_encoder(train: DataFrame, categories: list[str], numbers: list[str]) -> TreeEncoder:
+    """Number all levels of the categories, and find the means of the numbers."""
+    entries = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in categories]
+    column_name = F.substring_index("level", "=", 1).alias("column_name")
+    found = (
+        train.select(F.explode(F.array(*entries).cast("array<string>")).alias("level"))
+        .dropna()
+        .distinct()
+        .select("level", column_name)
+    )
+    codes = (
+        running_totals(found, ["column_name"], ["level"], {"code": F.lit(1)})
+        .select("level", F.col("code_so_far").alias("code"))
+        .checkpoint()
+    )
+    sizes = codes.groupBy(column_name).agg(F.count("*"), F.sum(F.octet_length("level") + 16))
+    levels, codes_bytes = dict.fromkeys(categories, 0), 0
+    for name, count, size in sizes.collect():
+        levels[name] = count
+        codes_bytes += size
+    train_rows, *means = train.agg(F.count("*"), *map(F.avg, numbers)).first()
+    means = {name: mean or 0.0 for name, mean in zip(numbers, means)}
+    return TreeEncoder(codes, codes_bytes, train_rows, levels, means)
 
 
 def standardise(train: DataFrame, predictors: list[Column]) -> list[Column]:

@@ -14,7 +14,7 @@ from modelyard.operators.evaluation import confusion_metrics
 from modelyard.operators.ranking import shuffle_groups
 from modelyard.operators.training import (
     fit_side_by_side,
-    frequent_levels,
+    indicator_levels,
     partition_for_training,
     standardise,
 )
@@ -53,7 +53,7 @@ def boosting_inputs(records: DataFrame) -> DataFrame:
 
     prepared = prepare_records(records)
     train = prepared.where(in_train)
-    levels = frequent_levels(train, [name for name in CATEGORIES if name not in dropped])
+    levels = indicator_levels(train, [name for name in CATEGORIES if name not in dropped])
     indicators = [
         F.col(name).eqNullSafe(level).cast("double") for name in levels for level in levels[name]
     ]

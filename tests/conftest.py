@@ -31,15 +31,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples):
     """A few hundred rows per table."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def data_dir(samples):
     """Enough rows for a model to learn something."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

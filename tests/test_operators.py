@@ -1,6 +1,5 @@
 """The shared algorithms, each against a plain single-machine version."""
 
-import itertools
 from dataclasses import replace
 
 import numpy as np
@@ -139,7 +138,8 @@ def test_scan_equals_brute_force_in_one_tile_or_many(spark, tile_rows):
     assert found.sort_values(["query_id", "place"]).item_id.tolist() == expected.ravel().tolist()
 
 
-@pytest.mark.parametrize("classifies, tuned_words", itertools.product([True, False], [0, 4]))
+@pytest.mark.parametrize("classifies", [True, False])
+@pytest.mark.parametrize("tuned_words", [0, 10])
 def test_backpropagation_agrees_with_finite_differences(classifies, tuned_words):
     generator = np.random.default_rng(2)
     sizes = [3, 5, 4, 3 if classifies else 1]
@@ -205,12 +205,44 @@ def test_leaf_paths_lead_to_the_leaves_that_mllib_reports(spark):
             assert left == (relation in (["in"], ["<="]))
 
 
-def test_encoder_pools_null_unseen_and_surplus_levels(spark):
+def test_a_tree_learns_from_the_rarest_of_hundreds_of_levels(spark):
+    kind = F.when(F.col("id") < 3, 200).otherwise(F.col("id") % 199 + 1)
+    rows = spark.range(2000).select(F.format_string("L%03d", kind).alias("kind"))
+    rows = rows.withColumn("label", (F.col("kind") == "L200").cast("double"))
+    encode = training.fit_tree_encoder(rows, ["kind"], [])
+    tree = DecisionTreeRegressor(maxDepth=1, maxBins=encode.bins).fit(encode(rows))
+    scored = tree.transform(encode(rows)).collect()
+    assert all((row.features[0], row.prediction) == (int(row.kind[1:]), row.label) for row in scored)
+
+
+def test_a_saved_encoder_codes_known_null_and_unseen_levels(spark, tmp_path, without_broadcasts):
     train = spark.range(100).select(F.col("id").alias("kind"), F.col("id").alias("amount"))
-    encode = training.fit_tree_encoder(train, ["kind"], ["amount"])
-    assert len({row.features[0] for row in encode(train).collect()}) == training.MAX_LEVELS + 1
-    new = encode(spark.createDataFrame([(None, None), (777, 1)], "kind bigint, amount bigint"))
-    assert [row.features.toArray().tolist() for row in new.collect()] == [[0, 49.5], [0, 1]]
+    training.fit_tree_encoder(train, ["kind"], ["amount"]).save(str(tmp_path))
+    new = spark.createDataFrame([(None, None), (777, 1), (99, 2)], "kind bigint, amount bigint")
+    coded = training.TreeEncoder.load(spark, str(tmp_path))(new).collect()
+    assert sorted(row.features.toArray().tolist() for row in coded) == [[0, 1], [0, 49.5], [100, 2]]
+
+
+def test_the_last_word_is_tuned_in_batches_of_the_requested_size(spark):
+    target = (F.col("id") % 2).cast("int")
+    examples = spark.range(4000, numPartitions=1).select(
+        F.lit("train").alias("role"),
+        target.alias("target"),
+        F.array(49_998 + target).alias("ids"),
+        F.lit([0.0] * 50).alias("inputs"),
+    )
+    start = networks.new_network([50, 4, 2], seed=0, tuned_words=50_000)
+    ((network, (fit,)),) = networks.train_epochs(examples, start, 1, 0.01, batch_size=16, seed=0)
+    assert (fit.accuracy, network.steps) == (1, 250)
+
+
+def test_the_training_layout_ignores_the_size_of_the_cluster(spark, skewed, monkeypatch):
+    layouts = []
+    for cores in (2, 40):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        laid_out = training.partition_for_training(skewed, "id", rows_per_task=100)
+        layouts.append(laid_out.select("id", F.spark_partition_id()).collect())
+    assert layouts[0] == layouts[1]
 
 
 def test_kernel_features_approximate_the_gaussian_kernel(spark):

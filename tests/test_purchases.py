@@ -7,7 +7,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from modelyard.plans import purchase_models, purchases
-from tests.tables import assert_matches_sql, read_csv_folder, rmse, write_train_and_test
+from tests.tables import read_csv_folder, rmse, write_train_and_test
 
 
 @pytest.fixture
@@ -40,23 +40,16 @@ def test_profile_is_within_its_error_bounds(spark, any_dir):
                 assert estimate is None
 
 
-def test_any_function_can_be_applied_to_groups(spark, monkeypatch):
-    rows = spark.createDataFrame([(1, 2), (1, 2), (1, 8), (None, 5)], "key int, value int")
+def test_any_aggregate_can_be_applied_to_groups_of_any_size(spark):
+    small = spark.createDataFrame([(1, 2), (1, 2), (1, 8), (None, 5)], "key int, value bigint")
+    rows = small.union(spark.range(200_000).select(F.lit(7), "id"))
 
-    def mean(tallies):
-        return (np.average(tallies["value"], weights=tallies["count"]),)
+    def totals(tallies):
+        return np.array([np.dot(tallies["value"], tallies["count"]), np.sum(tallies["count"].tolist())])
 
-    means = purchases.aggregate_groups(rows, ["key"], ["value"], mean, "mean double")
-    assert dict(means.collect()) == {1: 4, None: 5}
-    monkeypatch.setattr(purchases, "MAX_GROUP_VALUES", 1)
-    with pytest.raises(ValueError, match="too large for one task"):
-        purchases.aggregate_groups(rows, ["key"], ["value"], mean, "mean double")
-
-
-def test_large_groups_get_the_same_summary_from_spark(spark, any_dir, monkeypatch):
-    monkeypatch.setattr(purchases, "MAX_GROUP_VALUES", 5)
-    result = purchases.purchase_group_function(spark, any_dir)
-    assert_matches_sql(result, any_dir, purchases.PURCHASE_GROUP_FUNCTION_SQL)
+    mean = purchases.GroupFunction(totals, np.add, lambda sums: (sums[0] / sums[1],), "mean double")
+    means = purchases.aggregate_groups(rows, ["key"], ["value"], mean)
+    assert dict(means.collect()) == {1: 4, None: 5, 7: 99_999.5}
 
 
 def test_a_second_baseline_replaces_the_first(spark, small_dir, odd_dir, tmp_path):
@@ -134,18 +127,21 @@ def test_no_amount_reaches_its_own_base_predictions(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "budget, reasons", [
-        ({"max_seconds": 0}, {"time"}), ({"max_draws": 4}, {"count", "no progress"})
-    ]
+    "budget, reason, draws",
+    [
+        ({"max_seconds": 0}, "time", 0),
+        ({"max_draws": 4, "min_progress": -1}, "count", 4),
+        ({"min_progress": 0.5}, "no progress", 2),
+    ],
 )
-def test_search_keeps_to_its_budget(spark, small_dir, tmp_path, budget, reasons):
+def test_search_keeps_to_its_budget(spark, small_dir, tmp_path, budget, reason, draws):
     log = purchase_models.purchase_budgeted_search(
-        spark, small_dir, str(tmp_path), depths=(2, 3), patience=2, **budget
+        spark, small_dir, str(tmp_path), depths=(2, 3), learning_rate=0.3, patience=2, **budget
     )
     log = log.toPandas().sort_values("place")
-    assert set(log.stopped_by) <= reasons and log.holdout_rmse.is_monotonic_increasing
+    assert set(log.stopped_by) == {reason} and log.holdout_rmse.is_monotonic_increasing
     assert sorted(log.max_depth[log.stage == "grid"]) == [2, 3] and log.max_depth.isin([2, 3]).all()
-    assert (log.stage == "random").sum() in ((0,) if "time" in reasons else (2, 4))
+    assert (log.stage == "random").sum() == draws
     assert list(read_csv_folder(tmp_path / "submission")) == ["User_ID", "Product_ID", "Purchase"]
 
 

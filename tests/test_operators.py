@@ -10,7 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import standard_normal, uniform
-from modelyard.operators import networks, training
+from modelyard.operators import neighbours, networks, training
 from modelyard.operators.evaluation import area_under_roc
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.matrices import FAN_IN, as_lists, sum_over_partitions
@@ -100,8 +100,9 @@ def test_partition_sums_are_added_in_a_tree(spark):
     assert (count, *sums) == (50, 1225, 40425)
 
 
-@pytest.mark.parametrize("item_count", [3, 9000])
-def test_nearest_points_equal_brute_force(spark, item_count):
+@pytest.mark.parametrize("item_count, driver_samples", [(3, 1000), (9000, 1000), (90_000, 40)])
+def test_nearest_points_equal_brute_force(spark, monkeypatch, item_count, driver_samples):
+    monkeypatch.setattr(neighbours, "DRIVER_SAMPLES", driver_samples)
     generator = np.random.default_rng(0)
     points = generator.normal(size=(item_count, 3)).round(1)
     points[: item_count // 3] = 0
@@ -124,6 +125,27 @@ def test_nearest_points_equal_brute_force(spark, item_count):
     assert result == expected
 
 
+def test_ten_times_the_points_take_about_ten_times_the_comparisons(spark, monkeypatch):
+    compared, euclidean = spark.sparkContext.accumulator(0), neighbours.euclidean
+
+    def counting(items):
+        def measure(queries):
+            compared.add(len(queries) * len(items))
+            return euclidean(items)(queries)
+
+        return measure
+
+    monkeypatch.setattr(neighbours, "DRIVER_SAMPLES", 64)
+    monkeypatch.setattr(neighbours, "euclidean", counting)
+    totals = []
+    for count in (8_000, 80_000):
+        vector = F.array(uniform(0, "x", "id"), uniform(0, "y", "id"))
+        points = spark.range(count).select("id", vector).toDF("item_id", "vector")
+        assert nearest_points(points, points, 2).count() == 2 * count
+        totals.append(compared.value - sum(totals))
+    assert totals[1] < 20 * totals[0]
+
+
 @pytest.mark.parametrize("tile_rows", [16, 1000])
 def test_scan_equals_brute_force_in_one_tile_or_many(spark, tile_rows):
     vectors = np.random.default_rng(1).normal(size=(150, 4))
@@ -211,8 +233,8 @@ def test_a_tree_learns_from_the_rarest_of_hundreds_of_levels(spark):
     rows = rows.withColumn("label", (F.col("kind") == "L200").cast("double"))
     encode = training.fit_tree_encoder(rows, ["kind"], [])
     tree = DecisionTreeRegressor(maxDepth=1, maxBins=encode.bins).fit(encode(rows))
-    scored = tree.transform(encode(rows)).collect()
-    assert all((row.features[0], row.prediction) == (int(row.kind[1:]), row.label) for row in scored)
+    for row in tree.transform(encode(rows)).collect():
+        assert (row.features[0], row.prediction) == (int(row.kind[1:]), row.label)
 
 
 def test_a_saved_encoder_codes_known_null_and_unseen_levels(spark, tmp_path, without_broadcasts):

@@ -1,23 +1,19 @@
 """Recognising the rare high-income class in census records: boosted trees and naive Bayes."""
 
-import functools
 import itertools
 import random
+from collections.abc import Iterable
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import SEED
 from modelyard.operators.evaluation import confusion_metrics
 from modelyard.operators.ranking import shuffle_groups
-from modelyard.operators.training import (
-    fit_side_by_side,
-    indicator_levels,
-    partition_for_training,
-    standardise,
-)
+from modelyard.operators.training import fit_side_by_side, indicator_levels, partition_for_training
 from modelyard.plans.census import (
     ANSWERS,
     CATEGORIES,
@@ -41,25 +37,41 @@ SCHEMES = ["none", "under", "over", "smote"]
 # Boosted trees
 
 
-def boosting_inputs(records: DataFrame) -> DataFrame:
-    """Give every record the same ``features``: indicators of the train levels, and kept numbers.
+def fit_boosting_encoder(records: DataFrame) -> DataFrame:
+    """List the trees' predictors in order: each ``level`` of a category, and the kept numbers.
 
-    Sparse and constant columns, and the more redundant of two correlated ones, are left out.
+    They come from the train split. Sparse and constant columns, and the more redundant of two
+    correlated ones, are left out. A number comes with the ``mean`` that fills its gaps.
     """
-    records = conform_records(records)
-    in_train = F.col("split") == "train"
-    verdicts = screen_columns(records.where(in_train))
-    dropped = {name for name, _, verdict in verdicts if verdict != "keep"}
-
-    prepared = prepare_records(records)
-    train = prepared.where(in_train)
-    levels = indicator_levels(train, [name for name in CATEGORIES if name not in dropped])
-    indicators = [
-        F.col(name).eqNullSafe(level).cast("double") for name in levels for level in levels[name]
-    ]
-    numbers = standardise(train, [F.col(name) for name in PLAIN_NUMBERS if name not in dropped])
-    features = array_to_vector(F.array(*indicators, *numbers))
-    return prepared.select("row_id", "split", "label", features.alias("features"))
+    train = conform_records(records).where(F.col("split") == "train")
+    dropped = {name for name, _, verdict in screen_columns(train) if verdict != "keep"}
+    categories = [name for name in CATEGORIES if name not in dropped]
+    numbers = [name for name in PLAIN_NUMBERS if name not in dropped]
+
+    levels = indicator_levels(prepare_records(train), categories)
+    means = train.agg(F.array(*map(F.avg, numbers))).first()[0]
+    predictors = [(name, level, None) for name in categories for level in levels[name]]
+    predictors += [(name, None, mean or 0.0) for name, mean in zip(numbers, means)]
+    return records.sparkSession.createDataFrame(
+        [(place, *predictor) for place, predictor in enumerate(predictors)],
+        "place int, column_name string, level string, mean double",
+    )
+
+
+def boosting_inputs(records: DataFrame, encoder: DataFrame) -> DataFrame:
+    """Give raw records the ``features`` that a fitted or saved encoder lists."""
+    predictors = sorted(encoder.collect())
+    features = []
+    for _, name, level, mean in predictors:
+        value = F.col(name)
+        if name in ANSWERS:
+            answer = F.coalesce(value, F.lit("Unavailable"))
+            known = [row.level for row in predictors if row.column_name == name]
+            value = F.when(answer.isin(known), answer).otherwise("Other")
+        feature = F.coalesce(value, F.lit(mean)) if level is None else value.eqNullSafe(level)
+        features.append(feature.cast("double"))
+    vector = array_to_vector(F.array(*features)).alias("features")
+    return band_numbers(conform_records(records)).select("row_id", "split", "label", vector)
 
 
 def income_class_predictions(
@@ -82,7 +94,7 @@ def income_class_predictions(
     else:
         records = spark.read.schema(CENSUS_RECORDS).parquet(f"{data_dir}/census_records.parquet")
 
-    rows = boosting_inputs(records)
+    rows = boosting_inputs(records, fit_boosting_encoder(records))
     train = rows.where(F.col("split") == "train")
     train = partition_for_training(train, "row_id", rows_per_task=10_000)
     boosting = GBTClassifier(maxIter=rounds, maxDepth=2, minInstancesPerNode=10, seed=seed)
@@ -115,11 +127,14 @@ def income_random_search(
 ) -> DataFrame:
     """Cross-validate random settings of the boosted trees on shared folds, and rank them.
 
-    The most accurate setting is fitted on all train rows and saved as ``model``.
+    The most accurate setting is fitted on all train rows and saved as ``model``, beside its
+    ``encoder``.
     """
     output_dir = output_dir or new_run_folder(spark, "income_random_search")
     records = spark.read.schema(CENSUS_RECORDS).parquet(f"{data_dir}/census_records.parquet")
-    train = boosting_inputs(records).where(F.col("split") == "train")
+    encoder = fit_boosting_encoder(records)
+    encoder.write.mode("overwrite").parquet(f"{output_dir}/encoder")
+    train = boosting_inputs(records, encoder).where(F.col("split") == "train")
     examples = shuffle_groups(train, ["label"], "row_id", seed).select(
         "row_id", "features", "label", (F.col("position") % folds).alias("fold")
     )
@@ -146,37 +161,47 @@ def income_random_search(
             subsamplingRate=row_share,
             featureSubsetStrategy=str(column_share),
             minInstancesPerNode=min_leaf,
+            # Every tree level is a job of its own, and short lineages make jobs cheaper to launch.
+            checkpointInterval=2,
             seed=seed,
         )
 
-    def score_fold(trial: int, fold: int) -> DataFrame:
-        model = boosting(trial).fit(examples.where(F.col("fold") != fold))
+    train_sets = [
+        examples.where(F.col("fold") != fold).select("features", "label").checkpoint()
+        for fold in range(folds)
+    ]
+
+    def score_fold(trial: int, fold: int) -> Row:
+        model = boosting(trial).fit(train_sets[fold])
         scored = model.transform(examples.where(F.col("fold") == fold))
         metrics = confusion_metrics(scored, [], F.col("prediction") == 1)
-        return metrics.withColumn("trial", F.lit(trial)).checkpoint()
-
-    # Deep trees take longest, so they start first.
-    runs = itertools.product(sorted(draws, key=draws.get, reverse=True), range(folds))
-    scores = (
-        functools.reduce(DataFrame.unionByName, fit_side_by_side(spark, score_fold, runs))
-        .groupBy("trial")
-        .agg(
-            F.round(F.avg("accuracy"), 12).alias("accuracy"),
-            F.avg("recall").alias("tpr"),
-            F.avg("tnr").alias("tnr"),
-        )
-    )
-    settings = spark.createDataFrame(
-        [(trial, *drawn) for trial, drawn in draws.items()],
+        return metrics.select("accuracy", "recall", "tnr").first()
+
+    rates, refitted = {}, {}
+
+    def ranked(some: Iterable[int]) -> list[int]:
+        return sorted(some, key=lambda trial: (-rates[trial][0], trial))
+
+    def cross_validate(trial: int) -> None:
+        per_fold = fit_side_by_side(spark, score_fold, [(trial, fold) for fold in range(folds)])
+        rates[trial] = np.mean(per_fold, axis=0).round(12).tolist()
+
+    def run_trials(some: list[int], refit_leader: bool) -> None:
+        fit_side_by_side(spark, cross_validate, [(trial,) for trial in some])
+        for leader in ranked(some)[:1] if refit_leader else []:
+            refitted[leader] = boosting(leader).fit(examples)
+
+    # The deepest trial ends last. The best of the others is refitted while it is still running.
+    deepest, *others = sorted(draws, key=draws.get, reverse=True)
+    fit_side_by_side(spark, run_trials, [([deepest], False), (others, True)])
+    ranking = ranked(draws)
+    model = refitted.get(ranking[0]) or boosting(ranking[0]).fit(examples)
+    model.write().overwrite().save(f"{output_dir}/model")
+    return spark.createDataFrame(
+        [(trial, *draws[trial], *rates[trial], place) for place, trial in enumerate(ranking, 1)],
         """trial int, max_depth int, learning_rate double, row_share double, column_share double,
-        min_leaf int""",
+        min_leaf int, accuracy double, tpr double, tnr double, place int""",
     )
-    place = F.row_number().over(Window.orderBy(F.desc("accuracy"), "trial"))
-    ranking = settings.join(scores, "trial").withColumn("place", place).checkpoint()
-
-    best = ranking.where(F.col("place") == 1).first().trial
-    boosting(best).fit(examples).write().overwrite().save(f"{output_dir}/model")
-    return ranking
 
 
 # Naive Bayes

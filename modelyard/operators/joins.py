@@ -26,7 +26,7 @@ def join_lookup(
     ``lookup_bytes``. It is broadcast if it is within ``spark.modelyard.broadcastBytes``. Otherwise
     both sides are shuffled, and each key that would fill more than half a task is salted: its rows
     are dealt over as many tasks as they need, and each of these gets a copy of the key's lookup
-    row. The salt is a hash of the row, so rows should carry an id. ``how`` is ``left`` or ``inner``.
+    row. The salt is a hash of the row, which should carry an id. ``how`` is ``left`` or ``inner``.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)

@@ -58,7 +58,8 @@ def new_network(
     tuned_words: int = 0,
 ) -> Network:
     """Start a network with random layers, scaled so that signals keep their size."""
-    parameters = tuned_words * sizes[0] + sum((below + 1) * above for below, above in pairwise(sizes))
+    parameters = sum((below + 1) * above for below, above in pairwise(sizes))
+    parameters += tuned_words * sizes[0]
     if parameters > MAX_PARAMETERS:
         raise ValueError(f"A network of {parameters:,} parameters is too large for one task.")
     generator = np.random.default_rng(seed)

@@ -45,7 +45,8 @@ def test_any_aggregate_can_be_applied_to_groups_of_any_size(spark):
     rows = small.union(spark.range(200_000).select(F.lit(7), "id"))
 
     def totals(tallies):
-        return np.array([np.dot(tallies["value"], tallies["count"]), np.sum(tallies["count"].tolist())])
+        counts = tallies["count"].to_numpy()
+        return np.array([tallies["value"].to_numpy() @ counts, counts.sum()])
 
     mean = purchases.GroupFunction(totals, np.add, lambda sums: (sums[0] / sums[1],), "mean double")
     means = purchases.aggregate_groups(rows, ["key"], ["value"], mean)

@@ -199,8 +199,8 @@ def shared_segments(
 
             split = is_crowded(found.anchors[chosen]) & ~copies
             sources, shifts = spread(np.where(split, ends - starts - winnowing.window + 1, 1))
-            chosen, contents, copies, split = (a[sources] for a in (chosen, contents, copies, split))
-            starts = starts[sources] + shifts
+            chosen, contents, copies = chosen[sources], contents[sources], copies[sources]
+            split, starts = split[sources], starts[sources] + shifts
             ends = np.where(split, starts + winnowing.window, ends[sources])
             windows = found.read(starts[split], ends[split])
             contents[split], copies[split] = windows, are_copies(windows, seen_windows)

@@ -1,12 +1,13 @@
 """Join a corpus with itself on the Jaccard similarity of word shingles.
 
 Texts that agree on a band of MinHash values are candidates. Their values are then compared a few at
-a time, and a pair is dropped once it is too unlikely to reach the threshold (BayesLSH-Lite; Satuluri
-and Parthasarathy, 2012). Only the texts of the remaining pairs are fetched and compared exactly.
+a time, and a pair is dropped once it is too unlikely to reach the threshold (Satuluri and
+Parthasarathy, 2012). Only the texts of the remaining pairs are fetched and compared exactly.
 
-Pairs never become rows. A bucket is cut into blocks of bounded size, and a task compares two blocks,
-a tile, as arrays. For each text it reports a count of links and a single edge, to the smallest text
-that the tile connects it with. So a huge family of near copies is spread over many small tasks.
+Pairs never become rows. A bucket is cut into blocks of bounded size, and a task compares two
+blocks, a tile, as arrays. For each text it reports a count of links and a single edge, to the
+smallest text that the tile connects it with. So a huge family of near copies is spread over many
+small tasks, although counting its links still takes work in proportion to their number.
 """
 
 import math
@@ -53,7 +54,7 @@ TILE_SCHEMA = "band int, bucket bigint, low int, high int"
 
 
 def band_width(threshold: float, tolerance: float) -> int:
-    """Choose the widest bands that miss a pair at the threshold with a chance below ``tolerance``."""
+    """Choose the widest bands whose chance to miss a pair at the threshold is tolerable."""
     for width in range(HASHES, 0, -1):
         if (1 - threshold**width) ** (HASHES // width) <= tolerance:
             return width

@@ -1,4 +1,4 @@
-"""Remove passages that a corpus repeats: by words with seed and extend, by bytes with suffix arrays.
+"""Remove passages that a corpus repeats: words by seed and extend, bytes by suffix arrays.
 
 Both compare the segments that ``anchors`` brings together, word by word or byte by byte. So anchors
 decide only where work is done, never what is removed. Texts with the same SHA-256 need no comparing

@@ -54,8 +54,10 @@ def test_spans_of_questions_and_answers_point_into_the_original(spark):
     benchmark = spark.createDataFrame(
         [(1, "What is the größe?", "forty-two")], ["item_id", "question", "answer"]
     )
-    row = find_contamination(documents(spark, [(1, text)]), benchmark, ["question", "answer"]).first()
-    assert [text[span.start : span.end] for span in row.spans] == ["WHAT is,  the größe", "Forty\ntwo"]
+    docs = documents(spark, [(1, text)])
+    row = find_contamination(docs, benchmark, ["question", "answer"]).first()
+    quoted = [text[span.start : span.end] for span in row.spans]
+    assert quoted == ["WHAT is,  the größe", "Forty\ntwo"]
     assert [span[:2] for span in row.spans] == [(2, 6), (9, 11)]
 
 

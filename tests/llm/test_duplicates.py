@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.llm import near_duplicates
 from modelyard.llm.exact_duplicates import cut_chunks, drop_duplicates, find_exact_duplicates
@@ -48,7 +49,8 @@ def near_classes(rows):
     classes, before = [doc_id for doc_id, _ in rows], None
     while classes != before:
         before = classes
-        classes = [min([before[k] for k in (i, *own)], key=nulls_last) for i, own in enumerate(links)]
+        around = ([before[k] for k in (i, *own)] for i, own in enumerate(links))
+        classes = [min(ids, key=nulls_last) for ids in around]
     return Counter((row[0], root, len(own)) for row, root, own in zip(rows, classes, links))
 
 
@@ -64,14 +66,15 @@ def test_exact_groups_of_odd_rows_even_if_fingerprints_collide(spark, fingerprin
 def test_chunks_depend_on_content_and_not_on_position():
     text = prose(0, 20_000)
     alone, *_ = cut_chunks(*text_bytes(pa.array([text])), 256).tolist()
-    *_, again, shifted = cut_chunks(*text_bytes(pa.array(["abc", "", text, "x" + text])), 256).tolist()
+    among_others = pa.array(["abc", "", text, "x" + text])
+    *_, again, shifted = cut_chunks(*text_bytes(among_others), 256).tolist()
     assert b"".join(alone).decode() == text and max(map(len, alone)) <= 2048
     assert again == alone and len(set(shifted) - set(alone)) <= 2 < len(alone)
 
 
 def test_dropping_keeps_one_whole_row_per_group(spark, without_broadcasts):
     rows = odd_rows() + [(100 + n, "a hot copy") for n in range(200)]
-    docs = documents(spark, rows)
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
     kept = drop_duplicates(docs, find_exact_duplicates(docs))
     assert kept.columns == docs.columns
     expected = Counter((row[0], "extra") for row in exact_groups(rows).elements() if row[3])
@@ -109,7 +112,7 @@ def test_near_classes_of_odd_rows_chains_and_a_family_cut_into_tiles(spark, monk
 
 def test_pruning_bound_is_where_the_posterior_crosses_the_tolerance():
     def above_threshold(matches):
-        density = [(s / 10_000) ** matches * (1 - s / 10_000) ** (32 - matches) for s in range(10_000)]
+        density = [step**matches * (10_000 - step) ** (32 - matches) for step in range(10_000)]
         return sum(density[8000:]) / sum(density)
 
     fewest = required_matches(32, 0.8, 1e-5)

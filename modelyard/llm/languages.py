@@ -140,7 +140,7 @@ def fit_language_model(
     epochs: int = 3,
     seed: int = SEED,
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, on at most ``max_examples`` texts of about ``max_bytes`` in all.
+    """Learn ``lang`` from at most ``max_examples`` whole texts, of about ``max_bytes`` in all.
 
     Rows without a language or a letter are left out, and copies count once. A fifth of the sample
     is kept back for calibration. Each text also lends a short excerpt, so that both steps see
@@ -183,7 +183,7 @@ def fit_language_model(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_confidence: float = 0.6
+    docs: DataFrame, model: LanguageModel, min_confidence: float = 0.5
 ) -> DataFrame:
     """Add the likeliest language as ``lang_pred``, its probability as ``score``, and ``rejected``.
 

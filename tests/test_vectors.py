@@ -179,3 +179,11 @@ def test_translation_equals_descent_on_the_rows_themselves(spark, any_dir, tmp_p
 )
 def test_no_vectors_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_cells_beyond_the_drivers_share_keep_the_recall(spark, data_dir, tmp_path, monkeypatch):
+    for name, value in {"VECTORS_PER_CELL": 32, "DRIVER_CELLS": 2, "SUBCELLS": 5}.items():
+        monkeypatch.setattr(posts, name, value)
+    result = posts.similar_posts_approx(spark, data_dir, str(tmp_path))
+    assert pd.read_parquet(tmp_path / "index").cells.str[0].nunique() > 15
+    assert neighbour_recall(result.toPandas(), data_dir) >= 0.9

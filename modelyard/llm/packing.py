@@ -199,7 +199,7 @@ def pack_documents(
         cache = shared_cache.value
         tokenizer = cache.tokenizer
         for batch in batches:
-            for rows in text_slices(batch["text"], 2**22 if by_word else 2**19):
+            for rows in text_slices(batch["text"], 2**21 if by_word else 2**18):
                 texts = batch["text"][rows]
                 lists = cache.encode(texts) if by_word else encode_texts(tokenizer, texts.tolist())
                 ends = lists.offsets.to_numpy()[1:]
@@ -207,6 +207,8 @@ def pack_documents(
                 per_text = np.split(ids, ends + np.arange(1, len(ends) + 1))
                 for doc_id, own in zip(batch["doc_id"][rows].tolist(), per_text):
                     yield Piece(doc_id, len(own), 0, own)
+                # Arrow would hold on to the freed hash tables for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = best_fit(tokenise(batches), capacity, open_sequences, max_padding)
@@ -215,10 +217,8 @@ def pack_documents(
 
     def merge_leftovers(leftovers: pa.Table) -> pa.Table:
         rows = leftovers.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
-        pieces = (
-            Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], ID_TYPE))
-            for row in rows.to_pylist()
-        )
+        stored = zip(*rows.select(Piece._fields).to_pydict().values())
+        pieces = (Piece(*origin, np.frombuffer(ids, ID_TYPE)) for *origin, ids in stored)
         # The merged sequences are fuller and therefore fewer, so the old ids suffice.
         sequence_ids = rows["sequence_id"].unique().tolist()
         merged = piece_batches(best_fit(pieces, capacity, 1, max_padding), sequence_ids)

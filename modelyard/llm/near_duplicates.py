@@ -211,7 +211,7 @@ def find_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-9,
     seed: int = SEED,
 ) -> DataFrame:
     """Link the rows whose sets of shingles have a Jaccard similarity of ``threshold`` or more.

@@ -16,6 +16,10 @@ from modelyard.llm.near_duplicates import find_near_duplicates
 from modelyard.llm.packing import pack_documents
 from modelyard.storage import new_run_folder
 
+# A batch of texts lies in the JVM and in Python at once, outside the heap. Spark's usual batches
+# are sized for short rows, and would take several hundred megabytes of an executor's overhead.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that are clearly none of them.
@@ -23,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text that is null or has no letter goes; one with a null ``lang`` is judged like any other.
     If no document names a language, none is known and all go.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     rows = docs.select("text", F.struct("*").alias("row"))
     judged = identify_languages(rows, fit_language_model(docs))
     return judged.where(~F.col("rejected")).select("row.*")
@@ -30,16 +35,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of rows whose texts differ at most in white space, keep one with the smallest id."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return drop_duplicates(docs, find_exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of rows linked by sharing 80% of their five-word shingles, keep one with the smallest id."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return drop_duplicates(docs, find_near_duplicates(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that quote ten words of a benchmark item, or the whole of a shorter one."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     return find_contamination(rows, benchmark).where(~F.col("contaminated")).select("row.*")
@@ -47,6 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the texts into sequences of 2,048 tokens, with the tokenizer in ``TOKENIZER_DIR``."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     tokenizer_path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     pieces = pack_documents(docs, tokenizer_path, end_id=1, by_word=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
@@ -69,7 +78,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     output_dir = output_dir or new_run_folder(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+    callers_setting = spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+            docs = spark.read.parquet(f"{output_dir}/{name}")
+    finally:
+        spark.conf.set(BATCH_SETTING, callers_setting)
     return docs

@@ -20,6 +20,8 @@ from modelyard.operators.ranking import running_totals
 from modelyard.storage import ensure_checkpoint_dir
 
 PARALLEL_FITS = 16
+# MLlib grows no tree deeper than this, so it is the depth of an unpruned one.
+DEEPEST_TREE = 30
 # Training takes this many tasks before their shares of the examples start to grow.
 TRAINING_TASKS = 8
 # Every indicator is an input of a model that each task holds, so their number is checked.

@@ -127,18 +127,37 @@ def measure_edits(pairs: DataFrame) -> DataFrame:
     return cores.where(within_two).select(*pairs.columns, edits.alias("edits"), cost.alias("cost"))
 
 
-def suggest_spellings(corpus: DataFrame, words: DataFrame, runners_up: int = 5) -> DataFrame:
-    """Rank corrections for each distinct a-z ``word``, from the dictionary of a corpus's ``text``.
-
-    A dictionary word is its own only suggestion. Any other word gets all entries one edit away and
-    the ``runners_up`` most frequent within two edits, cheapest first and then most frequent first.
+def price_edits(
+    pairs: DataFrame, insertion: float, deletion: float, replacement: float
+) -> DataFrame:
+    """Add the cheapest ``price`` of turning each word of ``measure_edits`` into its suggestion.
+
+    Letters are inserted, deleted or replaced, but not swapped. The difference in length must be
+    paid for in any case. Beyond it, an insertion always comes with a deletion, and for words within
+    two edits two such exchanges leave nothing to replace. So the cheapest way is one of three,
+    whatever the prices, and no table of letters against letters is needed.
     """
-    ensure_checkpoint_dir(corpus.sparkSession)
-    dictionary = count_dictionary(corpus).checkpoint()
-    checked = words.select("word").where(F.col("word").rlike(r"\A[a-z]+\z")).distinct()
-    checked = checked.join(dictionary, "word", "left").checkpoint()
+    if min(insertion, deletion, replacement) < 0:
+        raise ValueError("The price of an edit cannot be negative.")
+    exchange = F.lit(insertion + deletion)
+    growth = F.length("suggestion") - F.length("word")
+    for_length = F.when(growth > 0, growth * insertion).otherwise(-growth * deletion)
+
+    plain_edits = F.levenshtein("word", "suggestion", 4)
+    differs = F.zip_with(F.split("word", ""), F.split("suggestion", ""), lambda a, b: a != b)
+    mismatches = F.size(F.array_remove(differs, False))
+    # Only two separate swaps, which are four plain edits, leave two mismatches after an exchange.
+    mismatches_left = F.when(F.col("cost") == 2, 0).when(plain_edits < 4, 1).otherwise(2)
+    same_length = F.least(
+        mismatches * replacement, exchange + mismatches_left * replacement, 2 * exchange
+    )
+    other_length = F.least((plain_edits - F.abs(growth)) * replacement, exchange)
+    for_letters = F.when(growth == 0, same_length).otherwise(other_length)
+    return pairs.withColumn("price", for_length + for_letters)
 
-    unknown = checked.where(F.col("word_count").isNull()).select("word")
+
+def nearby_entries(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Pair each distinct unknown ``word`` with every entry within two edits, as ``suggestion``."""
     length = F.length("word")
     entries = shortened_forms(dictionary.where(length <= LONG_WORD))
     # The words behind one key differ by two inserted letters, so the alphabet bounds their number.
@@ -152,13 +171,26 @@ def suggest_spellings(corpus: DataFrame, words: DataFrame, runners_up: int = 5)
         long_entries = dictionary.where(length > LONG_WORD)
         pairs = pairs.unionByName(pairs_sharing_a_part(long_words, long_entries))
     # A swap is two plain edits, which makes 4 a safe and cheap first test.
-    candidates = pairs.where(F.levenshtein("word", "suggestion", 4) > 0).distinct()
+    return measure_edits(pairs.where(F.levenshtein("word", "suggestion", 4) > 0).distinct())
+
+
+def suggest_spellings(corpus: DataFrame, words: DataFrame, runners_up: int = 5) -> DataFrame:
+    """Rank corrections for each distinct a-z ``word``, from the dictionary of a corpus's ``text``.
+
+    A dictionary word is its own only suggestion. Any other word gets all entries one edit away and
+    the ``runners_up`` most frequent within two edits, cheapest first and then most frequent first.
+    """
+    ensure_checkpoint_dir(corpus.sparkSession)
+    dictionary = count_dictionary(corpus).checkpoint()
+    checked = words.select("word").where(F.col("word").rlike(r"\A[a-z]+\z")).distinct()
+    checked = checked.join(dictionary, "word", "left").checkpoint()
+    unknown = checked.where(F.col("word_count").isNull()).select("word")
 
     of_word = Window.partitionBy("word")
     by_frequency = F.row_number().over(of_word.orderBy(F.desc("word_count"), "suggestion"))
     by_cost = F.row_number().over(of_word.orderBy("cost", F.desc("word_count"), "suggestion"))
     corrections = (
-        measure_edits(candidates)
+        nearby_entries(unknown, dictionary)
         .withColumn("frequency_place", by_frequency)
         .where((F.col("edits") == 1) | (F.col("frequency_place") <= runners_up))
         .select("word", "suggestion", "edits", "cost", "word_count", by_cost.alias("place"))
@@ -178,6 +210,43 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_spellings(corpus, post_words(deliveries, word_lists))
 
 
+def word_pair_edit_costs(
+    spark: SparkSession,
+    data_dir: str,
+    insertion: float = 2,
+    deletion: float = 3,
+    replacement: float = 4,
+) -> DataFrame:
+    """Price the change of each unknown word in the posts into every entry within two edits.
+
+    ``default_cost`` charges 1 for an insertion or a deletion and 2 for a replacement, and
+    ``chosen_cost`` the caller's prices. These never change which pairs are listed.
+    """
+    ensure_checkpoint_dir(spark)
+    reviews = spark.read.schema(REVIEWS).parquet(f"{data_dir}/reviews.parquet")
+    deliveries = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
+    word_lists = spark.read.schema(WORD_LISTS).parquet(f"{data_dir}/word_lists.parquet")
+
+    dictionary = count_dictionary(reviews.select(F.col("review").alias("text")))
+    dictionary = dictionary.select("word").checkpoint()
+    unknown = (
+        post_words(deliveries, word_lists)
+        .select("word")
+        .where(F.col("word").rlike(r"\A[a-z]+\z"))
+        .distinct()
+        .join(dictionary, "word", "left_anti")
+        .checkpoint()
+    )
+    pairs = nearby_entries(unknown, dictionary)
+    return price_edits(pairs, insertion, deletion, replacement).select(
+        "word",
+        F.col("suggestion").alias("candidate"),
+        "edits",
+        F.col("cost").alias("default_cost"),
+        F.col("price").alias("chosen_cost"),
+    )
+
+
 def post_autocorrect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each word of every post by its best suggestion; each distinct word is solved once."""
     reviews = spark.read.schema(REVIEWS).parquet(f"{data_dir}/reviews.parquet")

@@ -1,7 +1,7 @@
-"""Linear maps of vector tables: principal axes, and translation between two languages' vectors.
+"""Vector tables: learning word vectors, principal axes, and translation between two languages.
 
-Both depend on the rows only through their means and products. Spark sums these up in one pass, and
-the driver is left with matrices as wide as a vector.
+All three depend on the vectors only through their means and products. Spark sums these up, and the
+driver is left with matrices as wide as a vector.
 """
 
 import numpy as np
@@ -9,12 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.draws import SEED, standard_normal
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.matrices import as_lists, as_matrix, sum_over_partitions
 from modelyard.operators.neighbours import cosine, nearest_by_scan
 from modelyard.plans.posts import embed_texts, parse_posts, token_vectors
-from modelyard.sources.schemas import POSTS, WORD_LISTS, WORD_VECTOR_SIZE, WORD_VECTORS
-from modelyard.storage import new_run_folder
+from modelyard.plans.reviews import MIN_WORD_COUNT, review_lexicon, review_token_lists
+from modelyard.sources.delimited import TSV, read_delimited
+from modelyard.sources.schemas import POSTS, REVIEWS, WORD_LISTS, WORD_VECTOR_SIZE, WORD_VECTORS
+from modelyard.storage import ensure_checkpoint_dir, new_run_folder
 
 
 def vector_moments(vectors: DataFrame) -> tuple[int, np.ndarray | None, np.ndarray | None]:
@@ -48,6 +51,129 @@ def project(column: str, matrix: np.ndarray, centre: np.ndarray | float = 0.0) -
     return multiply(column)
 
 
+# Learning word vectors
+
+
+def count_neighbours(token_lists: DataFrame, window: int) -> DataFrame:
+    """Count how often each ``word`` has each ``context`` at most ``window`` tokens away."""
+    distance, first, second = F.col("distance"), F.col("first"), F.col("second")
+    later = F.slice("tokens", distance + 1, F.size("tokens"))
+    # Each pair is shuffled in one order only, and mirrored once it has been counted.
+    both_ways = F.array(
+        F.struct(first.alias("word"), second.alias("context")),
+        F.struct(second.alias("word"), first.alias("context")),
+    )
+    return (
+        token_lists.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(window))))
+        .select(F.inline(F.arrays_zip("tokens", later)).alias("first", "second"))
+        .dropna()
+        .groupBy(F.least(first, second).alias("first"), F.greatest(first, second).alias("second"))
+        .agg(F.count("*").alias("meetings"))
+        .select(
+            F.inline(F.array_distinct(both_ways)),
+            (F.col("meetings") * F.when(first == second, 2).otherwise(1)).alias("meetings"),
+        )
+    )
+
+
+def learn_word_vectors(
+    token_lists: DataFrame, size: int, window: int, passes: int, seed: int
+) -> DataFrame:
+    """Give each frequent word of the ``tokens`` its ``word_count`` and a ``vector`` of length 1.
+
+    The counts of neighbours are divided by the roots of both words' frequencies, and the vectors
+    are that matrix's rows along its leading axes (Dhillon et al., 2015). The axes are found by
+    repeated multiplication from a random start (Halko et al., 2011). A pass is one join and one
+    sum, so neither the vocabulary nor the vectors need fit into a task. A word that never has a
+    frequent neighbour gets the zero vector.
+    """
+    if min(size, window, passes) < 1:
+        raise ValueError("The size, the window and the number of passes must be at least 1.")
+    ensure_checkpoint_dir(token_lists.sparkSession)
+    token_lists = token_lists.select("tokens").checkpoint()
+    vocabulary = (
+        token_lists.select(F.explode("tokens").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("word_count"))
+        .where(F.col("word_count") >= MIN_WORD_COUNT)
+        .checkpoint()
+    )
+    neighbours = count_neighbours(token_lists, window).checkpoint()
+
+    # Adding the mean count keeps chance meetings of rare words from taking up the leading axes.
+    mean_count = vocabulary.agg(F.avg("word_count")).first()[0]
+    if mean_count is None:
+        return vocabulary.withColumn("vector", F.array_repeat(F.lit(0.0), size))
+    scale = 1 / F.sqrt(F.col("word_count") + mean_count)
+
+    axes = F.transform(
+        F.sequence(F.lit(1), F.lit(size)),
+        lambda dim: standard_normal(seed, "first axes", F.col("word"), dim),
+    )
+    vectors = vocabulary
+    for _ in range(passes):
+        contexts = vectors.select(
+            F.col("word").alias("context"), scale.alias("scale"), axes.alias("axes")
+        )
+        weight = F.col("meetings") * F.col("scale")
+        sums = (
+            join_lookup(neighbours, contexts, ["context"], "inner")
+            .groupBy("word")
+            .agg(F.array(*[F.sum(weight * F.col("axes")[i]) for i in range(size)]).alias("sums"))
+        )
+        totals = F.coalesce("sums", F.array_repeat(F.lit(0.0), size))
+        vectors = (
+            vocabulary.join(sums, "word", "left")
+            .select("word", "word_count", F.transform(totals, lambda x: x * scale).alias("vector"))
+            .checkpoint()
+        )
+
+        # The next axes are these columns made orthonormal, or all would turn towards the first.
+        rows, mean, scatter = vector_moments(vectors)
+        strengths, directions = np.linalg.eigh(scatter + rows * np.outer(mean, mean))
+        used = strengths > 1e-12 * strengths.max()
+        whitening = directions[:, used] / np.sqrt(strengths[used]) @ directions[:, used].T
+        axes = project("vector", whitening)
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    lengths = F.array_repeat(length, size)
+    unit = F.zip_with("vector", lengths, lambda x, by: F.zeroifnull(F.try_divide(x, by)))
+    return vectors.withColumn("vector", unit)
+
+
+def review_word_vector_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source_format: str = "parquet",
+    size: int = WORD_VECTOR_SIZE,
+    window: int = 5,
+    passes: int = 5,
+    seed: int = SEED,
+) -> DataFrame:
+    """Learn word vectors from the reviews' own texts, and list them one component per row.
+
+    Reads the ``reviews`` table or, with ``source_format="tsv"``, the files in reviews.tsv; labels
+    play no part. Writes a word and its numbers per line to ``vectors/src``, so that
+    ``ingest_word_vector_files`` can load ``vectors`` in place of pretrained ones.
+    """
+    output_dir = output_dir or new_run_folder(spark, "review_word_vector_training")
+    if source_format == "tsv":
+        reviews = read_delimited(spark, f"{data_dir}/reviews.tsv", REVIEWS, **TSV)
+    else:
+        reviews = spark.read.schema(REVIEWS).parquet(f"{data_dir}/reviews.parquet")
+    word_lists = spark.read.schema(WORD_LISTS).parquet(f"{data_dir}/word_lists.parquet")
+
+    lexicon = review_lexicon(word_lists, base_forms=False)
+    token_lists = review_token_lists(reviews.select("review_id", "review"), lexicon)
+    vectors = learn_word_vectors(token_lists, size, window, passes, seed)
+
+    lines = vectors.select(F.concat_ws(" ", "word", F.col("vector").cast("array<string>")))
+    lines.write.mode("overwrite").text(f"{output_dir}/vectors/src")
+    components = vectors.select("*", F.posexplode("vector").alias("dim", "component"))
+    return components.select("word", "dim", "word_count", "component")
+
+
 # Principal axes
 
 

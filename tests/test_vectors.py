@@ -1,11 +1,12 @@
-"""Similarity search, principal axes and translation, each against plain NumPy."""
+"""Similarity search, principal axes, translation and learnt vectors, against plain NumPy."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from modelyard.operators.neighbours import unit_rows
-from modelyard.plans import embeddings, posts
+from modelyard.plans import embeddings, posts, reviews
+from modelyard.sources.ingest import ingest_word_vector_files
 from tests.odd_tables import odd_tables
 from tests.tables import run_sql, write_tables
 
@@ -187,3 +188,44 @@ def test_cells_beyond_the_drivers_share_keep_the_recall(spark, data_dir, tmp_pat
     result = posts.similar_posts_approx(spark, data_dir, str(tmp_path))
     assert pd.read_parquet(tmp_path / "index").cells.str[0].nunique() > 15
     assert neighbour_recall(result.toPandas(), data_dir) >= 0.9
+
+
+def test_neighbours_are_counted_both_ways_within_a_text(spark):
+    texts = [(["a", "b", "a", "c"],), (["c"],), ([],), (["b", "a"],)]
+    counts = embeddings.count_neighbours(spark.createDataFrame(texts, "tokens array<string>"), 2)
+    expected = {"aa": 2, "ab": 3, "ba": 3, "ac": 1, "ca": 1, "bc": 1, "cb": 1}
+    assert sorted((a + b, n) for a, b, n in counts.collect()) == sorted(expected.items())
+
+
+def test_learnt_vectors_bring_words_of_one_sentiment_together(spark, samples):
+    folder = f"{samples}/sf0.1"
+    result = embeddings.review_word_vector_training(spark, folder).toArrow().to_pandas()
+    words = run_sql(folder, reviews.WRITTEN_WORDS_SQL).to_pandas()
+    shares = words.groupby("word").sentiment.agg(["count", "mean"]).query("count >= 50")["mean"]
+    positive = shares[(shares - 0.5).abs() >= 0.25] > 0.5
+
+    vectors = result.pivot(index="word", columns="dim", values="component")
+    vectors = vectors.loc[positive.index].to_numpy()
+    nearest = (vectors @ vectors.T - 3 * np.eye(len(vectors))).argmax(axis=1)
+    assert len(positive) > 50 and (positive.to_numpy()[nearest] == positive).mean() >= 0.9
+
+
+def test_learnt_vectors_cover_the_frequent_words_and_load_as_pretrained(spark, tmp_path):
+    files = write_tables(tmp_path, word_lists=[])
+    texts = ["Red <b>café</b> green", "blue café green", "alone", None, "<br />"] * 3 + ["red rare"]
+    table = pd.DataFrame({"review_id": range(len(texts)), "review": texts, "sentiment": None})
+    table.to_csv(tmp_path / "reviews.tsv", sep="\t", index=False)
+    result = embeddings.review_word_vector_training(spark, files, files, "tsv", passes=3).toPandas()
+    counts = {"red": 4, "blue": 3, "café": 6, "green": 6, "alone": 3}
+    assert dict(zip(result.word, result.word_count)) == counts and len(result) == 5 * 50
+
+    vectors = result.pivot(index="dim", columns="word", values="component")
+    assert vectors.red @ vectors.blue == pytest.approx(1) and vectors.red @ vectors.green < 0.9
+    assert (vectors.alone == 0).all()
+    loaded = ingest_word_vector_files(spark, f"{files}/vectors").toPandas().sort_values("word")
+    assert set(loaded.lang) == {"src"}
+    np.testing.assert_allclose(np.stack(loaded.vector), vectors.T, atol=1e-6)
+
+
+def test_no_reviews_give_no_vectors(spark, empty_dir):
+    assert embeddings.review_word_vector_training(spark, empty_dir).count() == 0

@@ -1,6 +1,7 @@
 """Subword and vector inputs of reviews, the sentiment models, and spelling correction."""
 
 import itertools
+import json
 import string
 import unicodedata
 
@@ -201,15 +202,57 @@ def one_edit_away(word, alphabet):
     )
 
 
-def conversion_cost(a, b):
-    costs = list(range(len(b) + 1))
+def conversion_cost(a, b, insertion=1, deletion=1, replacement=2):
+    costs = [j * insertion for j in range(len(b) + 1)]
     for i, x in enumerate(a, start=1):
-        before, costs = costs, [i]
+        before, costs = costs, [i * deletion]
         for j, y in enumerate(b, start=1):
-            costs.append(min(before[j] + 1, costs[-1] + 1, before[j - 1] + 2 * (x != y)))
+            replaced = before[j - 1] + replacement * (x != y)
+            costs.append(min(before[j] + deletion, costs[-1] + insertion, replaced))
     return costs[-1]
 
 
+def test_any_prices_give_the_cost_of_the_full_table(spark):
+    words = ["".join(word) for n in range(1, 6) for word in itertools.product("abc", repeat=n)]
+    pairs = {
+        (word, entry)
+        for word in [*words, "abcdef", "abababab"]
+        for step in one_edit_away(word, "abc")
+        for entry in one_edit_away(step, "abc") - {word, ""}
+    }
+    pairs = spark.createDataFrame(sorted(pairs), "word string, suggestion string")
+    priced = spelling.measure_edits(pairs)
+    tariffs = [(2, 3, 4), (1, 1, 1), (9, 7, 1), (1, 2, 9), (3, 2, 3), (0, 5, 2), (4, 4, 0)]
+    for number, prices in enumerate([*tariffs, (0.5, 1.25, 0.75)]):
+        priced = spelling.price_edits(priced, *prices).withColumnRenamed("price", f"at_{number}")
+    rows = priced.drop("edits", "cost").collect()
+    assert len(rows) == pairs.count()
+    for word, entry, *costs, fractional in rows:
+        assert costs == [conversion_cost(word, entry, *prices) for prices in tariffs], (word, entry)
+        assert fractional == conversion_cost(word, entry, 0.5, 1.25, 0.75)
+    with pytest.raises(ValueError, match="negative"):
+        spelling.price_edits(priced, 1, -1, 1)
+
+
+def test_only_unknown_words_are_priced_and_direction_matters(spark, tmp_path):
+    long = "xy" * 5_000
+    texts = ["ab abc abcd ab", f"{long}z qqqqqq b4", None]
+    folder = write_tables(
+        tmp_path,
+        reviews=[{"review_id": n, "review": f"ABC ba {long}"} for n in (1, 2)],
+        posts=[{"post_id": n, "payload": json.dumps({"text": x})} for n, x in enumerate(texts)],
+        word_lists=[],
+    )
+    result = spelling.word_pair_edit_costs(spark, folder)
+    assert [kind for _, kind in result.dtypes] == ["string", "string", "int", "int", "int"]
+    assert sorted(result.collect()) == [
+        ("ab", "abc", 1, 1, 2),
+        ("ab", "ba", 1, 2, 5),
+        ("abcd", "abc", 1, 1, 3),
+        (f"{long}z", long, 1, 1, 3),
+    ]
+
+
 @pytest.mark.parametrize("start", ["", string.ascii_lowercase[4:], "xy" * 19])
 def test_every_word_within_two_edits_is_found_and_costed(spark, start):
     words = [

@@ -65,15 +65,24 @@ def corpus_word_frequencies(
 def ingest_word_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load small text files such as stop_words.txt or pairs_train.txt as the ``word_lists`` table.
+    """Load text files such as stop_words.txt or pairs_train.txt as the ``word_lists`` table.
 
-    A line's number can matter, as the id of a subword does, so each file is read as a whole.
+    A line's number can matter, as the id of a subword does. Many tasks may read one file, so lines
+    are ordered by the start of their block and by their place in it.
     """
     output_dir = output_dir or new_run_folder(spark, "ingest_word_lists")
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    word_lists = spark.read.text(data_dir, wholetext=True).select(
+    lines = spark.read.text(data_dir, lineSep="\n").select(
         F.substring_index("_metadata.file_name", ".", 1).alias("list_name"),
-        F.posexplode(lines).alias("line_no", "line"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    numbered = running_totals(
+        lines, ["list_name"], ["file_path", "file_block_start", "place"], {"lines": F.lit(1)}
+    )
+    word_lists = numbered.select(
+        "list_name", (F.col("lines_so_far") - 1).cast("int").alias("line_no"), "line"
     )
     word_lists.write.mode("overwrite").parquet(f"{output_dir}/word_lists")
     return spark.read.parquet(f"{output_dir}/word_lists")

@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

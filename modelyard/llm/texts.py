@@ -4,6 +4,7 @@ Inside a task, texts are laid end to end in one array. ``bounds`` then has one m
 are texts, and text ``i`` runs from ``bounds[i]`` up to ``bounds[i + 1]``.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -55,6 +56,39 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def text_blocks(
+    texts: pa.Array, overlap: int, by_words: bool, limit: int = SLICE_BYTES
+) -> Iterator[tuple[slice, pa.Array, int]]:
+    """Yield about ``limit`` bytes at a time: the rows, their texts, and the units before these.
+
+    A longer text comes alone, in blocks that share ``overlap`` units, words or bytes. So each run
+    of one more unit lies in exactly one block.
+    """
+    space = re.compile(b"[" + WHITE_SPACE + b"]")
+    for rows in text_slices(texts, limit):
+        first = slice(rows.start, rows.start + 1)
+        data, _ = text_bytes(texts[first])
+        if len(data) > limit:
+            rows, start, before, size = slice(first.stop, rows.stop), 0, 0, limit
+            while True:
+                end = start + size
+                if by_words:
+                    end = found.start() if (found := space.search(data, end)) else len(data)
+                block = binary_column(data[start:end], np.array([0, len(data[start:end])]))
+                if end >= len(data):
+                    yield first, block, before
+                    break
+                places = split_words(block).starts if by_words else range(size)
+                if len(places) <= overlap:
+                    size *= 2
+                    continue
+                yield first, block, before
+                start = start + int(places[-overlap]) if overlap else end
+                before, size = before + len(places) - overlap, limit
+        if rows.start < rows.stop:
+            yield rows, texts[rows], 0
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: list[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -27,6 +27,9 @@ def join_lookup(
     both sides are shuffled, and each key that would fill more than half a task is salted: its rows
     are dealt over as many tasks as they need, and each of these gets a copy of the key's lookup
     row. The salt is a hash of the row, which should carry an id. ``how`` is ``left`` or ``inner``.
+
+    ``rows`` may be a stream. Its keys cannot be counted beforehand, so the size of its batches and
+    Spark's splitting of skewed joins stand in for the salt.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
@@ -34,11 +37,13 @@ def join_lookup(
     lookup = lookup.withColumnsRenamed(dict(zip(keys, lookup_keys)))
     if lookup_bytes is None:
         lookup = lookup if stored else lookup.checkpoint()
-        lookup_bytes = _size_in_bytes(lookup)
+        lookup_bytes = size_in_bytes(lookup)
     same_key = [F.col(left).eqNullSafe(F.col(right)) for left, right in zip(keys, lookup_keys)]
 
     if lookup_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), same_key, how).drop(*lookup_keys)
+    if rows.isStreaming:
+        return rows.join(lookup.hint("merge"), same_key, how).drop(*lookup_keys)
 
     key_counts = rows.groupBy(F.struct(*keys).alias("_hot_key")).count().checkpoint()
     row_count = key_counts.agg(F.sum("count")).first()[0] or 1
@@ -71,7 +76,7 @@ def join_lookup(
     return joined.drop(*lookup_keys, "_salt", "_copy")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame) -> int:
     """Measure a table: eight bytes per field, plus the length of whatever is not a number."""
     row_bytes = F.lit(8 * len(table.columns)).cast("long")
     for field in table.schema:

@@ -1,9 +1,10 @@
 """Preparing examples for MLlib and for the networks, and reading fitted trees."""
 
 import math
+import time
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,8 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import join_lookup
 from modelyard.operators.matrices import as_lists, as_matrix
-from modelyard.operators.ranking import running_totals
+from modelyard.operators.stages import fit_tree_encoder
 from modelyard.storage import ensure_checkpoint_dir
 
 PARALLEL_FITS = 16
@@ -48,18 +48,36 @@ def partition_for_training(examples: DataFrame, key: str, rows_per_task: int) ->
     return laid_out.repartition(wanted, key).sortWithinPartitions(F.xxhash64(key)).checkpoint()
 
 
-def fit_side_by_side(spark: SparkSession, fit: Callable, settings: Iterable[tuple]) -> list:
+def fit_side_by_side(
+    spark: SparkSession, fit: Callable, settings: Iterable[tuple], deadline: float = math.inf
+) -> list:
     """Call ``fit`` with each tuple of arguments, several at a time; results keep their order.
 
     A tree fit is a chain of short stages that leaves most of a cluster idle. Each thread gets its
     own copy of the caller's job properties, so cancelling the caller's jobs stops the fits too.
+
+    At the ``deadline``, a time of ``time.monotonic``, the jobs of unfinished fits are cancelled and
+    their results are None. An error in one fit cancels the others in the same way, and is raised.
     """
+    context, tag = spark.sparkContext, f"fits-{uuid.uuid4().hex}"
+
+    def tagged_fit(*arguments: object) -> object:
+        if time.monotonic() >= deadline:
+            return None
+        context.addJobTag(tag)
+        return fit(*arguments)
+
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit), *each) for each in settings]
+        fits = [pool.submit(inheritable_thread_target(spark)(tagged_fit), *one) for one in settings]
         try:
-            return [running.result() for running in fits]
+            patience = None if deadline == math.inf else max(0, deadline - time.monotonic())
+            finished, _ = wait(fits, patience, FIRST_EXCEPTION)
+            return [running.result() if running in finished else None for running in fits]
         finally:
-            pool.shutdown(cancel_futures=True)
+            # A fit that is between two jobs will start another, so once is not enough.
+            while unfinished := [each for each in fits if not (each.cancel() or each.done())]:
+                context.cancelJobsWithTag(tag)
+                wait(unfinished, timeout=0.02)
 
 
 def indicator_levels(train: DataFrame, columns: list[str]) -> dict[str, list[str]]:
@@ -78,87 +96,20 @@ def indicator_levels(train: DataFrame, columns: list[str]) -> dict[str, list[str
     return {name: sorted(row.level for row in found if row.column_name == name) for name in columns}
 
 
-@dataclass(frozen=True)
-class TreeEncoder:
-    """Adds the ``features`` of a tree model to rows: category codes, then numbers.
+def encode_splits(
+    rows: DataFrame, key: str, categories: list[str], numbers: list[str], holdouts: list[Column]
+) -> list[DataFrame]:
+    """Store ``held_out``, ``label`` and tree ``features`` once for each of the ``holdouts``.
 
-    The table of ``codes`` numbers every train level of a column from 1, in sorted order. Null and
-    unseen levels get 0, and null numbers the train mean.
+    Codes and fill values are fitted on each split's train side, so no held-out row shapes them.
     """
 
-    codes: DataFrame
-    codes_bytes: int
-    train_rows: int
-    levels: dict[str, int]
-    means: dict[str, float]
-
-    @property
-    def bins(self) -> int:
-        """The ``maxBins`` with which a tree can tell all levels apart."""
-        return max([31, *self.levels.values()]) + 1
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        coded, values, nominal = rows, [], []
-        for place, (name, levels) in enumerate(self.levels.items()):
-            coded = join_lookup(
-                coded.withColumn("_level", F.concat(F.lit(f"{name}="), F.col(name).cast("string"))),
-                self.codes.toDF("_level", f"_code_{place}"),
-                ["_level"],
-                lookup_bytes=self.codes_bytes,
-            )
-            values.append(F.zeroifnull(f"_code_{place}"))
-            # MLlib refuses a category with more levels than a fold has rows. A column that is
-            # nearly an id is therefore split by the order of its codes.
-            if 2 * levels < self.train_rows:
-                nominal.append({"idx": place, "num_vals": levels + 1})
-        values += [F.coalesce(name, F.lit(mean)) for name, mean in self.means.items()]
-
-        # The metadata tells MLlib which entries are categories, and how many levels each has.
-        kinds = {"nominal": nominal} if nominal else {}
-        attributes = {"ml_attr": {"num_attrs": len(values), "attrs": kinds}}
-        vector = array_to_vector(F.array(*values).cast("array<double>"))
-        return coded.select(*rows.columns, vector.alias("features", metadata=attributes))
-
-    def save(self, path: str) -> None:
-        """Write all that ``load`` needs to encode raw rows in another session."""
-        self.codes.write.mode("overwrite").parquet(f"{path}/codes")
-        self.codes.sparkSession.createDataFrame(
-            [(self.codes_bytes, self.train_rows, [*self.levels.items()], [*self.means.items()])],
-            """codes_bytes bigint, train_rows bigint,
-            levels array<struct<name: string, levels: bigint>>,
-            means array<struct<name: string, mean: double>>""",
-        ).write.mode("overwrite").parquet(f"{path}/columns")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TreeEncoder":
-        """Read the encoder that ``save`` wrote."""
-        *sizes, levels, means = spark.read.parquet(f"{path}/columns").first()
-        return cls(spark.read.parquet(f"{path}/codes"), *sizes, dict(levels), dict(means))
-
-
-def fit_tree_encoder(train: DataFrame, categories: list[str], numbers: list[str]) -> TreeEncoder:
-    """Number all levels of the categories, and find the means of the numbers."""
-    entries = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in categories]
-    column_name = F.substring_index("level", "=", 1).alias("column_name")
-    found = (
-        train.select(F.explode(F.array(*entries).cast("array<string>")).alias("level"))
-        .dropna()
-        .distinct()
-        .select("level", column_name)
-    )
-    codes = (
-        running_totals(found, ["column_name"], ["level"], {"code": F.lit(1)})
-        .select("level", F.col("code_so_far").alias("code"))
-        .checkpoint()
-    )
-    sizes = codes.groupBy(column_name).agg(F.count("*"), F.sum(F.octet_length("level") + 16))
-    levels, codes_bytes = dict.fromkeys(categories, 0), 0
-    for name, count, size in sizes.collect():
-        levels[name] = count
-        codes_bytes += size
-    train_rows, *means = train.agg(F.count("*"), *map(F.avg, numbers)).first()
-    means = {name: mean or 0.0 for name, mean in zip(numbers, means)}
-    return TreeEncoder(codes, codes_bytes, train_rows, levels, means)
+    def encode_split(held_out: Column) -> DataFrame:
+        encode = fit_tree_encoder(rows.where(~held_out), key, categories, numbers)
+        encoded = encode(rows, learning=~held_out)
+        return encoded.select(held_out.alias("held_out"), "label", "features").checkpoint()
+
+    return fit_side_by_side(rows.sparkSession, encode_split, zip(holdouts))
 
 
 def standardise(train: DataFrame, predictors: list[Column]) -> list[Column]:

@@ -46,9 +46,7 @@ from modelyard.sources.schemas import (
     WORD_VECTORS,
 )
 from modelyard.storage import ensure_checkpoint_dir, new_run_folder, was_saved
-
-FILES_PER_BATCH = 10_000
-UNTIL_CAUGHT_UP = {"availableNow": True}
+from modelyard.streaming.scoring import FILES_PER_BATCH, UNTIL_CAUGHT_UP
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,27 +9,34 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 import modelyard
 
+JOB_PACKAGES = ("modelyard.plans", "modelyard.sources", "modelyard.streaming")
 
-def find_jobs() -> dict[str, Callable]:
-    """Collect the package's jobs by name."""
+
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable]:
+    """Collect the jobs in the modules of some packages by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(modelyard.__path__, "modelyard."):
-        for name, value in inspect.getmembers(importlib.import_module(found.name)):
+    modules = [
+        found.name
+        for package in packages
+        for found in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}.")
+    ]
+    for module in modules:
+        for name, value in inspect.getmembers(importlib.import_module(module)):
             if inspect.isfunction(value) and not name.startswith("_"):
                 if list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]:
                     jobs[name] = value
     return dict(sorted(jobs.items()))
 
 
-def main(arguments: list[str] | None = None) -> None:
+def main(arguments: list[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     """Run one job, and save or show the table that it returns."""
-    jobs = find_jobs()
+    jobs = find_jobs(packages)
     parser = argparse.ArgumentParser(prog="modelyard", description=modelyard.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():

@@ -36,22 +36,33 @@ def sum_over_partitions(
     number of partitions. A DataFrame without partitions gives an empty tuple.
     """
 
-    def add(packed: Iterable[bytes]) -> tuple:
-        total = ()
-        for partial in map(pickle.loads, packed):
-            total = tuple(a + b for a, b in zip(total, partial)) if total else partial
-        return total
-
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"partial": [pickle.dumps(summarise(batches))]})
 
-    def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if total := add(packed.as_py() for batch in batches for packed in batch["partial"]):
-            yield pa.record_batch({"partial": [pickle.dumps(total)]})
-
     partials = rows.mapInArrow(summarise_partition, "partial binary")
-    partitions = rows.rdd.getNumPartitions()
+    return _add_in_tree(partials, rows.rdd.getNumPartitions())
+
+
+def add_partials(stored: DataFrame) -> tuple:
+    """Add up, in the same tree, any number of pickled tuples in a stored column ``partial``."""
+    partials = stored.mapInArrow(_add_partition, "partial binary")
+    return _add_in_tree(partials, stored.rdd.getNumPartitions())
+
+
+def _add(packed: Iterable[bytes]) -> tuple:
+    total = ()
+    for partial in map(pickle.loads, packed):
+        total = tuple(a + b for a, b in zip(total, partial)) if total else partial
+    return total
+
+
+def _add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if total := _add(packed.as_py() for batch in batches for packed in batch["partial"]):
+        yield pa.record_batch({"partial": [pickle.dumps(total)]})
+
+
+def _add_in_tree(partials: DataFrame, partitions: int) -> tuple:
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
-        partials = partials.repartition(partitions).mapInArrow(add_partition, "partial binary")
-    return add(row.partial for row in partials.collect())
+        partials = partials.repartition(partitions).mapInArrow(_add_partition, "partial binary")
+    return _add(row.partial for row in partials.collect())

@@ -1,17 +1,18 @@
-"""Data-parallel training of dense networks with rectified linear units.
+"""Data-parallel training of dense networks with rectified linear or tanh units.
 
-MLlib's perceptron has no rectified units, no regression output and no epochs to watch. Here an
+MLlib's perceptron has neither, and no regression output and no epochs to watch. Here an
 epoch is one Spark job: every partition takes mini-batch Adam steps from the same starting point,
 and the results are averaged by row count (McMahan et al., 2017). Only parameters reach the driver.
 
 Examples have ``role``, ``target`` and an array of ``inputs``. The network learns from role
 ``train`` and is measured on every role.
 
-A text network reads the mean of a text's word vectors as its inputs, and the words themselves as
-``ids``. It learns a correction to the vector of each of its ``tuned_words`` ids.
+Inside a task of ``text_networks``, a network also carries the vectors of that task's
+``tuned_words``. The mean of the vectors of an example's ``ids`` is then added to its inputs.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -40,13 +41,18 @@ class Network:
     # Inputs are used as (input - centre) / spread.
     centre: np.ndarray
     spread: np.ndarray
-    tuned_words: int
-    # All layers and the word corrections, flattened, and Adam's two running averages for them.
+    # All layers and then any word vectors, flattened, and Adam's two running averages for them.
     weights: np.ndarray
     velocity: np.ndarray
     energy: np.ndarray
     steps: int = 0
     epochs_done: int = 0
+    activation: str = "relu"
+    # While training, this share of the first hidden layer is left out of each example at random,
+    # and no unit's squared incoming weights add up to more than the limit.
+    dropout: float = 0.0
+    weight_limit: float = math.inf
+    tuned_words: int = 0
 
 
 def new_network(
@@ -55,21 +61,25 @@ def new_network(
     classifies: bool = True,
     centre: float | np.ndarray = 0.0,
     spread: float | np.ndarray = 1.0,
-    tuned_words: int = 0,
+    activation: str = "relu",
+    dropout: float = 0.0,
+    weight_limit: float = math.inf,
 ) -> Network:
     """Start a network with random layers, scaled so that signals keep their size."""
+    if activation not in ("relu", "tanh"):
+        raise ValueError("The activation is either 'relu' or 'tanh'.")
     parameters = sum((below + 1) * above for below, above in pairwise(sizes))
-    parameters += tuned_words * sizes[0]
     if parameters > MAX_PARAMETERS:
         raise ValueError(f"A network of {parameters:,} parameters is too large for one task.")
     generator = np.random.default_rng(seed)
     parts = []
     for below, above in pairwise(sizes):
         parts += [generator.normal(0, below**-0.5, below * above), np.zeros(above)]
-    weights = np.concatenate([*parts, np.zeros(tuned_words * sizes[0])], dtype=np.float32)
+    weights = np.concatenate(parts, dtype=np.float32)
     centre, spread = (np.full(sizes[0], value, np.float32) for value in (centre, spread))
     at_rest = np.zeros_like(weights)
-    return Network(sizes, classifies, centre, spread, tuned_words, weights, at_rest, at_rest)
+    start = Network(sizes, classifies, centre, spread, weights, at_rest, at_rest)
+    return replace(start, activation=activation, dropout=dropout, weight_limit=weight_limit)
 
 
 def train_epochs(
@@ -85,24 +95,46 @@ def train_epochs(
     The pass that trains an epoch also measures the one before, so each epoch reads the data once.
     The loss is the cross-entropy of a classifier, or else the mean squared error.
     """
+
+    def one_pass(start: Network, settings: tuple, batches: Iterator[pa.RecordBatch]) -> tuple:
+        return weighted_state(*learn(start, *settings, batches))
+
     first_epoch = network.epochs_done
     for epoch in range(first_epoch, epochs + 1):
-        rate = learning_rate * (1 - epoch / epochs)
-        one_pass = partial(_measure_and_learn, network, rate, batch_size, [seed, epoch])
-        totals = sum_over_partitions(examples, one_pass)
-        if not totals or not totals[0][0, 0]:
-            raise ValueError("There are no train examples to learn from.")
-        measures, *weighted_state = totals
+        settings = learning_rate * (1 - epoch / epochs), batch_size, [seed, epoch]
+        totals = sum_over_partitions(examples, partial(one_pass, network, settings))
+        history, trained = end_epoch(network, totals)
         if epoch > first_epoch:
-            history = [
-                Row(epoch=epoch - 1, role=role, examples=int(n), loss=loss / n, accuracy=hits / n)
-                for role, (n, loss, hits) in zip(ROLES, measures.tolist())
-                if n
-            ]
             yield network, history
-        weights, velocity, energy, steps = (part / int(measures[0, 0]) for part in weighted_state)
-        network = replace(network, weights=weights, velocity=velocity, energy=energy)
-        network = replace(network, steps=round(steps), epochs_done=epoch + 1)
+        network = trained
+
+
+def weighted_state(measures: np.ndarray, trained: Network) -> tuple:
+    """Weight what a task has learnt by its train rows, ready to be added up with the others."""
+    state = trained.weights, trained.velocity, trained.energy, trained.steps
+    return measures, *(int(measures[0, 0]) * part for part in state)
+
+
+def end_epoch(network: Network, totals: tuple) -> tuple[list[Row], Network]:
+    """From a pass's summed ``weighted_state``, give the network's history and its successor."""
+    if not totals or not totals[0][0, 0]:
+        raise ValueError("There are no train examples to learn from.")
+    (measures, *state), done = totals, network.epochs_done
+    history = [
+        Row(epoch=done - 1, role=role, examples=int(n), loss=loss / n, accuracy=hits / n)
+        for role, (n, loss, hits) in zip(ROLES, measures.tolist())
+        if n
+    ]
+    weights, velocity, energy, steps = (part / int(measures[0, 0]) for part in state)
+    network = replace(network, weights=weights, velocity=velocity, energy=energy)
+    return history, replace(network, steps=round(steps), epochs_done=done + 1)
+
+
+def predict(network: Network, weights: np.ndarray, batch: pa.RecordBatch) -> pa.ListArray:
+    """Give each example's class probabilities or predicted numbers, from weights as doubles."""
+    raw = _outputs(network, weights, batch)
+    # Rounding hides last-bit differences that depend on a row's place in its batch.
+    return as_lists((np.exp(_log_softmax(raw)) if network.classifies else raw).round(10))
 
 
 def network_outputs(network: Network) -> Column:
@@ -111,13 +143,12 @@ def network_outputs(network: Network) -> Column:
     model = replace(network, velocity=no_state, energy=no_state)
 
     @F.arrow_udf("array<double>")
-    def outputs(rows: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_struct_array(rows)
-        raw = _outputs(model, model.weights.astype(np.float64), batch)
-        # Rounding hides last-bit differences that depend on a row's place in its batch.
-        return as_lists((np.exp(_log_softmax(raw)) if model.classifies else raw).round(10))
+    def outputs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weights = model.weights.astype(np.float64)
+        for inputs in batches:
+            yield predict(model, weights, pa.record_batch({"inputs": inputs}))
 
-    return outputs(F.struct("inputs", "ids") if network.tuned_words else F.struct("inputs"))
+    return outputs("inputs")
 
 
 def save_network(spark: SparkSession, network: Network, path: str, **notes: object) -> None:
@@ -133,10 +164,10 @@ def load_network(saved: DataFrame) -> Network:
     return Network(**{**row, **{name: np.array(row[name], np.float32) for name in arrays}})
 
 
-def _measure_and_learn(
-    network: Network, rate: float, batch_size: int, seed: list[int], batches: Iterator
-) -> tuple:
-    """Measure the network on one partition, and train a copy there, weighted by its train rows."""
+def learn(
+    network: Network, rate: float, batch_size: int, seed: list[int], batches: Iterable
+) -> tuple[np.ndarray, Network]:
+    """Give a network's examples, loss and hits per role in some batches, and a trained copy."""
     generator = np.random.default_rng(seed)
     weights, velocity, energy = map(np.copy, (network.weights, network.velocity, network.energy))
     steps = network.steps
@@ -153,7 +184,11 @@ def _measure_and_learn(
 
         shuffled = batch.take(generator.permutation(np.flatnonzero(np.asarray(roles) == 0)))
         for start in range(0, len(shuffled) if rate else 0, batch_size):
-            touched, gradient = _gradient(network, weights, shuffled.slice(start, batch_size))
+            some, kept = shuffled.slice(start, batch_size), 1.0
+            if network.dropout:
+                draws = generator.random((len(some), network.sizes[1]), np.float32)
+                kept = (draws >= network.dropout) / np.float32(1 - network.dropout)
+            touched, gradient = _gradient(network, weights, some, kept)
             steps += 1
             # The nudge keeps the averages of idle units from decaying into slow subnormal numbers.
             gradient += 1e-15
@@ -161,12 +196,15 @@ def _measure_and_learn(
             energy[touched] += 0.001 * (gradient**2 - energy[touched])
             step_size = rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
             weights[touched] -= step_size * velocity[touched] / (np.sqrt(energy[touched]) + 1e-8)
-    train_rows = int(measures[0, 0])
-    return measures, *(train_rows * part for part in (weights, velocity, energy, steps))
+            if network.weight_limit < math.inf:
+                for matrix, _ in _layers(network, weights)[0]:
+                    matrix /= np.sqrt(np.maximum((matrix**2).sum(axis=0) / network.weight_limit, 1))
+    trained = replace(network, weights=weights, velocity=velocity, energy=energy, steps=steps)
+    return measures, trained
 
 
 def _layers(network: Network, weights: np.ndarray) -> tuple[list, np.ndarray]:
-    """View flat weights as (matrix, bias) per layer, followed by the table of word corrections."""
+    """View flat weights as (matrix, bias) per layer, followed by the table of word vectors."""
     layers = []
     for below, above in pairwise(network.sizes):
         block, weights = weights[: (below + 1) * above], weights[(below + 1) * above :]
@@ -184,18 +222,22 @@ def _word_shares(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return present, shares.astype(np.float32)
 
 
-def _activations(network: Network, weights: np.ndarray, batch: pa.RecordBatch) -> list[np.ndarray]:
-    """Give the input of every layer, and last the raw outputs."""
-    layers, corrections = _layers(network, weights)
+def _activations(
+    network: Network, weights: np.ndarray, batch: pa.RecordBatch, kept: np.ndarray | float = 1.0
+) -> list[np.ndarray]:
+    """Give the inputs, the hidden units' signals before any are dropped, and the raw outputs."""
+    layers, vectors = _layers(network, weights)
     signal = as_matrix(batch["inputs"], weights.dtype) - network.centre
     if network.tuned_words:
         present, shares = _word_shares(batch["ids"])
-        signal += shares @ corrections[present]
+        signal += shares @ vectors[present]
     signals = [signal / network.spread]
-    for matrix, bias in layers[:-1]:
-        signals.append(np.maximum(signals[-1] @ matrix + bias, 0))
-    matrix, bias = layers[-1]
-    return [*signals, signals[-1] @ matrix + bias]
+    for depth, (matrix, bias) in enumerate(layers):
+        total = (signals[-1] * kept if depth == 1 else signals[-1]) @ matrix + bias
+        if depth < len(layers) - 1:
+            total = np.tanh(total) if network.activation == "tanh" else np.maximum(total, 0)
+        signals.append(total)
+    return signals
 
 
 def _outputs(network: Network, weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
@@ -204,11 +246,11 @@ def _outputs(network: Network, weights: np.ndarray, batch: pa.RecordBatch) -> np
 
 
 def _gradient(
-    network: Network, weights: np.ndarray, batch: pa.RecordBatch
+    network: Network, weights: np.ndarray, batch: pa.RecordBatch, kept: np.ndarray | float = 1.0
 ) -> tuple[slice | np.ndarray, np.ndarray]:
     """Backpropagate a mini-batch; gives the positions of the touched weights and their slopes."""
-    layers, corrections = _layers(network, weights)
-    *signals, raw = _activations(network, weights, batch)
+    layers, vectors = _layers(network, weights)
+    *signals, raw = _activations(network, weights, batch, kept)
     target = batch["target"].to_numpy()
     if network.classifies:
         error = np.exp(_log_softmax(raw))
@@ -219,15 +261,19 @@ def _gradient(
 
     slopes = []
     for depth in reversed(range(len(layers))):
-        slopes = [(signals[depth].T @ error).ravel(), error.sum(axis=0), *slopes]
+        signal = signals[depth]
+        passed = signal * kept if depth == 1 else signal
+        slopes = [(passed.T @ error).ravel(), error.sum(axis=0), *slopes]
         if depth:
-            error = (error @ layers[depth][0].T) * (signals[depth] > 0)
+            steepness = 1 - signal**2 if network.activation == "tanh" else signal > 0
+            error = (error @ layers[depth][0].T) * steepness
+            error *= kept if depth == 1 else 1
     if not network.tuned_words:
         return slice(None), np.concatenate(slopes)
 
     present, shares = _word_shares(batch["ids"])
     slopes.append((shares.T @ (error @ layers[0][0].T / network.spread)).ravel())
-    dense, width = len(weights) - corrections.size, network.sizes[0]
+    dense, width = len(weights) - vectors.size, network.sizes[0]
     word_positions = dense + present[:, None] * width + np.arange(width)
     return np.concatenate([np.arange(dense), word_positions.ravel()]), np.concatenate(slopes)
 

@@ -1,52 +1,99 @@
-"""Conforming comma- and tab-separated files to a declared schema."""
+"""Reading comma- and tab-separated files, with a declared schema or one found from the data."""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from modelyard.storage import ensure_checkpoint_dir
+from modelyard.sources.quoted_records import read_quoted_records
+from modelyard.storage import ensure_checkpoint_dir, new_run_folder
 
 # The ways in which source files spell a missing value.
 MISSING_TOKENS = ("", " ", "?", "NA")
 # A review may span lines, and may well read "?" or "NA", so only an empty field is missing.
 TSV = {"separator": "\t", "missing": [""], "multi_line": True}
 
+WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
+DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
+
+def read_fields(
+    spark: SparkSession,
+    path: str,
+    missing: Collection[str],
+    separator: str,
+    line_end: str | None,
+    multi_line: bool,
+) -> tuple[list[str], DataFrame]:
+    """Give the header, and the fields as text columns ``_0``, ``_1``...; missing ones are null."""
+    dialect = {"sep": separator, "lineSep": line_end, "escape": '"', "multiLine": multi_line}
+    header = [name or "" for name in spark.read.csv(path, **dialect).first() or []]
+    if not header:
+        raise ValueError(f"{path} has no header.")
+    if multi_line:
+        text = read_quoted_records(spark, path, separator, header)
+    else:
+        # Fields are read as text, because the reader itself knows only one spelling of null.
+        as_text = StructType([StructField(name, StringType()) for name in header])
+        text = spark.read.csv(path, as_text, header=True, enforceSchema=False, **dialect)
+    text = text.toDF(*[f"_{place}" for place in range(len(header))])
+    present = {name: F.when(~F.col(name).isin(*missing), F.col(name)) for name in text.columns}
+    return header, text.withColumns(present)
+
+
+def infer_types(header: list[str], fields: DataFrame) -> DataFrame:
+    """Type the columns of ``read_fields`` by all their values, in one pass over them.
+
+    A column is ``bigint`` if all its values are digits, maybe signed, that fit 64 bits, or else
+    ``double`` if all are decimal numbers. Any other, and one without values, is ``string``. Empty
+    and repeated names get their position added.
+    """
+
+    def narrowest(value: Column) -> Column:
+        is_whole = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
+        return F.when(is_whole, 0).when(value.rlike(DECIMAL_NUMBER), 1).when(value.isNotNull(), 2)
+
+    widest = fields.agg(*[F.max(narrowest(F.col(name))) for name in fields.columns]).first()
+    columns, taken = [], {""}
+    for position, (name, field, rank) in enumerate(zip(header, fields.columns, widest), start=1):
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        taken.add(name.lower())
+        kind = {0: "bigint", 1: "double"}.get(rank, "string")
+        columns.append(F.col(field).cast(kind).alias(name))
+    return fields.select(*columns)
+
 
 def read_delimited(
     spark: SparkSession,
     path: str,
-    schema: str,
+    schema: str | None = None,
     optional: Collection[str] = (),
     missing: Collection[str] = MISSING_TOKENS,
     separator: str = ",",
     line_end: str | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read files with a header into the columns and types of ``schema``.
+    """Read files with a header into the columns and types of ``schema``, or else of the data.
 
-    Headers match whatever their case, order and underscores, so ``PassengerId`` fills
+    Headers match a schema whatever their case, order and underscores, so ``PassengerId`` fills
     ``passenger_id``. An absent column is an error unless it is ``optional``. Missing tokens and
     values that do not fit their type become null.
 
-    A large file is read by many tasks. With ``multi_line``, quoted fields may span lines, and each
-    file is read by one task: deliver such inputs as many files. Line ends are detected; naming the
-    ``line_end`` also keeps those inside fields unchanged.
+    A large file is read by many tasks, and line ends are detected. With ``multi_line``, quoted
+    fields may span lines; that costs a copy of the files in the checkpoint folder.
     """
-    dialect = {"sep": separator, "lineSep": line_end, "escape": '"', "multiLine": multi_line}
-    header = [name or "" for name in spark.read.csv(path, **dialect).first() or []]
-    # Fields are read as text, because the reader itself knows only one spelling of null.
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    text = spark.read.csv(path, as_text, header=True, enforceSchema=False, **dialect)
-    fields = {name.lower().replace("_", ""): F.col(f"`{name}`") for name in header}
+    header, text = read_fields(spark, path, missing, separator, line_end, multi_line)
+    if schema is None:
+        return infer_types(header, text)
+    fields = {name.lower().replace("_", ""): text[place] for place, name in enumerate(header)}
 
     columns, absent = [], []
     for field in StructType.fromDDL(schema):
         raw = fields.get(field.name.replace("_", ""))
         if raw is not None:
-            value = F.when(~raw.isin(*missing), raw)
-            columns.append(value.try_cast(field.dataType).alias(field.name))
+            columns.append(raw.try_cast(field.dataType).alias(field.name))
         elif field.name in optional:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
@@ -56,6 +103,37 @@ def read_delimited(
     return text.select(*columns)
 
 
+def load_delimited(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, separator: str = ","
+) -> DataFrame:
+    """Load a delimited file, or a folder of them, without a schema, and describe its columns.
+
+    Quoted fields may span lines, and empty, one space, "?" and "NA" are missing. Writes the typed
+    records as a new ``table``. Gives per column its ``position`` from 1, the ``inferred_type``, the
+    rows and missing values, and the ``mean`` of a number or the total ``characters`` of a text.
+    """
+    output_dir = output_dir or new_run_folder(spark, "load_delimited")
+    typed = read_delimited(spark, data_dir, separator=separator, multi_line=True)
+    typed.write.parquet(f"{output_dir}/table")
+    table = spark.read.schema(typed.schema).parquet(f"{output_dir}/table")
+
+    columns = []
+    for position, (name, kind) in enumerate(table.dtypes, start=1):
+        value, is_text = F.col(f"`{name.replace('`', '``')}`"), kind == "string"
+        figures = {
+            "column_name": F.lit(name),
+            "position": F.lit(position),
+            "inferred_type": F.lit(kind),
+            "row_count": F.count("*"),
+            "missing_count": F.count("*") - F.count(value),
+            "mean": F.lit(None).cast("double") if is_text else F.avg(value),
+            "characters": F.zeroifnull(F.sum(F.length(value))) if is_text else F.lit(None),
+        }
+        figures["characters"] = figures["characters"].cast("bigint")
+        columns.append(F.struct(*[figure.alias(label) for label, figure in figures.items()]))
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def read_train_and_test(
     spark: SparkSession,
     folder: str,

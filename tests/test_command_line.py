@@ -1,5 +1,8 @@
 """Running jobs from the command line."""
 
+import subprocess
+import sys
+
 import pandas as pd
 import pytest
 
@@ -21,3 +24,13 @@ def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert "training_history_stream" in capsys.readouterr().out
+
+
+def test_finding_the_jobs_imports_no_optional_package():
+    script = """
+import sys
+from modelyard.__main__ import find_jobs
+assert "load_delimited" in find_jobs()
+assert not {"modelyard.llm", "xxhash", "ahocorasick"} & set(sys.modules)
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, timeout=120)

@@ -1,5 +1,6 @@
 """The shared algorithms, each against a plain single-machine version."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -16,6 +17,7 @@ from modelyard.operators.joins import join_lookup
 from modelyard.operators.matrices import FAN_IN, as_lists, sum_over_partitions
 from modelyard.operators.neighbours import cosine, nearest_by_scan, nearest_points, unit_rows
 from modelyard.operators.ranking import exact_quantiles, running_totals, shuffle_groups
+from modelyard.operators.stages import fit_tree_encoder
 from modelyard.storage import new_run_folder, was_saved
 
 
@@ -162,22 +164,28 @@ def test_scan_equals_brute_force_in_one_tile_or_many(spark, tile_rows):
 
 @pytest.mark.parametrize("classifies", [True, False])
 @pytest.mark.parametrize("tuned_words", [0, 10])
-def test_backpropagation_agrees_with_finite_differences(classifies, tuned_words):
+@pytest.mark.parametrize("activation", ["relu", "tanh"])
+@pytest.mark.parametrize("dropout", [0.0, 0.4])
+def test_backpropagation_agrees_with_finite_differences(
+    classifies, tuned_words, activation, dropout
+):
     generator = np.random.default_rng(2)
     sizes = [3, 5, 4, 3 if classifies else 1]
-    network = networks.new_network(sizes, 0, classifies, 0.5, 2.0, tuned_words)
-    weights = generator.normal(size=len(network.weights))
+    network = networks.new_network(sizes, 0, classifies, 0.5, 2.0, activation)
+    network = replace(network, tuned_words=tuned_words)
+    weights = generator.normal(size=len(network.weights) + 3 * tuned_words)
+    kept = (generator.random((4, 5)) >= dropout) / (1 - dropout)
     target = np.array([0, 2, 1, 1])
     inputs, ids = as_lists(generator.normal(size=(4, 3))), [[0, 0, 3], [], [9, 1], [3]]
     batch = pa.record_batch({"inputs": inputs, "ids": ids, "target": target})
 
     def loss(candidate):
-        raw = networks._outputs(network, candidate, batch)
+        raw = networks._activations(network, candidate, batch, kept)[-1]
         if classifies:
             return -networks._log_softmax(raw)[np.arange(4), target].mean()
         return ((raw[:, 0] - target) ** 2).mean()
 
-    touched, slopes = networks._gradient(network, weights, batch)
+    touched, slopes = networks._gradient(network, weights, batch, kept)
     gradient = np.zeros_like(weights)
     gradient[touched] = slopes
     nudges = 1e-6 * np.eye(len(weights))
@@ -185,6 +193,18 @@ def test_backpropagation_agrees_with_finite_differences(classifies, tuned_words)
     np.testing.assert_allclose(gradient, expected, atol=1e-6)
 
 
+def test_a_weight_limit_holds_for_every_unit():
+    points = np.random.default_rng(3).normal(size=(500, 4))
+    rows = {"role": ["train"] * 500, "target": 50 * points[:, 0], "inputs": as_lists(points)}
+    largest = []
+    for limit in (np.inf, 2.0):
+        start = networks.new_network([4, 6, 1], 0, False, activation="tanh", weight_limit=limit)
+        _, trained = networks.learn(start, 0.1, 10, [0], [pa.record_batch(rows)])
+        layers, _ = networks._layers(trained, trained.weights)
+        largest.append(max((matrix**2).sum(axis=0).max() for matrix, _ in layers))
+    assert largest[0] > 10 and largest[1] == pytest.approx(2, rel=1e-5)
+
+
 def test_network_learns_across_partitions_and_resumes_from_a_saved_state(spark, tmp_path):
     points = np.random.default_rng(3).normal(size=(2000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)
@@ -214,7 +234,7 @@ def test_network_learns_across_partitions_and_resumes_from_a_saved_state(spark,
 def test_leaf_paths_lead_to_the_leaves_that_mllib_reports(spark):
     rows = spark.range(200).select((F.col("id") % 4).alias("kind"), F.col("id").alias("amount"))
     rows = rows.withColumn("label", F.sin("amount") + F.col("kind") % 2 * F.col("amount") / 50)
-    examples = training.fit_tree_encoder(rows, ["kind"], ["amount"])(rows)
+    examples = fit_tree_encoder(rows, "amount", ["kind"], ["amount"])(rows)
     tree = DecisionTreeRegressor(maxDepth=4, leafCol="leaf").fit(examples)
     paths = training.leaf_paths(tree)
 
@@ -227,35 +247,24 @@ def test_leaf_paths_lead_to_the_leaves_that_mllib_reports(spark):
             assert left == (relation in (["in"], ["<="]))
 
 
-def test_a_tree_learns_from_the_rarest_of_hundreds_of_levels(spark):
-    kind = F.when(F.col("id") < 3, 200).otherwise(F.col("id") % 199 + 1)
-    rows = spark.range(2000).select(F.format_string("L%03d", kind).alias("kind"))
-    rows = rows.withColumn("label", (F.col("kind") == "L200").cast("double"))
-    encode = training.fit_tree_encoder(rows, ["kind"], [])
-    tree = DecisionTreeRegressor(maxDepth=1, maxBins=encode.bins).fit(encode(rows))
-    for row in tree.transform(encode(rows)).collect():
-        assert (row.features[0], row.prediction) == (int(row.kind[1:]), row.label)
+def test_fits_that_overrun_are_cancelled_and_finished_ones_are_kept(spark):
+    def fit(rows, jobs):
+        one_task = spark.range(rows, numPartitions=1)
+        return sum(len(one_task.agg(F.max(F.xxhash64("id"))).collect()) for _ in range(jobs))
 
+    assert fit(1, 1) == 1
+    started = time.monotonic()
+    settings = [(1, 2), (10**13, 1), (10, 10**6)]
+    assert training.fit_side_by_side(spark, fit, settings, started + 8) == [2, None, None]
+    assert time.monotonic() - started < 20
 
-def test_a_saved_encoder_codes_known_null_and_unseen_levels(spark, tmp_path, without_broadcasts):
-    train = spark.range(100).select(F.col("id").alias("kind"), F.col("id").alias("amount"))
-    training.fit_tree_encoder(train, ["kind"], ["amount"]).save(str(tmp_path))
-    new = spark.createDataFrame([(None, None), (777, 1), (99, 2)], "kind bigint, amount bigint")
-    coded = training.TreeEncoder.load(spark, str(tmp_path))(new).collect()
-    assert sorted(row.features.toArray().tolist() for row in coded) == [[0, 1], [0, 49.5], [100, 2]]
 
+def test_a_failed_fit_stops_the_others(spark):
+    def fit(rows):
+        return spark.range(10**13 // rows).agg(F.max(F.xxhash64("id"))).first()
 
-def test_the_last_word_is_tuned_in_batches_of_the_requested_size(spark):
-    target = (F.col("id") % 2).cast("int")
-    examples = spark.range(4000, numPartitions=1).select(
-        F.lit("train").alias("role"),
-        target.alias("target"),
-        F.array(49_998 + target).alias("ids"),
-        F.lit([0.0] * 50).alias("inputs"),
-    )
-    start = networks.new_network([50, 4, 2], seed=0, tuned_words=50_000)
-    ((network, (fit,)),) = networks.train_epochs(examples, start, 1, 0.01, batch_size=16, seed=0)
-    assert (fit.accuracy, network.steps) == (1, 250)
+    with pytest.raises(ZeroDivisionError):
+        training.fit_side_by_side(spark, fit, [(1,), (0,)])
 
 
 def test_the_training_layout_ignores_the_size_of_the_cluster(spark, skewed, monkeypatch):

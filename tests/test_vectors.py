@@ -41,7 +41,7 @@ def test_buckets_follow_from_the_saved_planes_and_track_angles(spark, any_dir, t
 
 def test_hashed_search_ranks_the_posts_that_share_a_bucket(spark, any_dir, tmp_path):
     posts.post_hash_index(spark, any_dir, str(tmp_path))
-    result = posts.post_search_hashed(spark, any_dir, str(tmp_path)).collect()
+    result = posts.post_search_hashed(spark, any_dir, str(tmp_path), nearby=0).collect()
     planes = np.array([np.stack(table) for table in pd.read_parquet(tmp_path / "planes").planes])
     searches = run_sql(any_dir, posts.TEXT_VECTORS_SQL.format(split=posts.SPLIT_SEARCHES_SQL))
     searches = searches.to_pandas().pivot(index="id", columns="dim", values="component")

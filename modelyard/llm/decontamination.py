@@ -5,31 +5,25 @@ finds their occurrences in a single scan of each normalised document. Nothing is
 matches are mapped back to offsets in the original text.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import ArrayType
 
+from modelyard.llm.automaton import GAP, Automaton, build_automaton, scan, text_patterns
 from modelyard.llm.texts import (
-    document_key,
-    join_words,
     merge_spans,
     split_words,
+    spread,
     text_bytes,
     text_slices,
+    word_hashes,
 )
-from modelyard.operators.joins import join_lookup
-from modelyard.storage import ensure_checkpoint_dir
 
 # After lower-casing, all ASCII but letters and digits parts words.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -41,84 +35,88 @@ FINDINGS = pa.struct(
 
 
 class Matcher(NamedTuple):
-    """An automaton that reports window numbers, and the length and the items of each window."""
+    """The automaton of a benchmark, with its ``vocabulary`` in the order of the words' ``hashes``.
 
-    automaton: ahocorasick.Automaton
-    lengths: np.ndarray
-    item_ids: list[set[str]]
+    The sorted ``patterns`` are the state numbers of the windows, once for each of their ``owners``,
+    which number the sorted ``item_ids``. ``lengths`` are those that windows have.
+    """
+
+    automaton: Automaton
+    vocabulary: pa.LargeBinaryArray
+    hashes: np.ndarray
+    patterns: np.ndarray
+    owners: np.ndarray
+    item_ids: pa.StringArray
+    lengths: list[int]
 
 
 def build_matcher(items: pa.Table, window: int) -> Matcher:
     """Index each run of ``window`` words of the items' ``text``; a shorter text is one window."""
-    words = split_words(pc.ascii_lower(items["text"].combine_chunks()), SEPARATORS)
-    values, owners = words.values.tolist(), defaultdict(set)
-    for item_id, first, end in zip(items["item_id"].to_pylist(), words.bounds, words.bounds[1:]):
-        length = min(window, end - first)
-        for start in range(first, end - length + 1) if length else ():
-            owners[b" ".join(values[start : start + length])].add(item_id)
-
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, phrase in enumerate(owners):
-        # Latin-1 makes each byte a character. The outer spaces let only whole words match.
-        automaton.add_word(f" {phrase.decode('latin-1')} ", number)
-    automaton.make_automaton()
-    lengths = np.array([phrase.count(b" ") + 1 for phrase in owners], np.int64)
-    return Matcher(automaton, lengths, list(owners.values()))
-
-
-def scan_texts(matcher: Matcher, texts: pa.Array, earlier: list[list[dict] | None]) -> list[dict]:
-    """Give the ``FINDINGS`` of each text, merged with those of ``earlier`` scans."""
-    data, byte_bounds = text_bytes(texts)
+    values, bounds, _ = split_words(pc.ascii_lower(items["text"].combine_chunks()), SEPARATORS)
+    values = values.dictionary_encode()
+    hashes = word_hashes(values.dictionary)
+    order = np.argsort(hashes)
+    numbers = (np.argsort(order).astype(np.int32) + 1)[values.indices.to_numpy()]
+    automaton = build_automaton(numbers, bounds, window)
+
+    item_ids = pc.unique(items["item_id"]).sort()
+    texts, patterns = text_patterns(automaton, bounds)
+    by_pattern = np.argsort(patterns)
+    owners = pc.index_in(items["item_id"], item_ids).to_numpy()[texts[by_pattern]]
+    lengths = sorted(set(np.minimum(np.diff(bounds), window).tolist()) - {0})
+    vocabulary, patterns = values.dictionary.take(order), patterns[by_pattern]
+    return Matcher(automaton, vocabulary, hashes[order], patterns, owners, item_ids, lengths)
+
+
+def number_words(matcher: Matcher, values: pa.LargeBinaryArray) -> np.ndarray:
+    """Give each word its number in the benchmark, or ``GAP``."""
+    if not matcher.lengths:
+        return np.full(len(values), GAP)
+    distinct = values.dictionary_encode()
+    places = np.searchsorted(matcher.hashes[:-1], word_hashes(distinct.dictionary))
+    is_known = pc.equal(matcher.vocabulary.take(places), distinct.dictionary)
+    return np.where(is_known, places + 1, GAP)[distinct.indices.to_numpy()]
+
+
+def scan_texts(matcher: Matcher, texts: pa.Array) -> list[dict]:
+    """Give the ``FINDINGS`` of each text."""
     words = split_words(pc.ascii_lower(texts), SEPARATORS)
-    sizes = pc.binary_length(words.values).to_numpy()
-    findings = []
-    for row, normalised in enumerate(join_words(words.values, words.bounds).tolist()):
-        own = slice(words.bounds[row], words.bounds[row + 1])
-        found = {"n_words": own.stop - own.start, "spans": [], "item_ids": []}
-        findings.append(found)
-        line = f" {normalised.decode('latin-1')} "
-        hits = list(matcher.automaton.iter(line)) if matcher.item_ids else []
-        if not hits and not earlier[row]:
-            continue
-
-        last_spaces, windows = np.array(hits, np.int64).reshape(-1, 2).T
-        ends = np.searchsorted(np.cumsum(sizes[own] + 1), last_spaces) + 1
-        firsts = ends - matcher.lengths[windows]
-        item_ids = set().union(*(matcher.item_ids[number] for number in np.unique(windows)))
-        for other in earlier[row] or []:
-            firsts = np.append(firsts, [span["first_word"] for span in other["spans"]])
-            ends = np.append(ends, [span["end_word"] for span in other["spans"]])
-            item_ids.update(other["item_ids"])
-        _, firsts, ends = merge_spans(np.zeros_like(ends), firsts, ends)
-
+    line = np.insert(number_words(matcher, words.values), words.bounds[1:], GAP)
+    text_starts = words.bounds + np.arange(len(words.bounds))
+    hits = [np.empty((4, 0), np.int64)]
+    for length, lasts, states in scan(matcher.automaton, line, matcher.lengths):
+        is_window = matcher.patterns[np.searchsorted(matcher.patterns[:-1], states)] == states
+        rows = np.searchsorted(text_starts, lasts[is_window], side="right") - 1
+        ends = lasts[is_window] - text_starts[rows] + 1
+        hits.append([rows, ends - length, ends, states[is_window]])
+    rows, firsts, ends, states = np.hstack(hits)
+
+    findings = [{"n_words": count, "spans": [], "item_ids": []} for count in np.diff(words.bounds)]
+    data, byte_bounds = text_bytes(texts)
+    word_ends = words.starts + pc.binary_length(words.values).to_numpy()
+    by_row = np.argsort(rows)
+    for own in np.split(by_row, np.flatnonzero(np.diff(rows[by_row], prepend=-1)))[1:]:
+        row, windows = rows[own[0]], np.unique(states[own])
+        low, high = (np.searchsorted(matcher.patterns, windows, side) for side in ("left", "right"))
+        window_nos, offsets = spread(high - low)
+        owners = np.unique(matcher.owners[low[window_nos] + offsets])
+        findings[row]["item_ids"] = matcher.item_ids.take(owners).tolist()
+
+        _, first, end = merge_spans(rows[own], firsts[own], ends[own])
+        edges = [words.starts[words.bounds[row] + first], word_ends[words.bounds[row] + end - 1]]
         # A character starts at every byte that does not continue a UTF-8 sequence.
         characters = np.flatnonzero(data[byte_bounds[row] : byte_bounds[row + 1]] >> 6 != 2)
-        word_starts = words.starts[own] - byte_bounds[row]
-        edges = [word_starts[firsts], (word_starts + sizes[own])[ends - 1]]
-        found["spans"] = list(zip(firsts, ends, *np.searchsorted(characters, edges)))
-        found["item_ids"] = sorted(item_ids)
+        places = np.searchsorted(characters, np.array(edges) - byte_bounds[row])
+        findings[row]["spans"] = list(zip(first, end, *places))
     return findings
 
 
-def findings_column(matcher: Broadcast, text: str, earlier: Column) -> Column:
-    """Scan a column of texts with a broadcast ``Matcher``."""
-
-    @F.arrow_udf(from_arrow_type(FINDINGS))
-    def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        findings = []
-        for rows in text_slices(texts):
-            findings += scan_texts(matcher.value, texts[rows], before[rows].tolist())
-        return pa.array(findings, FINDINGS)
-
-    return scan(text, earlier)
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_text_bytes: int = 2**20,
+    max_benchmark_bytes: int = 2**27,
 ) -> DataFrame:
     """Mark the words of each ``text`` that lie in a run of ``window`` words of a benchmark item.
 
@@ -127,47 +125,29 @@ def find_contamination(
     ``n_words``, the ``n_hit`` marked ones, the ``item_ids`` found (sorted as strings), the flag
     ``contaminated``, and ``spans`` in words and in characters, from 0 and without their end.
 
-    An automaton takes some 400 times the memory of its text. A benchmark of more than
-    ``automaton_text_bytes`` is therefore dealt over several, which scan the corpus in turn.
+    There is one automaton and one scan for a benchmark of any size. Every task holds the automaton,
+    which takes about six times the benchmark's text, so that is checked against
+    ``max_benchmark_bytes``. A larger collection of benchmarks can be searched one at a time.
 
     A null text has no words, an item without words marks nothing, and a null ``item_id`` reads as
     the empty string. Items that share a window are all named, each once. Every row is scanned whole
-    and on its own, repeated ones too; columns with the new names are replaced.
+    and on its own, repeated ones too. No documents give no rows, and an empty benchmark marks
+    nothing. Columns with the new names are replaced.
     """
-    spark = docs.sparkSession
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.explode(F.array(*fields)).alias("text"),
-    )
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    parts = math.ceil(size / automaton_text_bytes)
-
-    def broadcast_matcher(part: int) -> Broadcast:
-        own = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part
-        dealt = items.where(own & (F.col("text") != "")).toArrow()
-        return spark.sparkContext.broadcast(build_matcher(dealt, window))
-
-    # Inside a struct, the caller's columns cannot clash with the ones used here.
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    nothing = F.lit(None).cast(ArrayType(from_arrow_type(FINDINGS)))
-    hits = None
-    for part in range(1, parts):
-        ensure_checkpoint_dir(spark)
-        matcher = broadcast_matcher(part)
-        found = (
-            rows.select("document", findings_column(matcher, "row.text", nothing).alias("found"))
-            .checkpoint()
-            .where(F.size("found.spans") > 0)
-        )
-        matcher.unpersist()
-        hits = found if hits is None else hits.unionByName(found)
-    if hits is None:
-        rows = rows.withColumn("earlier", nothing)
-    else:
-        earlier = hits.groupBy("document").agg(F.collect_set("found").alias("earlier"))
-        rows = join_lookup(rows, earlier, ["document"])
-
-    found = findings_column(broadcast_matcher(0), "row.text", F.col("earlier"))
+    ).where(F.col("text") != "")
+    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 0
+    if size > max_benchmark_bytes:
+        raise ValueError(f"The benchmark has {size:,} bytes, more than max_benchmark_bytes.")
+    matcher = docs.sparkSession.sparkContext.broadcast(build_matcher(items.toArrow(), window))
+
+    @F.arrow_udf(from_arrow_type(FINDINGS))
+    def search(texts: pa.Array) -> pa.Array:
+        parts = (scan_texts(matcher.value, texts[rows]) for rows in text_slices(texts))
+        return pa.array([found for part in parts for found in part], FINDINGS)
+
     lengths = F.transform("found.spans", lambda span: span["end_word"] - span["first_word"])
     added = {
         "n_words": F.col("found.n_words"),
@@ -176,7 +156,8 @@ def find_contamination(
         "spans": F.col("found.spans"),
         "contaminated": F.size("found.spans") > 0,
     }
-    return rows.withColumn("found", found).select(
+    # Inside a struct, the caller's columns cannot clash with the one used here.
+    return docs.select(F.struct("*").alias("row"), search("text").alias("found")).select(
         *[F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added],
         *[column.alias(name) for name, column in added.items()],
     )

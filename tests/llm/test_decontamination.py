@@ -1,12 +1,17 @@
 """The benchmark scan against trying every window at every word. The items are made up."""
 
+import pickle
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from modelyard.llm.decontamination import find_contamination
+from modelyard.llm.decontamination import build_matcher, find_contamination, scan_texts
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -32,8 +37,54 @@ def brute_force(rows, items):
         yield doc_id, len(words), len(hit), ",".join(sorted(found)), bool(hit)
 
 
-@pytest.mark.parametrize("automaton_text_bytes", [2**20, 300])
-def test_odd_rows_with_one_automaton_or_several(spark, automaton_text_bytes):
+phrases = st.lists(st.sampled_from("aab"), max_size=14).map(" ".join)
+
+
+@given(st.lists(phrases, min_size=1, max_size=6), st.lists(phrases, min_size=1, max_size=20))
+def test_the_automaton_finds_every_window_among_tangled_words(items, parts):
+    texts = [" ".join(parts), *parts[:3], " x ".join(parts)]
+    matcher = build_matcher(pa.table({"item_id": list("uvwxyz")[: len(items)], "text": items}), 10)
+    found = scan_texts(matcher, pa.array(texts))
+    expected = brute_force(enumerate(texts), zip("uvwxyz", items))
+    for own, (_, words, hit, item_ids, _) in zip(found, expected):
+        marked = sum(span[1] - span[0] for span in own["spans"])
+        assert (own["n_words"], marked, ",".join(own["item_ids"])) == (words, hit, item_ids)
+
+
+def test_a_benchmark_of_20_mib_takes_one_small_automaton_and_one_scan(spark):
+    generator = np.random.default_rng(0)
+    vocabulary = np.array(prose(0, 50_000).split())
+    numbers = generator.zipf(1.1, (40_000, 100)) % len(vocabulary)
+    items = pa.table({"item_id": range(40_000), "text": list(map(" ".join, vocabulary[numbers]))})
+    assert items["text"].nbytes > 20 * 2**20
+    matcher = build_matcher(items.cast(pa.schema({"item_id": "string", "text": "string"})), 10)
+    assert len(pickle.dumps(matcher)) < 150 * 2**20
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = [(n, "zz " + " ".join(vocabulary[numbers[n * 3999, 40 : 45 + n]])) for n in range(10)]
+    docs = documents(spark, rows, clashing=False)
+    docs = docs.mapInArrow(count_reads, docs.schema)
+    found = find_contamination(docs, spark.createDataFrame(items)).collect()
+    assert sorted((row.n_hit, row.item_ids) for row in found) == [
+        *[(0, [])] * 5,
+        *[(5 + n, [str(n * 3999)]) for n in range(5, 10)],
+    ]
+    assert reads.value == len(rows)
+
+
+def test_the_size_of_the_benchmark_is_checked(spark):
+    benchmark = spark.createDataFrame([(1, "a b c")], "item_id int, text string")
+    with pytest.raises(ValueError, match="6 bytes"):
+        find_contamination(documents(spark, []), benchmark, max_benchmark_bytes=5)
+
+
+def test_odd_rows_equal_brute_force(spark):
     generator, passage = random.Random(0), prose(1, 60)
     items = [(2, passage), (10, passage.upper()), (3, "Two-words"), (3, "漢字 😀"), (4, "?!")]
     items += [(5, None), (None, "x y"), (6, "x y y x"), (7, "y " * 11)]
@@ -41,7 +92,7 @@ def test_odd_rows_with_one_automaton_or_several(spark, automaton_text_bytes):
     rows += [(30 + n, ", ".join(generator.choices("xYYYY", k=25))) for n in range(30)]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     docs = documents(spark, rows)
-    found = find_contamination(docs, benchmark, automaton_text_bytes=automaton_text_bytes).collect()
+    found = find_contamination(docs, benchmark).collect()
     assert {(row.row, row.found, row.earlier) for row in found} == {("extra",) * 3}
     assert Counter(
         (row.doc_id, row.n_words, row.n_hit, ",".join(row.item_ids), row.contaminated)

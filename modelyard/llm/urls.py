@@ -6,6 +6,7 @@ moves every glob on with a shift and two masks (Shift-And; Baeza-Yates and Gonne
 """
 
 from collections.abc import Sequence
+from itertools import batched
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -38,8 +39,8 @@ CRAWL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-# The masks travel to every task. A list of millions of plain hosts is a job for a join instead.
-MAX_AUTOMATON_BYTES = 64 * 2**20
+# A long list is packed into one automaton after another, each for this many rules.
+RULES_PER_AUTOMATON = 4096
 # URLs are simulated in groups whose states fill about this many 64-bit words.
 STATE_WORDS = 2**17
 
@@ -78,8 +79,6 @@ def compile_rules(rules: Sequence[Rule]) -> Automaton:
 
     alphabet = sorted({ord("/"), ord("#"), *(code for code in entered_by if code >= 0)})
     words = len(entered_by) // 64 + 1
-    if 16 * words * (len(alphabet) + 1) > MAX_AUTOMATON_BYTES:
-        raise ValueError(f"{len(rules)} rules are too many for one automaton.")
 
     def mask(states: Sequence[int]) -> np.ndarray:
         bits = np.zeros(64 * words, bool)
@@ -131,19 +130,32 @@ def first_matches(automaton: Automaton, urls: pa.Array) -> np.ndarray:
     return np.where(word != 0, np.searchsorted(automaton.last_states, lowest_state), -1)
 
 
+def first_matches_in_turn(automata: Sequence[Automaton], urls: pa.Array) -> np.ndarray:
+    """Do as ``first_matches`` for rules in several automata; only unmatched URLs go on."""
+    found, rules_before = np.full(len(urls), -1), 0
+    for automaton in automata:
+        unmatched, step = np.flatnonzero(found < 0), max(1, STATE_WORDS // len(automaton.initial))
+        for rows in (unmatched[at : at + step] for at in range(0, len(unmatched), step)):
+            matches = first_matches(automaton, urls.take(rows))
+            found[rows] = np.where(matches < 0, -1, rules_before + matches)
+        rules_before += len(automaton.last_states)
+    return found
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
     """Add the ``host``, ``path``, deciding ``rule`` and ``verdict`` of each row's ``url``.
 
     The longest rule that fits decides. Among equally long ones a block comes first, and then the
     alphabet decides. Where none fits, ``rule`` is null and the verdict is ``default``. A null URL,
     or one without ``://``, has an empty host and path and fits no rule. URLs may have any length.
-    Every row is judged on its own, repeated ones too; columns with the new names are replaced.
+    Every row is judged on its own, repeated ones too, and no rows give no rows. Columns with the
+    new names are replaced. Every task holds the masks of all rules, a few hundred bytes for each.
     """
     rules = [Rule(*rule) for rule in rules]
     if not {default, *(rule.verdict for rule in rules)} <= {"allow", "block"}:
         raise ValueError("A verdict is either 'allow' or 'block'.")
     rules.sort(key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule))
-    automaton = compile_rules(rules)
+    automata = [compile_rules(some) for some in batched(rules, RULES_PER_AUTOMATON)]
     outcomes = pa.array(
         [(None, default), *((rule.host + rule.path, rule.verdict) for rule in rules)],
         pa.struct({"rule": pa.string(), "verdict": pa.string()}),
@@ -151,9 +163,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
 
     @F.arrow_udf("rule string, verdict string")
     def decide(urls: pa.Array) -> pa.Array:
-        step = max(1, STATE_WORDS // len(automaton.initial))
-        found = [first_matches(automaton, urls[at : at + step]) for at in range(0, len(urls), step)]
-        return outcomes.take(np.concatenate(found) + 1)
+        return outcomes.take(first_matches_in_turn(automata, urls) + 1)
 
     url, parts = F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)"
     canonical = F.concat(F.lit("."), "host", F.lit("/"), "path", F.lit("#"))

@@ -5,6 +5,9 @@ smallest hash is the window's anchor (winnowing; Schleimer et al., 2003). Equal
 anchors, and neighbouring windows mostly share theirs. A run of windows with one anchor is a
 segment. So the corpus is joined on a few anchors instead of on all windows, only segments whose
 anchor occurs twice are sent on to be compared, and no repeated window is missed.
+
+Long texts are read in overlapping blocks, and periodic stretches such as padding are folded before
+anything is copied, so the memory of a task does not depend on what the texts look like.
 """
 
 from collections import Counter
@@ -27,6 +30,7 @@ from modelyard.llm.texts import (
     merge_spans,
     split_words,
     spread,
+    text_blocks,
     text_bytes,
     text_slices,
     window_hashes,
@@ -38,6 +42,8 @@ from modelyard.storage import ensure_checkpoint_dir
 SEGMENTS = f"route bigint, document {DOCUMENT_KEY}, start int, length int, seed int, content binary"
 
 HASH_BLOCK = 2**15
+# At worst every byte starts a segment, so texts are cut into segments this much at a time.
+BLOCK_BYTES = 2**18
 # No anchor with fewer segments than this is worth splitting.
 MIN_CROWD = 256
 # A task remembers this many segments, to recognise copies of them.
@@ -53,9 +59,13 @@ class Winnowing(NamedTuple):
 
 
 class Segments:
-    """The segments of some texts, in order. Positions count the units of all texts end to end."""
+    """The segments of some texts, in order. Positions count the units of all texts end to end.
+
+    With ``fold``, those that equal the two before them are left out. The stretches that they cover
+    are the ``echoes``, as text, start and end.
+    """
 
-    def __init__(self, texts: pa.Array, winnowing: Winnowing):
+    def __init__(self, texts: pa.Array, winnowing: Winnowing, fold: bool = True):
         if not 0 < winnowing.seed <= winnowing.window:
             raise ValueError("A seed must fit into a window.")
         self.words = split_words(texts) if winnowing.by_words else None
@@ -75,6 +85,28 @@ class Segments:
         runs = np.searchsorted(run_starts, self.starts, side="right") - 1
         self.seeds, self.anchors = seeds[runs], anchors[runs]
 
+        is_echo = self._find_echoes() if fold else np.zeros(len(runs), bool)
+        owners = self.owners[is_echo]
+        places = (each[is_echo] - self.bounds[owners] for each in (self.starts, self.ends))
+        self.echoes = np.array(merge_spans(owners, *places))
+        for name in ("owners", "starts", "ends", "seeds", "anchors"):
+            setattr(self, name, getattr(self, name)[~is_echo])
+
+    def _find_echoes(self) -> np.ndarray:
+        shifts = np.diff(self.starts, prepend=0)
+        same = (np.diff(self.anchors, prepend=0) == 0) & (np.diff(self.owners, prepend=-1) == 0)
+        same &= np.diff(self.ends, prepend=0) == shifts
+        if (same[1:] & same[:-1]).any():
+            units = self.units
+            if self.words:
+                # Hashes of words could agree by chance, and their numbers cannot.
+                units = self.words.values.dictionary_encode().indices.to_numpy()
+            for shift in np.unique(shifts[same]):
+                differences = bounds_of(units[shift:] != units[:-shift])
+                own = np.flatnonzero(same & (shifts == shift))
+                same[own] = differences[self.ends[own - 1]] == differences[self.starts[own - 1]]
+        return same & np.roll(same, 1)
+
     def read(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Give the bytes of ranges of units; words are joined by single spaces."""
         if self.words:
@@ -87,6 +119,14 @@ class Segments:
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
+def segments_by_block(
+    texts: pa.Array, winnowing: Winnowing, fold: bool = True
+) -> Iterator[tuple[slice, Segments, int]]:
+    """Yield some rows, the segments of a block of their texts, and the units before that block."""
+    blocks = text_blocks(texts, winnowing.window - 1, winnowing.by_words, BLOCK_BYTES)
+    return ((rows, Segments(block, winnowing, fold), before) for rows, block, before in blocks)
+
+
 def winnow(units: np.ndarray, window: int, seed: int) -> np.ndarray:
     """Give the first window, the seed's position and its hash for each run with one anchor."""
     choices = window - seed + 1
@@ -116,9 +156,10 @@ def crowded_anchors(texts: DataFrame, winnowing: Winnowing) -> np.ndarray:
 
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch["text"]
-            found = [Segments(column[rows], winnowing).anchors for rows in text_slices(column)]
-            anchors, counts = np.unique(np.concatenate(found), return_counts=True)
+            blocks = segments_by_block(batch["text"], winnowing)
+            tallies = [np.unique(found.anchors, return_counts=True) for _, found, _ in blocks]
+            anchors, places = np.unique(np.hstack([own for own, _ in tallies]), return_inverse=True)
+            counts = np.bincount(places, np.hstack([own for _, own in tallies])).astype(np.int64)
             singles = np.count_nonzero(counts == 1)
             yield pa.record_batch({"anchor": anchors[counts > 1], "count": counts[counts > 1]})
             yield pa.record_batch({"anchor": pa.nulls(1, pa.int64()), "count": [singles]})
@@ -156,14 +197,14 @@ def shared_segments(
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"]):
-                found = Segments(batch["text"][rows], winnowing)
+            for rows, found, before in segments_by_block(batch["text"], winnowing):
                 pairs = pa.table({"owner": found.owners, "anchor": found.anchors})
                 pairs = pairs.filter(~is_crowded(found.anchors))
                 pairs = pairs.group_by(["owner", "anchor"], use_threads=False).aggregate([])
                 for part in pairs.to_batches():
                     documents = batch["document"][rows].take(part["owner"])
-                    yield pa.record_batch({"anchor": part["anchor"], "document": documents})
+                    columns = [part["anchor"], documents, np.full(len(part), before, np.int32)]
+                    yield pa.record_batch(columns, ["anchor", "document", "block"])
 
     def are_copies(contents: list[bytes], seen: Counter) -> np.ndarray:
         if len(seen) > REMEMBERED_SEGMENTS:
@@ -188,8 +229,12 @@ def shared_segments(
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen_segments, seen_windows = Counter(), Counter()
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            found = Segments(part["text"], winnowing)
+        blocks = (
+            (batch[rows], found, before)
+            for batch in batches
+            for rows, found, before in segments_by_block(batch["text"], winnowing, fold_copies)
+        )
+        for part, found, before in blocks:
             anchors, counts = np.unique(found.anchors, return_counts=True)
             repeated = np.append(anchors[counts > 1], part["anchors"].flatten().to_numpy())
             chosen = np.flatnonzero(np.isin(found.anchors, repeated) | is_crowded(found.anchors))
@@ -209,17 +254,21 @@ def shared_segments(
             routes[split] = np.fromiter(map(xxhash.xxh3_64_intdigest, windows), np.uint64)
             seeds = found.seeds[chosen] - starts
             places = np.array([owners, starts - found.bounds[owners], ends - found.bounds[owners]])
-            yield segment_rows(part, *places, routes, seeds, contents).filter(~copies)
+            shift = np.array([[0], [before], [before]])
+            yield segment_rows(part, *places + shift, routes, seeds, contents).filter(~copies)
 
-            owners, starts, ends = merge_spans(*places[:, copies])
+            repeats = np.hstack([places[:, copies], found.echoes])
+            owners, starts, ends = merge_spans(*repeats + shift)
             routes = sum(field.to_numpy() for field in part["document"].flatten())[owners]
             nothing = [None] * len(owners)
             yield segment_rows(part, owners, starts, ends, routes, nothing, nothing)
 
-    holder = "document.text_hash" if fold_copies else "document"
+    # Two blocks of one text share an anchor just as two texts do.
+    holder = F.col("document.text_hash").bitwiseXOR(F.col("block"))
+    holder = holder if fold_copies else F.struct("document", "block")
     same_anchor = Window.partitionBy("anchor")
     shared = (
-        texts.mapInArrow(list_anchors, f"anchor bigint, document {DOCUMENT_KEY}")
+        texts.mapInArrow(list_anchors, f"anchor bigint, document {DOCUMENT_KEY}, block int")
         .repartition("anchor")
         .withColumn("shared", F.min(holder).over(same_anchor) != F.max(holder).over(same_anchor))
         .where(F.col("shared"))
@@ -252,6 +301,36 @@ def whole_copies(texts: DataFrame) -> DataFrame:
     )
 
 
+def unit_blocks(texts: pa.Array, by_words: bool) -> Iterator[tuple]:
+    """Yield, a block at a time, some rows, the units before the block, its units and bounds."""
+    for rows, block, before in text_blocks(texts, 0, by_words):
+        yield rows, before, *(split_words(block) if by_words else text_bytes(block))[:2]
+
+
+def kept_outside(
+    texts: pa.Array, by_words: bool, owners: np.ndarray, spans: np.ndarray
+) -> pa.LargeBinaryArray:
+    """Give what is left of texts outside ``spans``, which are sorted rows of start and end."""
+    pieces, piece_rows = [], []
+    for rows, before, units, bounds in unit_blocks(texts, by_words):
+        own = slice(*np.searchsorted(owners, [rows.start, rows.stop]))
+        local = owners[own] - rows.start
+        edges = (spans[own] - before).clip(0, np.diff(bounds)[local, None]) + bounds[local, None]
+        stretches = np.diff(edges.ravel(), prepend=0, append=len(units))
+        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+        removed = np.bincount(local, stretches[1::2], len(bounds) - 1).astype(np.int64)
+        left = bounds - bounds_of(removed)
+        if by_words:
+            kept = join_words(units.filter(stays), left)
+        else:
+            kept = binary_column(units[stays], left)
+        pieces.append(kept.filter(np.diff(left) > 0))
+        piece_rows.append(rows.start + np.flatnonzero(np.diff(left)))
+    row_bounds = np.searchsorted(np.concatenate(piece_rows), np.arange(len(texts) + 1))
+    per_text = pa.LargeListArray.from_arrays(row_bounds, pa.concat_arrays(pieces))
+    return pc.binary_join(per_text, pa.scalar(b" " * by_words, pa.large_binary()))
+
+
 def cut_spans(texts: DataFrame, spans: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Remove ``spans`` (``document``, ``start``, ``length``), which may overlap, from the texts.
 
@@ -263,28 +342,24 @@ def cut_spans(texts: DataFrame, spans: DataFrame, winnowing: Winnowing) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            units, bounds, *_ = split_words(part["text"]) if by_words else text_bytes(part["text"])
+            sizes = np.zeros(len(part), np.int64)
+            for rows, _, _, bounds in unit_blocks(part["text"], by_words):
+                sizes[rows] += np.diff(bounds)
             owners, _ = spread(part["spans"].value_lengths().fill_null(0).to_numpy())
             starts, lengths = (field.to_numpy() for field in part["spans"].flatten().flatten())
-            ends = np.minimum(starts + lengths, np.diff(bounds)[owners])
+            ends = np.minimum(starts + lengths, sizes[owners])
             counts = ends - starts >= winnowing.window
             owners, starts, ends = merge_spans(owners[counts], starts[counts], ends[counts])
 
-            edges = (np.column_stack([starts, ends]) + bounds[owners, None]).ravel()
-            stretches = np.diff(edges, prepend=0, append=len(units))
-            stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
             removed = np.bincount(owners, ends - starts, len(part)).astype(np.int64)
-            if by_words:
-                kept = join_words(units.filter(stays), bounds - bounds_of(removed))
-            else:
-                kept = binary_column(units[stays], bounds - bounds_of(removed))
+            kept = kept_outside(part["text"], by_words, owners, np.column_stack([starts, ends]))
 
             runs = [starts, (ends - starts).astype(np.int32)]
             run_bounds = np.searchsorted(owners, np.arange(len(part) + 1)).astype(np.int32)
             yield pa.record_batch(
                 {
                     "doc_id": part["document"].field("id"),
-                    "n_units": np.diff(bounds),
+                    "n_units": sizes,
                     "n_removed": removed,
                     "spans": pa.ListArray.from_arrays(
                         run_bounds, pa.StructArray.from_arrays(runs, ["start", "length"])

@@ -306,6 +306,11 @@ def list_repeats(docs: DataFrame, min_bytes: int = 100, seed_bytes: int = 32) ->
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every occurrence of each passage of 100 bytes or more that the documents repeat."""
+    return list_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bytes of every document that repeat an earlier 100, and digest the rest."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

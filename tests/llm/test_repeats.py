@@ -3,9 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import compress
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelyard.llm import anchors
@@ -87,6 +90,56 @@ def test_tangled_bytes(spark, crowding, window, seed):
     assert results(found) == Counter(without_repeated_bytes(rows, window))
 
 
+def test_tangled_texts_in_blocks_smaller_than_they_are(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "BLOCK_BYTES", 40)
+    rows = tangled_rows(["a ", "b\n", "é  "])
+    rows += [(2000, rows[-1][1]), (2001, f"{prose(0, 12)} {prose(1, 30)} {prose(0, 12)}")]
+    docs = documents(spark, rows)
+    assert results(remove_repeated_words(docs, 8, 3)) == Counter(without_repeated_words(rows, 8))
+    assert results(remove_repeated_bytes(docs, 20, 8)) == Counter(without_repeated_bytes(rows, 20))
+
+
+@pytest.mark.parametrize("by_words", [True, False])
+@pytest.mark.parametrize("period", ["0 ", "to and fro "])
+def test_a_task_needs_little_memory_for_a_periodic_text(by_words, period):
+    texts = pa.array([period * (6_000_000 // len(period))])
+    winnowing = anchors.Winnowing(by_words, *((35, 12) if by_words else (100, 32)))
+    tracemalloc.start()
+    counts = [len(found.starts) for _, found, _ in anchors.segments_by_block(texts, winnowing)]
+    kept = anchors.kept_outside(texts, by_words, np.array([0]), np.array([[1, 2**30]]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert max(counts) <= 5 and peak < 80 * 2**20
+    assert kept.tolist() == [(period.split()[0] if by_words else period[0]).encode()]
+
+
+def test_long_periodic_texts_keep_one_period_or_no_word(spark):
+    periods = ["=", "0 ", "to and fro "]
+    rows = [(n, "<" * n + period * (3_000_000 // len(period))) for n, period in enumerate(periods)]
+    docs = documents(spark, rows)
+    kept = dict(remove_repeated_bytes(docs).select("doc_id", "text").collect())
+    assert kept == {n: "<" * n + period for n, period in enumerate(periods)}
+    kept = dict(remove_repeated_words(docs).select("doc_id", "text").collect())
+    assert kept == {0: rows[0][1], 1: "<0", 2: "<<to"}
+
+
+def test_listed_repeats_are_real_and_cover_every_repeated_window(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "BLOCK_BYTES", 64)
+    texts = {doc_id: text.encode() for doc_id, text in tangled_rows(["a", "b", "c"], count=40)}
+    windows = defaultdict(set)
+    for doc_id, data in texts.items():
+        for start in range(len(data) - 11):
+            windows[data[start : start + 12]].add((doc_id, start))
+
+    groups, covered = defaultdict(list), set()
+    docs = documents(spark, [(doc_id, data.decode()) for doc_id, data in texts.items()])
+    for row in list_repeats(docs, 12, 4).collect():
+        groups[row.repeat_id, row.occurrences].append(texts[row.doc_id][row.start :][: row.length])
+        covered |= {(row.doc_id, row.start + shift) for shift in range(row.length - 11)}
+    assert all(len(set(own)) == 1 < len(own) == count for (_, count), own in groups.items())
+    assert covered == {place for own in windows.values() if len(own) > 1 for place in own}
+
+
 def test_words_of_odd_rows_and_at_the_threshold(spark):
     rows = odd_rows() + [(50 + n, f"x{n} {prose(20 + n // 2, 34 + n // 2)} y{n}") for n in range(4)]
     found = results(remove_repeated_words(documents(spark, rows)))

@@ -8,6 +8,9 @@ Pairs never become rows. A bucket is cut into blocks of bounded size, and a task
 blocks, a tile, as arrays. For each text it reports a count of links and a single edge, to the
 smallest text that the tile connects it with. So a huge family of near copies is spread over many
 small tasks, although counting its links still takes work in proportion to their number.
+
+Texts that merely share a template crowd into the same buckets. Before those are tiled, every text
+leaves them that has too many shingles of its own to reach the threshold with any of the others.
 """
 
 import math
@@ -37,7 +40,7 @@ from modelyard.llm.texts import (
     word_hashes,
 )
 from modelyard.operators.joins import join_lookup
-from modelyard.storage import ensure_checkpoint_dir
+from modelyard.storage import ensure_checkpoint_dir, new_run_folder
 
 HASHES = 160
 HASHES_PER_LOOK = 32
@@ -48,6 +51,8 @@ HASH_TYPE = np.dtype("<u2")
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 2**18
 PAIRS_AT_ONCE = 2**18
+# A bucket with more texts than this is a crowd.
+CROWD_TEXTS = 256
 
 TILE = ["band", "bucket", "low", "high"]
 TILE_SCHEMA = "band int, bucket bigint, low int, high int"
@@ -187,7 +192,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     document, root = F.col("document"), F.col("root")
     while True:
-        edges = edges.where(document != root).distinct().checkpoint()
+        # Unlike a checkpoint, a table resets Spark's size estimate, which each join would square.
+        folder = new_run_folder(edges.sparkSession, "edges")
+        edges.where(document != root).distinct().write.parquet(folder)
+        edges = edges.sparkSession.read.schema(edges.schema).parquet(folder)
         as_child = edges.select(document, F.lit(1).alias("parents"), F.lit(0).alias("children"))
         as_parent = edges.select(root, F.lit(0), F.lit(1))
         roles = as_child.union(as_parent).groupBy("document")
@@ -207,6 +215,76 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
+def find_loners(texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Name each ``document`` that shares less than ``threshold`` of its shingles with the others.
+
+    Such a text links with none of them. Shingles are compared by 64-bit hashes, and all that a
+    collision can do is move one shingle to the shared side.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            words = split_words(part["text"])
+            padded, starts, counts = shingle_starts(word_hashes(words.values), words.bounds, size)
+            shingles = window_hashes(padded, size)[starts].view(np.int64)
+            held = pa.table({"owner": spread(counts)[0], "shingle": shingles})
+            held = held.group_by(["owner", "shingle"], use_threads=False).aggregate([])
+            totals = np.bincount(held["owner"].to_numpy())
+            # One row per shingle and part is enough to tell whether it has one holder.
+            held = held.group_by("shingle", use_threads=False)
+            for some in held.aggregate([("owner", "min"), ([], "count_all")]).to_batches():
+                owners = some["owner_min"].to_numpy()
+                columns = [some["shingle"], some["count_all"], part["document"].take(owners)]
+                names = ["shingle", "holders", "document", "total"]
+                yield pa.record_batch([*columns, totals[owners]], names)
+
+    schema = f"shingle bigint, holders bigint, document {DOCUMENT_KEY}, total bigint"
+    only_holder = [F.min(name).alias(name) for name in ("id", "text_hash", "total")]
+    return (
+        texts.mapInArrow(list_shingles, schema)
+        .select("*", "document.*")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), *only_holder)
+        .where(F.col("holders") == 1)
+        .groupBy(F.struct("id", "text_hash").cast(DOCUMENT_KEY).alias("document"), "total")
+        .count()
+        .where((F.col("total") - F.col("count")) / F.col("total") < threshold)
+        .select("document")
+    )
+
+
+def size_buckets(banded: DataFrame) -> DataFrame:
+    """Give the ``blocks`` of each bucket with two texts or more, and whether it ``is_crowd``."""
+    load = F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)
+    # The checkpoint also leaves Spark free to split the join on a crowded bucket.
+    return (
+        banded.groupBy("band", "bucket")
+        .agg(F.count("*").alias("texts"), F.sum("shingles").alias("shingles"))
+        .where(F.col("texts") > 1)
+        .select(
+            "band",
+            "bucket",
+            F.least(F.ceil(load), "texts").cast("int").alias("blocks"),
+            (F.col("texts") > CROWD_TEXTS).alias("is_crowd"),
+        )
+        .checkpoint()
+    )
+
+
+def fill_buckets(banded: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Give the ``banded`` rows that have company in their bucket, with its number of ``blocks``."""
+    buckets, bucket = size_buckets(banded), ["band", "bucket"]
+    crowds = buckets.where("is_crowd").select(*bucket)
+    if crowds.isEmpty():
+        return banded.join(buckets, bucket)
+    in_crowds = join_lookup(banded, crowds, bucket, "inner", stored=True).checkpoint()
+    members = join_lookup(texts, in_crowds.select("document").distinct(), ["document"], "inner")
+    loners = find_loners(members.dropDuplicates(["document"]), size, threshold)
+    staying = in_crowds.join(loners, "document", "left_anti").checkpoint()
+    elsewhere = banded.join(buckets.where(~F.col("is_crowd")), bucket)
+    return elsewhere.unionByName(staying.join(size_buckets(staying), bucket))
+
+
 def find_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -283,17 +361,8 @@ def find_near_duplicates(
     banded = distinct.select(
         "document", "shingles", F.posexplode(F.array(*band_hashes)).alias("band", "bucket")
     )
-    load = F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)
-    # The checkpoint also leaves Spark free to split the join on a crowded bucket.
-    buckets = (
-        banded.groupBy("band", "bucket")
-        .agg(F.count("*").alias("texts"), F.sum("shingles").alias("shingles"))
-        .where(F.col("texts") > 1)
-        .select("band", "bucket", F.least(F.ceil(load), "texts").cast("int").alias("blocks"))
-        .checkpoint()
-    )
     candidates = (
-        banded.join(buckets, ["band", "bucket"])
+        fill_buckets(banded, texts, shingle_words, threshold)
         .join(distinct.select("document", "copies", "signature"), "document")
         .withColumn("block", F.pmod(F.hash("document", "band"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -3,6 +3,10 @@
 A text's vector is the mean of the embeddings of all its byte n-grams, and a linear softmax turns it
 into probabilities. The model is trained by stochastic gradient descent on a bounded sample. Its
 confidence is then calibrated on texts that it has not seen, so that doubtful ones can be rejected.
+
+A softmax cannot say that a text is in none of its languages. The share of the text's subwords that
+are common in any of them can. It is calibrated against negatives: each language in turn plays the
+foreigner, by being measured with the subwords of the others alone.
 """
 
 import itertools
@@ -21,11 +25,32 @@ UNDETERMINED = "und"
 SUBWORD_BYTES = (2, 3, 4)
 BUCKET_BITS = 17
 MAX_LANGUAGES = 1000
+# The common subwords of a language are its most frequent ones that make up this share of its text.
+COMMON_SHARE = 0.9
+# The odds that a text is in a known language, before it is read.
+KNOWN_ODDS = 20
 
 # ASCII other than small letters says nothing about a language and reads as a space.
 LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).islower() else 32 for byte in range(256))
 
 
+class Familiarity(NamedTuple):
+    """The buckets of the ``common`` subwords, and how their share in a text speaks for it.
+
+    The log odds that its language is known rise by ``steepness * (share - cut)``, less for a text
+    of few subwords.
+    """
+
+    common: np.ndarray
+    cut: float = 0.0
+    steepness: float = 0.0
+    half_count: float = 1.0
+
+    def log_odds(self, familiar: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        surplus = (familiar - self.cut * counted) / (counted + self.half_count)
+        return np.log(KNOWN_ODDS) + self.steepness * surplus
+
+
 class LanguageModel(NamedTuple):
     """Logits are ``mean embedding @ output``, times ``sharpness * n / (n + half_length)``.
 
@@ -36,12 +61,25 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     embeddings: np.ndarray
     output: np.ndarray
+    familiarity: Familiarity
     sharpness: float = 1.0
     half_length: float = 0.0
 
 
-def subword_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Give, for each subword length, the bucket of the subword at every byte; and the bounds."""
+class Readings(NamedTuple):
+    """Per text: raw logits, length, and its subwords within words, all and the familiar ones."""
+
+    logits: np.ndarray
+    lengths: np.ndarray
+    familiar: np.ndarray
+    counted: np.ndarray
+
+
+def subword_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Give, for each subword length, the bucket of the subword at every byte; and the bounds.
+
+    Last comes whether the longest subword lies within one word, with at most a space at its ends.
+    """
     # The margins keep subwords from reaching into the next text.
     margins = [pa.scalar(margin, texts.type) for margin in ("   ", " ", "")]
     lowered = pc.utf8_lower(texts.fill_null(""))
@@ -52,29 +90,64 @@ def subword_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     for length in SUBWORD_BYTES:
         mixed = (four_bytes & np.uint32(256**length - 1)) * np.uint32(0x9E3779B1)
         buckets.append(mixed >> (32 - BUCKET_BITS))
-    return buckets, bounds
+    is_letter = np.frombuffer(letters, np.uint8) != 32
+    return buckets, bounds, is_letter[1:-2] & is_letter[2:-1]
 
 
-def raw_logits(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Give the uncalibrated logits of whole texts, and their lengths."""
-    logits, lengths = [], []
+def read_texts(model: LanguageModel, texts: pa.Array) -> Readings:
+    """Take the uncalibrated readings of whole texts."""
+    parts = []
     for rows in text_slices(texts, 2**17):
-        buckets, bounds = subword_buckets(texts[rows])
-        sums = np.zeros((len(model.embeddings), len(bounds) - 1))
+        buckets, bounds, in_word = subword_buckets(texts[rows])
+        sums, lengths = np.zeros((len(model.embeddings), len(bounds) - 1)), np.diff(bounds)
         for numbers in buckets:
             numbers = numbers.astype(np.intp)
             sums += [np.add.reduceat(row.take(numbers), bounds[:-1]) for row in model.embeddings]
-        lengths.append(np.diff(bounds))
-        logits.append((sums / (len(buckets) * lengths[-1])).T @ model.output)
-    return np.vstack(logits), np.concatenate(lengths)
+        marks = model.familiarity.common.take(numbers) & in_word, in_word
+        counts = (np.add.reduceat(marked, bounds[:-1], dtype=np.int32) for marked in marks)
+        parts.append(((sums / (len(buckets) * lengths)).T @ model.output, lengths, *counts))
+    return Readings(*map(np.concatenate, zip(*parts)))
 
 
-def log_probabilities(model: LanguageModel, logits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Calibrate the logits and normalise them."""
-    scaled = logits * (model.sharpness * lengths / (lengths + model.half_length))[:, None]
+def log_probabilities(model: LanguageModel, read: Readings) -> np.ndarray:
+    """Calibrate the logits and normalise them, as if the language were a known one."""
+    confidence = model.sharpness * read.lengths / (read.lengths + model.half_length)
+    scaled = read.logits * confidence[:, None]
     return scaled - np.logaddexp.reduce(scaled, axis=1, keepdims=True)
 
 
+def fit_familiarity(texts: list[str], targets: np.ndarray, kept_back: np.ndarray) -> Familiarity:
+    """Find each language's common subwords, and calibrate their share on the texts kept back."""
+    common = np.zeros((targets.max() + 1, 2**BUCKET_BITS), bool)
+
+    def word_buckets(number: int) -> np.ndarray:
+        buckets, _, in_word = subword_buckets(pa.array([texts[number]]))
+        return buckets[-1][in_word]
+
+    for language, own in enumerate(common):
+        numbers = np.flatnonzero((targets == language) & ~kept_back)
+        counts = np.bincount(np.concatenate([*map(word_buckets, numbers)]), minlength=len(own))
+        falling = np.sort(counts)[::-1]
+        least = falling[np.searchsorted(falling.cumsum(), COMMON_SHARE * falling.sum())]
+        own[:] = counts >= max(least, 1)
+    holders, tallies = common.sum(axis=0), []
+    for number in np.flatnonzero(kept_back):
+        buckets = word_buckets(number)
+        others = holders[buckets] - common[targets[number], buckets]
+        tallies.append((np.count_nonzero(holders[buckets]), np.count_nonzero(others), len(buckets)))
+    if not tallies:
+        return Familiarity(holders > 0)
+    at_home, abroad, counted = np.array(tallies).T
+
+    def loss(candidate: Familiarity) -> float:
+        native, foreign = (candidate.log_odds(found, counted) for found in (at_home, abroad))
+        return KNOWN_ODDS * np.logaddexp(0, -native).sum() + np.logaddexp(0, foreign).sum()
+
+    shapes = itertools.product(np.linspace(0, 0.95, 39), (5, 10, 20, 40), (1, 10, 30))
+    is_common = holders > 0
+    return min((Familiarity(is_common, *shape) for shape in shapes), key=loss)
+
+
 def sample_examples(docs: DataFrame, max_examples: int, max_bytes: int, seed: int) -> pa.Table:
     """Draw whole labelled texts, giving each language an equal share of both limits."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
@@ -148,7 +221,8 @@ def fit_language_model(
     """
     sample = sample_examples(docs, max_examples, max_bytes, seed).sort_by("lang")
     if not len(sample):
-        return LanguageModel([UNDETERMINED], np.zeros((1, 2**BUCKET_BITS)), np.zeros((1, 1)))
+        nothing = np.zeros((1, 2**BUCKET_BITS))
+        return LanguageModel([UNDETERMINED], nothing, np.zeros((1, 1)), Familiarity(nothing[0] > 0))
     languages, targets = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     kept_back = (np.arange(len(targets)) - np.searchsorted(targets, targets)) % 5 == 4
 
@@ -166,20 +240,21 @@ def fit_language_model(
     )
     # Only the directions that the output layer reads need to be averaged when texts are scored.
     directions, output = np.linalg.qr(output)
-    model = LanguageModel(languages.tolist(), directions.T @ embeddings.T, output)
+    familiarity = fit_familiarity(texts, targets, kept_back)
+    model = LanguageModel(languages.tolist(), directions.T @ embeddings.T, output, familiarity)
     if not kept_back.any():
         return model
 
-    logits, lengths = raw_logits(model, pa.array(itertools.compress(texts, kept_back)))
+    read = read_texts(model, pa.array(itertools.compress(texts, kept_back)))
     # Softened targets keep a sample without mistakes from asking for endless confidence.
-    doubt = 1 / (len(logits) + 2)
+    doubt = 1 / (kept_back.sum() + 2)
     wanted = np.eye(len(languages))[targets[kept_back]] * (1 - doubt) + doubt / len(languages)
     candidates = [
         model._replace(sharpness=sharpness, half_length=half_length)
         for sharpness in np.geomspace(0.1, 30, 25)
         for half_length in (0, 10, 30, 100, 300)
     ]
-    return max(candidates, key=lambda one: (wanted * log_probabilities(one, logits, lengths)).sum())
+    return max(candidates, key=lambda one: (wanted * log_probabilities(one, read)).sum())
 
 
 def identify_languages(
@@ -187,19 +262,22 @@ def identify_languages(
 ) -> DataFrame:
     """Add the likeliest language as ``lang_pred``, its probability as ``score``, and ``rejected``.
 
-    Texts are read whole, and rejected if the score is below ``min_confidence``. One that is null or
-    has no letter is ``und`` with score 0, and rejected. Of equally likely languages the first in
-    the alphabet wins. Every row is scored on its own, repeated ones too, from ``text`` alone;
-    columns with the new names are replaced.
+    The probability allows for languages that the model does not know. Texts are read whole, and
+    rejected if the score is below ``min_confidence``. One that is null or has no letter is ``und``
+    with score 0, and rejected. Of equally likely languages the first in the alphabet wins. Every
+    row is scored on its own, repeated ones too, from ``text`` alone, and no rows give no rows.
+    Columns with the new names are replaced.
     """
     # Its size is set by the buckets and dimensions: 8 MiB at most with the defaults.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("language string, score double")
     def likeliest(texts: pa.Array) -> pa.Array:
-        chances = log_probabilities(shared.value, *raw_logits(shared.value, texts))
+        read = read_texts(shared.value, texts)
+        chances = log_probabilities(shared.value, read)
+        known = -np.logaddexp(0, -shared.value.familiarity.log_odds(read.familiar, read.counted))
         names = pa.array(shared.value.languages).take(chances.argmax(axis=1))
-        scores = np.exp(chances.max(axis=1)).round(9)
+        scores = np.exp(chances.max(axis=1) + known).round(9)
         return pa.StructArray.from_arrays([names, scores], ["language", "score"])
 
     best = likeliest("text")

@@ -93,7 +93,10 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Add the ``statistics`` of each whole ``text``. Null is empty, and gives zeros."""
+    """Add the ``statistics`` of each whole ``text``, replacing a column of that name.
+
+    Null is empty, and gives zeros. Repeated rows are measured alike, and no rows give no rows.
+    """
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -188,7 +191,7 @@ def score_quality(measured: DataFrame, model: QualityModel | None) -> DataFrame:
     """Add the probability of label 1 as ``score``, from each row's ``statistics`` alone.
 
     Every row is scored, repeated ones and those of empty texts too, and equal texts score equally.
-    Without a model the score is one half. A column named ``score`` is replaced.
+    Without a model the score is one half. No rows give no rows, and a ``score`` column is replaced.
     """
     if model is None:
         return measured.withColumn("score", F.lit(0.5))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard.llm import languages
 from modelyard.llm.languages import (
     document_languages,
     fit_language_model,
@@ -15,6 +16,7 @@ from modelyard.llm.languages import (
     sample_examples,
 )
 from modelyard.llm.quality import (
+    SCORE_STEP,
     document_quality,
     fit_quality_model,
     isotonic_curve,
@@ -62,6 +64,46 @@ def test_languages_of_odd_rows_and_whole_texts(spark, small_dir):
     assert (by_id[22][0], by_id[23][0]) == ("de", "es")
 
 
+@pytest.mark.parametrize("known", ["en es fr", "de es fr", "de en fr", "de en es", "de en", "es"])
+def test_languages_that_were_not_learnt_are_rejected(spark, data_dir, known):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").where(F.col("text").rlike(r"\p{L}"))
+    is_known, held_out = F.col("lang").isin(known.split()), F.col("doc_id") % 2 == 1
+    model = fit_language_model(docs.where(is_known & ~held_out))
+    judged = identify_languages(docs.where(held_out), model)
+    rejected = dict(judged.groupBy(is_known).agg(F.avg(F.col("rejected").cast("int"))).collect())
+    assert rejected[False] >= 0.9 and rejected[True] <= 0.02
+
+
+def plain_language_scores(model, text):
+    """Average the embeddings and count the common subwords one subword at a time."""
+    letters = (f"   {text.lower()} ").encode().translate(languages.LETTERS_ONLY)
+    size, padded = len(letters), letters + b"   "
+
+    def bucket(start, length):
+        return int.from_bytes(padded[start : start + length], "little") * 0x9E3779B1 % 2**32 >> 15
+
+    buckets = [bucket(start, length) for start in range(size) for length in (2, 3, 4)]
+    logits = model.embeddings[:, buckets].astype(float).mean(axis=1) @ model.output
+    chances = np.exp(logits * model.sharpness * size / (size + model.half_length))
+    inner = [bucket(start, 4) for start in range(size) if b" " not in padded[start + 1 : start + 3]]
+    common, cut, steepness, half_count = model.familiarity
+    surplus = (common[inner].sum() - cut * len(inner)) / (len(inner) + half_count)
+    return chances / chances.sum() / (1 + np.exp(-steepness * surplus) / languages.KNOWN_ODDS)
+
+
+def test_language_scores_equal_a_plain_reading_and_ties_go_to_the_first(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where(F.col("text").rlike(r"\p{L}"))
+    model = fit_language_model(docs)
+    excerpts = docs.withColumn("text", F.concat(F.lit("a"), F.left("text", F.col("doc_id") % 90)))
+    for row in identify_languages(docs.union(excerpts), model).collect():
+        scores = plain_language_scores(model, row.text)
+        assert row.score == pytest.approx(scores.max(), abs=1e-4)
+        assert row.lang_pred == model.languages[scores.argmax()]
+
+    undecided = model._replace(output=0 * model.output)
+    assert {row.lang_pred for row in identify_languages(docs, undecided).collect()} == {"de"}
+
+
 def test_the_sample_is_bounded_and_keeps_rare_languages(spark):
     rows = [(f"common text {n}", "aa") for n in range(3000)] + [("rare", "bb"), ("x", None)] * 50
     sample = sample_examples(spark.createDataFrame(rows, ["text", "lang"]), 100, 2**20, seed=1)
@@ -109,6 +151,27 @@ def test_the_kernel_learns_a_ring_however_the_rows_are_partitioned(spark):
     assert scored.score.mean() == pytest.approx(inside.mean(), abs=0.005)
 
 
+def test_the_curve_comes_from_models_refitted_without_each_row(spark):
+    generator = np.random.default_rng(1)
+    points = generator.normal(size=(60, 2))
+    labels = (points[:, 0] + generator.normal(size=60) > 0).astype(float)
+    examples = spark.createDataFrame(pa.table({"statistics": list(points), "label": labels}))
+    model = fit_quality_model(examples, waves=16)
+    phases = (points - points.mean(axis=0)) @ model.frequencies
+    x = np.column_stack([np.cos(phases) / 4, np.sin(phases) / 4, np.ones(60)])
+
+    def ridge(rows):
+        return np.linalg.solve(x[rows].T @ x[rows] + 0.1 * np.eye(33), x[rows].T @ labels[rows])
+
+    left_out = np.array([x[row] @ ridge(np.arange(60) != row) for row in range(60)])
+    steps = pd.DataFrame({"rows": 1, "score": left_out, "label": labels})
+    knots, chances = isotonic_curve(steps.groupby(left_out // SCORE_STEP).sum().to_numpy())
+    scores = x @ ridge(np.arange(60))
+    expected = 0.999 * np.interp(scores, knots, chances) + 0.001 * (scores + 1) / 3
+    found = score_quality(examples, model).toArrow()["score"]
+    np.testing.assert_allclose(found, expected, atol=1e-6)
+
+
 def test_isotonic_curve_pools_violators():
     knots, chances = isotonic_curve([(2, 0.2, 0), (1, 0.3, 1), (3, 1.5, 1), (2, 1.8, 2)])
     assert knots == pytest.approx([0.1, 0.45, 0.9]) and chances == pytest.approx([0, 0.5, 1])

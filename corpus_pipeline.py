@@ -2,16 +2,25 @@
 
 Every stage takes all documents that the one before it kept. Its result is written as Parquet to
 shared storage and read again, so a lost executor never sets the work back by more than a stage.
+
+Every stage takes texts of any length and an empty table. It also sets the session's
+``BATCH_SETTING``, which must still hold when its result is written; ``run`` restores it at the end.
 """
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.decontamination import find_contamination
 from modelyard.llm.exact_duplicates import drop_duplicates, find_exact_duplicates
-from modelyard.llm.languages import fit_language_model, identify_languages
+from modelyard.llm.languages import (
+    UNDETERMINED,
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+)
 from modelyard.llm.near_duplicates import find_near_duplicates
 from modelyard.llm.packing import pack_documents
 from modelyard.storage import new_run_folder
@@ -21,32 +30,49 @@ from modelyard.storage import new_run_folder
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop the texts that are clearly none of them.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the texts that are clearly in none of the ``model``'s languages.
 
-    A text that is null or has no letter goes; one with a null ``lang`` is judged like any other.
-    If no document names a language, none is known and all go.
+    Without a model, one is learnt from the column ``lang``; a row with a null ``lang`` is judged
+    like any other, and repeated rows alike. If there is no such column or it names no language,
+    nothing can be judged foreign and the rows pass with a warning. A text that is null or has no
+    letter always goes.
     """
     spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    if model is None and "lang" in docs.columns:
+        model = fit_language_model(docs)
+    if model is None or model.languages == [UNDETERMINED]:
+        warnings.warn("No document names its language; none is dropped as foreign.", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select("text", F.struct("*").alias("row"))
-    judged = identify_languages(rows, fit_language_model(docs))
-    return judged.where(~F.col("rejected")).select("row.*")
+    return identify_languages(rows, model).where(~F.col("rejected")).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows whose texts differ at most in white space, keep one with the smallest id."""
+    """Of rows whose texts differ at most in white space, keep one with the smallest id.
+
+    A null text equals the empty one, a null id comes last, and of repeated rows one stays.
+    """
     spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return drop_duplicates(docs, find_exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows linked by sharing 80% of their five-word shingles, keep one with the smallest id."""
+    """Of rows linked by sharing 80% of their five-word shingles, keep one with the smallest id.
+
+    Null and blank texts are one group, a null id comes last, and of repeated rows one stays.
+    """
     spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return drop_duplicates(docs, find_near_duplicates(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that quote ten words of a benchmark item, or the whole of a shorter one."""
+    """Drop the texts that quote ten words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts quote nothing and stay. Repeated rows stay or go together.
+    """
     spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -54,7 +80,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts into sequences of 2,048 tokens, with the tokenizer in ``TOKENIZER_DIR``."""
+    """Pack the texts into sequences of 2,048 tokens, with the tokenizer in ``TOKENIZER_DIR``.
+
+    A null or empty text is the end token alone, a long one is cut into pieces, and each of repeated
+    rows is packed.
+    """
     spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     tokenizer_path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     pieces = pack_documents(docs, tokenizer_path, end_id=1, by_word=True)
@@ -70,18 +100,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    language_model: LanguageModel | None = None,
+) -> DataFrame:
     """Apply all stages to the ``documents`` table, and return the pieces of the sequences.
 
     Each stage writes a new folder of its name under ``output_dir``. All but the last keep every
-    column of the documents, whatever its name, and an empty table passes through as one.
+    column of the documents, whatever its name, and an empty table passes through as one. A fitted
+    ``language_model`` lets a corpus without labels be filtered by language.
     """
     output_dir = output_dir or new_run_folder(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     callers_setting = spark.conf.get(BATCH_SETTING)
     try:
         for name, stage in STAGES:
-            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+            options = {"model": language_model} if stage is keep_known_languages else {}
+            stage(spark, docs, sf_dir, **options).write.parquet(f"{output_dir}/{name}")
             docs = spark.read.parquet(f"{output_dir}/{name}")
     finally:
         spark.conf.set(BATCH_SETTING, callers_setting)

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose
+from modelyard.llm.languages import fit_language_model
+from tests.llm.corpus import documents, odd_rows, prose
 
 
 def write_inputs(spark, folder, rows, items):
@@ -43,4 +45,48 @@ def test_planted_and_odd_rows_leave_at_their_stage(spark, tmp_path):
 
 def test_empty_tables_pass_through(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    with pytest.warns(UserWarning, match="No document names its language"):
+        assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.fixture
+def own_session(spark):
+    """A stage that is called alone leaves its batch size set."""
+    return spark.newSession()
+
+
+def ids_of(docs):
+    return Counter(row.doc_id for row in docs.select("doc_id").collect())
+
+
+def test_an_unlabelled_corpus_passes_or_is_judged_by_a_given_model(own_session):
+    rows = [(1, prose(1, 200)), (2, prose(2, 200, "qrstuvwxyz")), (3, None), (4, "12")]
+    docs = documents(own_session, rows)
+    for unlabelled in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        with pytest.warns(UserWarning, match="No document names its language"):
+            kept = corpus_pipeline.keep_known_languages(own_session, unlabelled, "")
+        assert ids_of(kept) == {1: 1, 2: 1}
+
+    samples = documents(own_session, [(n, prose(10 + n, 900)) for n in range(60)])
+    model = fit_language_model(samples.withColumn("lang", F.lit("aa")))
+    assert ids_of(corpus_pipeline.keep_known_languages(own_session, docs, "", model)) == {1: 1}
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("exact_dedup", [2, 4, 5, None, None]),
+        ("jaccard_join", [2, 3, 4, 5, None, None, 9]),
+        ("decontamination", [8, 9]),
+        ("packing", []),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_on_its_own(own_session, tmp_path, name, dropped):
+    columns = write_inputs(own_session, tmp_path, odd_rows(), [(1, "Two words")])
+    docs = own_session.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](own_session, docs, str(tmp_path))
+    if name == "packing":
+        kept = kept.where(F.col("start") == 0)
+    else:
+        assert kept.columns == columns
+    assert ids_of(kept) == Counter(doc_id for doc_id, _ in odd_rows()) - Counter(dropped)

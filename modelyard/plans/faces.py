@@ -10,11 +10,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ShortType, StructType
 
-from modelyard.operators.neighbours import nearest_by_scan
+from modelyard.functions.draws import SEED
+from modelyard.operators.matrices import as_lists
+from modelyard.operators.neighbours import nearest_by_scan, nearest_in_cells
 from modelyard.plans.images import READABLE_IMAGES_SQL, image_status
 from modelyard.sources.schemas import IMAGE_ANNOTATIONS, IMAGE_FILES
 from modelyard.storage import ensure_checkpoint_dir, new_run_folder
@@ -167,6 +169,69 @@ def recognise_faces(frames: DataFrame, boxes: DataFrame, gallery: DataFrame) ->
     )
 
 
+def texture_keys(keys: int, bins_per_key: int, seed: int) -> Column:
+    """File a texture ``vector`` under several keys, each made of a few of the bins that it fills.
+
+    A bin is picked as the first in a random order that all textures share. Two textures so pick
+    the same one with a chance of the share of their bins that they have in common (Broder, 1997).
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def pick(textures: pa.Array) -> pa.Array:
+        generator, bins = np.random.default_rng(seed), textures.flatten().to_numpy()
+        starts = textures.offsets.to_numpy()[:-1] - textures.offsets[0].as_py()
+        found = np.tile(np.arange(keys), (len(textures), 1))
+        for key, _ in itertools.product(range(keys), range(bins_per_key)):
+            first = np.minimum.reduceat(generator.permutation(GRID**2 * CODES)[bins], starts)
+            found[:, key] = found[:, key] * (GRID**2 * CODES + 1) + first
+        return as_lists(found)
+
+    return pick("vector")
+
+
+def match_by_index(
+    faces: DataFrame, gallery: DataFrame, keys: int, bins_per_key: int, seed: int
+) -> DataFrame:
+    """Give each ``query_id`` the nearest of the portraits that share a key with it, if any does.
+
+    Only textures under a common key are brought together, and a crowded key is cut into tiles.
+    """
+    ensure_checkpoint_dir(faces.sparkSession)
+    cells = texture_keys(keys, bins_per_key, seed)
+    filed = (rows.withColumn("cells", cells).checkpoint() for rows in (faces, gallery))
+    return nearest_in_cells(*filed, 1, chi_square, decimals=6, tile_rows=1024)
+
+
+def face_recognition_indexed(
+    spark: SparkSession,
+    data_dir: str,
+    max_distance: float = 180.0,
+    keys: int = 128,
+    bins_per_key: int = 3,
+    seed: int = SEED,
+) -> DataFrame:
+    """Name the faces in camera frames from an index, without comparing each with every portrait.
+
+    Distances are exact, as in ``face_recognition``, but a face meets only the portraits with which
+    it shares one of its ``keys``. More keys miss fewer matches, and more ``bins_per_key`` compare
+    fewer strangers. A face with no such portrait within ``max_distance`` is unknown: it gets nulls.
+    """
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    annotations = spark.read.schema(IMAGE_ANNOTATIONS).parquet(
+        f"{data_dir}/image_annotations.parquet"
+    )
+    ensure_checkpoint_dir(spark)
+    boxes = detected_boxes(annotations)
+    crops = crop_faces(images.where(F.col("path").startswith("camera/")), boxes)
+    faces = describe_textures(crops).select(F.struct("path", *BOX).alias("query_id"), "vector")
+    faces = faces.checkpoint()
+    matches = match_by_index(faces, enrol_gallery(images, boxes), keys, bins_per_key, seed)
+    known = matches.where(F.col("distance") <= max_distance)
+    return faces.join(known, "query_id", "left").select(
+        "query_id.*", F.col("item_id").alias("gallery_path"), "person", "distance"
+    )
+
+
 def face_recognition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

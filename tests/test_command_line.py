@@ -31,6 +31,6 @@ def test_finding_the_jobs_imports_no_optional_package():
 import sys
 from modelyard.__main__ import find_jobs
 assert "load_delimited" in find_jobs()
-assert not {"modelyard.llm", "xxhash", "ahocorasick"} & set(sys.modules)
+assert not {"modelyard.llm", "xxhash", "tokenizers"} & set(sys.modules)
 """
     subprocess.run([sys.executable, "-c", script], check=True, timeout=120)

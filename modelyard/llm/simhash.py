@@ -100,7 +100,7 @@ def syndrome(word: Column) -> Column:
 
 
 def send_to_anchors(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Copy each ``fingerprint`` to every ``anchor`` in reach, and mark its ``home`` in each half."""
+    """Copy each ``fingerprint`` to every ``anchor`` in reach; one per half is its ``home``."""
     table = corrections(COVERING_RADIUS + max_distance // 2)
     flips = F.from_json(F.lit(str(table)), "array<array<bigint>>")
     halves = [F.shiftrightunsigned("fingerprint", shift) % 2**CODE_LENGTH for shift in (1, 33)]

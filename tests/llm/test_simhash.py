@@ -53,7 +53,8 @@ def test_odd_rows_equal_all_pairs(spark):
     found = simhash.find_similar_fingerprints(docs).checkpoint()
     actual = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found.collect()]
     assert sorted(actual, key=str) == sorted(plain_result(rows), key=str)
-    assert drop_duplicates(docs, found).count() == len(set(plain_components([a[1] for a in actual])))
+    components = set(plain_components([value for _, value, _ in actual]))
+    assert drop_duplicates(docs, found).count() == len(components)
 
 
 @pytest.mark.parametrize("distance, block_size", [(3, 1024), (3, 8), (1, 1024), (4, 1024)])
@@ -88,7 +89,7 @@ def test_a_family_with_a_third_of_the_rows(spark, without_broadcasts):
     assert actual == [(doc_id, first) for doc_id, _, first in plain_result(rows)]
 
 
-@pytest.mark.parametrize("text", [prose(1, 400), "a " * 900, "x" * 999, " " * 700 + "a b", "é" * 99])
+@pytest.mark.parametrize("text", [prose(1, 400), "a " * 900, "x" * 999, " " * 99 + "a b", "é" * 99])
 def test_blocks_hold_every_run_of_units_once(text):
     texts = pa.array(["first", text, None, "last"])
     for by_words, units in ((True, text.encode().split()), (False, text.encode())):

@@ -42,7 +42,8 @@ def _for_block(
     state = {name: np.append(values, np.zeros_like(vectors)) for name, values in state.items()}
     state["weights"] = np.append(layers.weights, vectors)
     nothing = as_lists(np.zeros((len(examples), layers.sizes[0]), np.float32))
-    return replace(layers, tuned_words=len(rows), **state), examples.append_column("inputs", nothing)
+    local = replace(layers, tuned_words=len(rows), **state)
+    return local, examples.append_column("inputs", nothing)
 
 
 def _train_block(

@@ -20,7 +20,7 @@ from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from modelyard.llm.texts import WHITE_SPACE, text_slices
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ranking import running_totals
-from modelyard.storage import ensure_checkpoint_dir
+from modelyard.storage import ensure_checkpoint_dir, new_run_folder
 
 DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATION_COST = 4, 3, 3, 3
 
@@ -324,3 +324,13 @@ def repair_report(segments: DataFrame) -> DataFrame:
         .sortWithinPartitions(*SEGMENT)
         .mapInArrow(lambda batches: as_batches(add_up(batches), layout, 4096), schema)
     )
+
+
+def conversation_repairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair all conversations, and report on each. Writes the repaired turns as ``segments``."""
+    output_dir = output_dir or new_run_folder(spark, "conversation_repairs")
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    repair_conversations(turns).write.parquet(f"{output_dir}/segments")
+    return repair_report(spark.read.parquet(f"{output_dir}/segments"))

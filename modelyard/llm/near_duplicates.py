@@ -11,6 +11,7 @@ small tasks, although counting its links still takes work in proportion to their
 
 Texts that merely share a template crowd into the same buckets. Before those are tiled, every text
 leaves them that has too many shingles of its own to reach the threshold with any of the others.
+The rest are parted into families by their rarest shingles, and each family gets its own buckets.
 """
 
 import math
@@ -20,7 +21,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import SEED
@@ -53,6 +54,8 @@ BLOCK_SHINGLES = 2**18
 PAIRS_AT_ONCE = 2**18
 # A bucket with more texts than this is a crowd.
 CROWD_TEXTS = 256
+# Keeps a share that is exactly at a bound from being rounded below it.
+ROUNDING = 1e-12
 
 TILE = ["band", "bucket", "low", "high"]
 TILE_SCHEMA = "band int, bucket bigint, low int, high int"
@@ -215,6 +218,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
+def distinct_shingles(
+    batches: Iterator[pa.RecordBatch], size: int
+) -> Iterator[tuple[pa.Array, pa.Table, np.ndarray]]:
+    """Yield a few documents at a time, each ``owner``'s hashed ``shingle``s, and their numbers."""
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        words = split_words(part["text"])
+        padded, starts, counts = shingle_starts(word_hashes(words.values), words.bounds, size)
+        shingles = window_hashes(padded, size)[starts].view(np.int64)
+        held = pa.table({"owner": spread(counts)[0], "shingle": shingles})
+        held = held.group_by(["owner", "shingle"], use_threads=False).aggregate([])
+        yield part["document"], held, np.bincount(held["owner"].to_numpy())
+
+
 def find_loners(texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """Name each ``document`` that shares less than ``threshold`` of its shingles with the others.
 
@@ -223,18 +239,12 @@ def find_loners(texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            words = split_words(part["text"])
-            padded, starts, counts = shingle_starts(word_hashes(words.values), words.bounds, size)
-            shingles = window_hashes(padded, size)[starts].view(np.int64)
-            held = pa.table({"owner": spread(counts)[0], "shingle": shingles})
-            held = held.group_by(["owner", "shingle"], use_threads=False).aggregate([])
-            totals = np.bincount(held["owner"].to_numpy())
+        for documents, held, totals in distinct_shingles(batches, size):
             # One row per shingle and part is enough to tell whether it has one holder.
             held = held.group_by("shingle", use_threads=False)
             for some in held.aggregate([("owner", "min"), ([], "count_all")]).to_batches():
                 owners = some["owner_min"].to_numpy()
-                columns = [some["shingle"], some["count_all"], part["document"].take(owners)]
+                columns = [some["shingle"], some["count_all"], documents.take(owners)]
                 names = ["shingle", "holders", "document", "total"]
                 yield pa.record_batch([*columns, totals[owners]], names)
 
@@ -253,6 +263,46 @@ def find_loners(texts: DataFrame, size: int, threshold: float) -> DataFrame:
     )
 
 
+def find_families(texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Part texts so that no link runs between two parts; names each ``document``'s as ``root``.
+
+    Take the shingles of each text from the rarest to the commonest. Two texts that link share so
+    many that the first of those comes early in both, and earlier still in the shorter text (Xiao et
+    al., 2008). Only such early shingles join texts into a family, and those of a template come
+    last. A family's smallest document is not listed. Shingles are compared by 64-bit hashes.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, held, totals in distinct_shingles(batches, size):
+            for some in held.to_batches():
+                owners = some["owner"].to_numpy()
+                columns = [documents.take(owners), some["shingle"], totals[owners]]
+                yield pa.record_batch(columns, ["document", "shingle", "total"])
+
+    # The shingles take ten times the room of their texts, so they are listed anew for each use.
+    held = texts.checkpoint().mapInArrow(
+        list_shingles, f"document {DOCUMENT_KEY}, shingle bigint, total bigint"
+    )
+    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("document").orderBy(F.desc("count"), "shingle")
+    # The most that a text can have in common with one that shares none of its rarer shingles.
+    reach = F.row_number().over(commonest_first) / F.col("total") + ROUNDING
+    early = (
+        join_lookup(held, shared, ["shingle"], "inner")
+        .select("document", "shingle", reach.alias("reach"))
+        .where(F.col("reach") >= threshold)
+        .checkpoint()
+    )
+    firsts = (
+        early.groupBy("shingle")
+        .agg(F.min("document").alias("root"), F.max("reach").alias("farthest"))
+        .where(F.col("farthest") >= 2 * threshold / (1 + threshold))
+        .drop("farthest")
+    )
+    edges = join_lookup(early, firsts, ["shingle"], "inner").select("document", "root")
+    return connected_components(edges)
+
+
 def size_buckets(banded: DataFrame) -> DataFrame:
     """Give the ``blocks`` of each bucket with two texts or more, and whether it ``is_crowd``."""
     load = F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)
@@ -277,10 +327,20 @@ def fill_buckets(banded: DataFrame, texts: DataFrame, size: int, threshold: floa
     crowds = buckets.where("is_crowd").select(*bucket)
     if crowds.isEmpty():
         return banded.join(buckets, bucket)
+
+    def texts_in(rows: DataFrame) -> DataFrame:
+        members = join_lookup(texts, rows.select("document").distinct(), ["document"], "inner")
+        return members.dropDuplicates(["document"])
+
     in_crowds = join_lookup(banded, crowds, bucket, "inner", stored=True).checkpoint()
-    members = join_lookup(texts, in_crowds.select("document").distinct(), ["document"], "inner")
-    loners = find_loners(members.dropDuplicates(["document"]), size, threshold)
-    staying = in_crowds.join(loners, "document", "left_anti").checkpoint()
+    loners = find_loners(texts_in(in_crowds), size, threshold)
+    company = in_crowds.join(loners, "document", "left_anti").checkpoint()
+    staying = (
+        company.join(find_families(texts_in(company), size, threshold), "document", "left")
+        .withColumn("bucket", F.xxhash64("bucket", F.coalesce("root", "document")))
+        .drop("root")
+        .checkpoint()
+    )
     elsewhere = banded.join(buckets.where(~F.col("is_crowd")), bucket)
     return elsewhere.unionByName(staying.join(size_buckets(staying), bucket))
 

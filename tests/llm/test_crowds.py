@@ -1,38 +1,73 @@
 """Near-duplicate search among texts that share a template, and components of long chains."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm import near_duplicates
+from modelyard.llm.texts import document_key
 from modelyard.storage import ensure_checkpoint_dir
 from tests.llm.corpus import documents, prose, words_of
 
 
-def templated(count):
-    """Texts that are half one template; the first ten have a near copy each."""
+def templated(count, copied=10):
+    """Texts that are half one template; the first ones have a near copy each."""
     rows = [(number, f"{prose(0, 60)} {prose(number + 1, 60)}") for number in range(count)]
-    return rows + [(-1 - number, f"{text} more") for number, text in rows[:10]]
+    return rows + [(-1 - number, f"{text} more") for number, text in rows[:copied]]
 
 
-def test_links_in_a_crowd_equal_all_pairs(spark, monkeypatch, without_broadcasts):
-    monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", 3)
-    # With 14 words of their own, texts have exactly 80% of their shingles in the template.
-    rows = templated(120) + [(500, prose(0, 60))]
-    rows += [(500 + extra, f"{prose(0, 60)} {prose(900 + extra, extra)}") for extra in range(1, 17)]
+def plain_links(rows):
+    """List for each text the others that it links with, from all pairs."""
     shingles = {
         doc_id: {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
         for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows)
     }
-    expected = {
-        doc_id: sum(len(own & other) / len(own | other) >= 0.8 for other in shingles.values()) - 1
+    return {
+        doc_id: [
+            other_id
+            for other_id, other in shingles.items()
+            if other_id != doc_id and len(own & other) / len(own | other) >= 0.8
+        ]
         for doc_id, own in shingles.items()
     }
+
+
+def test_links_in_a_crowd_equal_all_pairs(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", 3)
+    # With 14 words of their own, texts have exactly 80% of their shingles in the template.
+    rows = templated(120) + [(500, prose(0, 60))]
+    rows += [(500 + extra, f"{prose(0, 60)} {prose(900 + extra, extra)}") for extra in range(1, 17)]
+    expected = {doc_id: len(others) for doc_id, others in plain_links(rows).items()}
     found = near_duplicates.find_near_duplicates(documents(spark, rows)).select("doc_id", "n_links")
     assert dict(found.collect()) == expected and (expected[514], expected[515]) == (1, 0)
 
 
-@pytest.mark.parametrize("count", [1000, 4000])
-def test_candidates_grow_no_faster_than_the_texts(spark, monkeypatch, count):
+def test_no_link_runs_between_families(spark):
+    ensure_checkpoint_dir(spark)
+    # Each template has two texts of 45 shingles, which share 40 (a link, just) or 39 (none).
+    rows = []
+    for template in range(60):
+        own = 5 + template % 2
+        for side in range(2):
+            text = f"{prose(template, 49 - own)} {prose(1000 + len(rows), own)}"
+            rows.append((2 * template + side, text))
+    # Stretches of one text overlap in every proportion.
+    words, generator = prose(7000, 400).split(), random.Random(0)
+    for number in range(200, 400):
+        start = generator.randrange(340)
+        rows.append((number, " ".join(words[start : start + generator.randrange(10, 60)])))
+
+    texts = documents(spark, rows).select(document_key().alias("document"), "text")
+    found = near_duplicates.find_families(texts, 5, 0.8).select("document.id", "root.id")
+    family = {doc_id: doc_id for doc_id, _ in rows} | dict(found.collect())
+    links = [(doc_id, other) for doc_id, others in plain_links(rows).items() for other in others]
+    assert len(links) > 150 and all(family[doc_id] == family[other] for doc_id, other in links)
+    assert [family[doc_id] for doc_id in range(4)] == [0, 0, 2, 3]
+
+
+@pytest.mark.parametrize("count, copied", [(1000, 10), (4000, 10), (1000, 1000), (4000, 4000)])
+def test_candidates_grow_no_faster_than_the_texts(spark, monkeypatch, count, copied):
     monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", 16)
     fill_buckets, pairs = near_duplicates.fill_buckets, []
 
@@ -43,8 +78,10 @@ def test_candidates_grow_no_faster_than_the_texts(spark, monkeypatch, count):
         return filled
 
     monkeypatch.setattr(near_duplicates, "fill_buckets", count_pairs)
-    found = near_duplicates.find_near_duplicates(documents(spark, templated(count)))
-    assert found.where(~F.col("kept")).count() == 10 and pairs[0] < count
+    found = near_duplicates.find_near_duplicates(documents(spark, templated(count, copied)))
+    # A text meets its near copy in up to 40 bands, and strangers in buckets that are no crowd.
+    allowed = count if copied < count else 50 * copied
+    assert found.where(~F.col("kept")).count() == copied and pairs[0] < allowed
 
 
 def test_a_long_chain_is_one_component(spark):

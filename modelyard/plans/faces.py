@@ -8,7 +8,6 @@ import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +16,13 @@ from pyspark.sql.types import ArrayType, ShortType, StructType
 from modelyard.functions.draws import SEED
 from modelyard.operators.matrices import as_lists
 from modelyard.operators.neighbours import nearest_by_scan, nearest_in_cells
+from modelyard.operators.pixels import map_stacks, pick_pixels, pixel_grid
 from modelyard.plans.images import READABLE_IMAGES_SQL, image_status
 from modelyard.sources.schemas import IMAGE_ANNOTATIONS, IMAGE_FILES
 from modelyard.storage import ensure_checkpoint_dir, new_run_folder
 
 BOX = ["x", "y", "w", "h"]
+CROP_SIZE = ["crop_width", "crop_height"]
 GRID = 8
 CODES = 256
 # Thousandths of red, green and blue in a grey value.
@@ -42,30 +43,31 @@ def detected_boxes(annotations: DataFrame) -> DataFrame:
 def crop_faces(images: DataFrame, boxes: DataFrame) -> DataFrame:
     """Cut the part of each box that lies inside a readable image, as ``grey`` values."""
 
-    @F.pandas_udf("array<smallint>")
-    def cut(rows: pd.DataFrame) -> pd.Series:
-        crops = []
-        for row in rows.itertuples():
-            image = row.pixels.reshape(row.height, row.width, -1)
-            crop = image[max(row.y, 0) : row.y + row.h, max(row.x, 0) : row.x + row.w]
-            if crop.shape[2] == 3:
-                crop = (crop @ GREY_WEIGHTS + 500) // 1000
-            crops.append(crop.ravel().astype(np.int16))
-        return pd.Series(crops)
+    def cut_stack(
+        stack: np.ndarray, left: np.ndarray, top: np.ndarray, crop_width: int, crop_height: int
+    ) -> np.ndarray:
+        y, x = pixel_grid(crop_height, crop_width)
+        crops = pick_pixels(stack, top + y, left + x)
+        return (crops @ GREY_WEIGHTS + 500) // 1000 if crops.shape[3] == 3 else crops
 
+    @F.arrow_udf("array<smallint>")
+    def cut(rows: pa.Array) -> pa.Array:
+        return map_stacks(rows, cut_stack, alike=CROP_SIZE)
+
+    left, top = F.greatest("x", F.lit(0)), F.greatest("y", F.lit(0))
     right, bottom = F.col("x").cast("bigint") + F.col("w"), F.col("y").cast("bigint") + F.col("h")
-    crop_width = F.least(right, "width") - F.greatest("x", F.lit(0))
-    crop_height = F.least(bottom, "height") - F.greatest("y", F.lit(0))
+    crop_width, crop_height = F.least(right, "width") - left, F.least(bottom, "height") - top
+    corner = [left.alias("left"), top.alias("top")]
     return (
         images.where(image_status() == "ok")
         .join(boxes, "path")
         .where((crop_width > 0) & (crop_height > 0))
+        .withColumns({"crop_width": crop_width.cast("int"), "crop_height": crop_height.cast("int")})
         .select(
             "path",
             *BOX,
-            crop_width.cast("int").alias("crop_width"),
-            crop_height.cast("int").alias("crop_height"),
-            cut(F.struct("pixels", "height", "width", *BOX)).alias("grey"),
+            *CROP_SIZE,
+            cut(F.struct("pixels", "height", "width", *corner, *CROP_SIZE)).alias("grey"),
             "in_gallery",
             F.when(F.col("in_gallery"), F.split("path", "/")[1]).alias("person"),
         )
@@ -94,21 +96,21 @@ def describe_textures(crops: DataFrame) -> DataFrame:
     histograms themselves.
     """
 
-    def pattern_bins(grey: np.ndarray, width: int) -> np.ndarray:
-        image = grey.reshape(-1, width)
-        rows, columns = ((size - 2) // GRID * GRID for size in image.shape)
-        cell_rows, cell_columns = (np.arange(size) * GRID // size for size in (rows, columns))
-        bins = np.add.outer(cell_rows * GRID, cell_columns)
-        centres = image[1 : 1 + rows, 1 : 1 + columns]
-        for y, x in itertools.product(range(3), repeat=2):
-            if (y, x) != (1, 1):
-                bins = 2 * bins + (image[y : y + rows, x : x + columns] >= centres)
-        return bins.ravel().astype(np.int16)
+    def pattern_bins(stack: np.ndarray) -> np.ndarray:
+        grey = stack[..., 0]
+        rows, columns = ((size - 2) // GRID * GRID for size in grey.shape[1:])
+        y, x = pixel_grid(rows, columns)
+        bins = y * GRID // rows * GRID + x * GRID // columns
+        centres = grey[:, 1 : 1 + rows, 1 : 1 + columns]
+        for top, left in itertools.product(range(3), repeat=2):
+            if (top, left) != (1, 1):
+                bins = 2 * bins + (grey[:, top : top + rows, left : left + columns] >= centres)
+        return bins
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            textures = map(pattern_bins, np.asarray(batch["grey"]), np.asarray(batch["crop_width"]))
-            vectors = pa.array(textures, pa.list_(pa.int16()))
+            grey = batch.select(["grey", *CROP_SIZE]).rename_columns(["pixels", "width", "height"])
+            vectors = map_stacks(grey.to_struct_array(), pattern_bins)
             yield batch.drop_columns("grey").append_column("vector", vectors)
 
     schema = StructType([*crops.drop("grey").schema]).add("vector", ArrayType(ShortType()))

@@ -1,17 +1,16 @@
 """Preparing tables of decoded images: validation, labels, normalisation and augmentation.
 
 Random changes are drawn as columns from the image's path, so a copy is the same on every run and
-can be traced back. Moving the pixels is left to NumPy, in batches.
+can be traced back. Moving the pixels is left to NumPy, in stacks of equal shape.
 """
 
-import math
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import SEED, uniform
+from modelyard.operators.pixels import map_stacks, pick_pixels, pixel_grid
 from modelyard.sources.schemas import IMAGE_ANNOTATIONS, IMAGE_FILES
 from modelyard.storage import new_run_folder
 
@@ -169,17 +168,20 @@ def object_normalized_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_and_flip(images: DataFrame, seed: int, border: int = 4) -> DataFrame:
     """Cut each image anew from itself plus a reflected border, and mirror half of the results."""
 
-    def reflected(size: int, offset: int) -> np.ndarray:
-        return size - 1 - abs(size - 1 - abs(np.arange(size) + offset - border))
+    def reflected(positions: np.ndarray, size: int) -> np.ndarray:
+        return size - 1 - abs(size - 1 - abs(positions - border))
+
+    def crop_stack(
+        stack: np.ndarray, offset_x: np.ndarray, offset_y: np.ndarray, flipped: np.ndarray
+    ) -> np.ndarray:
+        _, height, width, _ = stack.shape
+        y, x = pixel_grid(height, width)
+        x = np.where(flipped, x[::-1], x)
+        return pick_pixels(stack, reflected(y + offset_y, height), reflected(x + offset_x, width))
 
-    @F.pandas_udf("array<smallint>")
-    def crop(rows: pd.DataFrame) -> pd.Series:
-        crops = []
-        for row in rows.itertuples():
-            image = row.pixels.reshape(row.height, row.width, -1)
-            y, x = reflected(row.height, row.offset_y), reflected(row.width, row.offset_x)
-            crops.append(image[y][:, x[::-1] if row.flipped else x].ravel())
-        return pd.Series(crops)
+    @F.arrow_udf("array<smallint>")
+    def crop(rows: pa.Array) -> pa.Array:
+        return map_stacks(rows, crop_stack)
 
     draws = {
         "offset_x": (uniform(seed, "offset x", "path") * (2 * border + 1)).cast("int"),
@@ -211,18 +213,25 @@ def turn_shift_and_flip(
     Each pixel takes the nearest source pixel; positions outside the image take the nearest edge.
     """
 
-    @F.pandas_udf("array<smallint>")
-    def move(rows: pd.DataFrame) -> pd.Series:
-        moved = []
-        for row in rows.itertuples():
-            middle_x, middle_y = (row.width - 1) / 2, (row.height - 1) / 2
-            u = np.arange(row.width)[:: -1 if row.flipped else 1] - middle_x - row.shift_x
-            v = np.arange(row.height)[:, None] - middle_y - row.shift_y
-            cos, sin = math.cos(math.radians(row.angle)), math.sin(math.radians(row.angle))
-            x = np.floor(middle_x + u * cos - v * sin + 0.5).clip(0, row.width - 1).astype(int)
-            y = np.floor(middle_y + u * sin + v * cos + 0.5).clip(0, row.height - 1).astype(int)
-            moved.append(row.pixels.reshape(row.height, row.width, -1)[y, x].ravel())
-        return pd.Series(moved)
+    def move_stack(
+        stack: np.ndarray,
+        angle: np.ndarray,
+        shift_x: np.ndarray,
+        shift_y: np.ndarray,
+        flipped: np.ndarray,
+    ) -> np.ndarray:
+        _, height, width, _ = stack.shape
+        middle_x, middle_y = (width - 1) / 2, (height - 1) / 2
+        y, x = pixel_grid(height, width)
+        u, v = np.where(flipped, x[::-1], x) - middle_x - shift_x, y - middle_y - shift_y
+        cos, sin = np.cos(np.radians(angle)), np.sin(np.radians(angle))
+        x = np.floor(middle_x + u * cos - v * sin + 0.5).clip(0, width - 1).astype(int)
+        y = np.floor(middle_y + u * sin + v * cos + 0.5).clip(0, height - 1).astype(int)
+        return pick_pixels(stack, y, x)
+
+    @F.arrow_udf("array<smallint>")
+    def move(rows: pa.Array) -> pa.Array:
+        return map_stacks(rows, move_stack)
 
     draws = {
         "angle": (2 * uniform(seed, "angle", "path") - 1) * max_degrees,

@@ -11,7 +11,8 @@ small tasks, although counting its links still takes work in proportion to their
 
 Texts that merely share a template crowd into the same buckets. Before those are tiled, every text
 leaves them that has too many shingles of its own to reach the threshold with any of the others.
-The rest are parted into families by their rarest shingles, and each family gets its own buckets.
+If crowds remain, their texts are parted into families by their rarest shingles, and each family
+gets its own buckets. These steps save work and change no link.
 """
 
 import math
@@ -57,7 +58,8 @@ CROWD_TEXTS = 256
 # Keeps a share that is exactly at a bound from being rounded below it.
 ROUNDING = 1e-12
 
-TILE = ["band", "bucket", "low", "high"]
+BUCKET = ["band", "bucket"]
+TILE = [*BUCKET, "low", "high"]
 TILE_SCHEMA = "band int, bucket bigint, low int, high int"
 
 
@@ -321,28 +323,52 @@ def size_buckets(banded: DataFrame) -> DataFrame:
     )
 
 
-def fill_buckets(banded: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+def loose_crowds(in_crowds: DataFrame, bands: int) -> DataFrame:
+    """List the crowds whose texts lie in a crowd in under half the ``bands``, on average.
+
+    Near copies stay together in most bands. Their pairs are links, so thinning them gains nothing.
+    """
+    return (
+        in_crowds.withColumn("crowds", F.count("*").over(Window.partitionBy("document")))
+        .groupBy(*BUCKET)
+        .agg(F.avg("crowds").alias("crowds"))
+        .where(F.col("crowds") < bands / 2)
+        .select(*BUCKET)
+        .checkpoint()
+    )
+
+
+def fill_buckets(
+    banded: DataFrame, bands: int, texts: DataFrame, size: int, threshold: float
+) -> DataFrame:
     """Give the ``banded`` rows that have company in their bucket, with its number of ``blocks``."""
-    buckets, bucket = size_buckets(banded), ["band", "bucket"]
-    crowds = buckets.where("is_crowd").select(*bucket)
-    if crowds.isEmpty():
-        return banded.join(buckets, bucket)
 
-    def texts_in(rows: DataFrame) -> DataFrame:
+    def rows_in(crowds: DataFrame) -> DataFrame:
+        return join_lookup(banded, crowds, BUCKET, "inner", stored=True)
+
+    def texts_of(rows: DataFrame) -> DataFrame:
         members = join_lookup(texts, rows.select("document").distinct(), ["document"], "inner")
         return members.dropDuplicates(["document"])
 
-    in_crowds = join_lookup(banded, crowds, bucket, "inner", stored=True).checkpoint()
-    loners = find_loners(texts_in(in_crowds), size, threshold)
-    company = in_crowds.join(loners, "document", "left_anti").checkpoint()
-    staying = (
-        company.join(find_families(texts_in(company), size, threshold), "document", "left")
-        .withColumn("bucket", F.xxhash64("bucket", F.coalesce("root", "document")))
-        .drop("root")
-        .checkpoint()
-    )
-    elsewhere = banded.join(buckets.where(~F.col("is_crowd")), bucket)
-    return elsewhere.unionByName(staying.join(size_buckets(staying), bucket))
+    buckets = size_buckets(banded)
+    crowds = buckets.where("is_crowd").select(*BUCKET)
+    if crowds.isEmpty() or (loose := loose_crowds(rows_in(crowds), bands)).isEmpty():
+        return banded.join(buckets, BUCKET)
+
+    in_crowds = rows_in(loose).checkpoint()
+    loners = find_loners(texts_of(in_crowds), size, threshold)
+    staying = in_crowds.join(loners, "document", "left_anti").checkpoint()
+    thinned = size_buckets(staying)
+    if not thinned.where("is_crowd").isEmpty():
+        staying = (
+            staying.join(find_families(texts_of(staying), size, threshold), "document", "left")
+            .withColumn("bucket", F.xxhash64("bucket", F.coalesce("root", "document")))
+            .drop("root")
+            .checkpoint()
+        )
+        thinned = size_buckets(staying)
+    elsewhere = banded.join(buckets.join(loose, BUCKET, "left_anti").checkpoint(), BUCKET)
+    return elsewhere.unionByName(staying.join(thinned, BUCKET))
 
 
 def find_near_duplicates(
@@ -422,7 +448,7 @@ def find_near_duplicates(
         "document", "shingles", F.posexplode(F.array(*band_hashes)).alias("band", "bucket")
     )
     candidates = (
-        fill_buckets(banded, texts, shingle_words, threshold)
+        fill_buckets(banded, len(band_hashes), texts, shingle_words, threshold)
         .join(distinct.select("document", "copies", "signature"), "document")
         .withColumn("block", F.pmod(F.hash("document", "band"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

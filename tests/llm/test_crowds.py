@@ -84,6 +84,14 @@ def test_candidates_grow_no_faster_than_the_texts(spark, monkeypatch, count, cop
     assert found.where(~F.col("kept")).count() == copied and pairs[0] < allowed
 
 
+def test_a_crowd_of_near_copies_is_not_thinned(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", 16)
+    monkeypatch.delattr(near_duplicates, "find_loners")
+    rows = [(number, f"{prose(0, 100)} {prose(number + 1, 3)}") for number in range(200)]
+    found = near_duplicates.find_near_duplicates(documents(spark, rows))
+    assert found.groupBy("class_id", "n_links").count().collect() == [(0, 199, 200)]
+
+
 def test_a_long_chain_is_one_component(spark):
     ensure_checkpoint_dir(spark)
     edges = spark.range(1, 3000).select("id", F.col("id") - 1).toDF("document", "root")

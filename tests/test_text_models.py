@@ -292,3 +292,13 @@ def test_enormous_words_of_one_length_match_only_if_they_are_close(spark):
         (1, 2, typos[0], entry),
         (2, 2, typos[1], entry),
     ]
+
+
+def test_subwords_part_at_every_unicode_space_and_at_no_other_control(spark):
+    known = {"[UNK]": 0, "[CLS]": 1, "[SEP]": 2, "a": 3, "##b": 4, "ος": 5, "!": 6}
+    spaces = "\t\n\v\f\r \x85\xa0      　"
+    expected = {f"{space}AB{space}{space}á!": [3, 4, 3, 6] for space in spaces}
+    expected |= {"a\x1fa": [0], "a​a": [0], "ΟΣ ΟΣ": [5, 5], "": [], " ": [], None: []}
+    texts = spark.createDataFrame(enumerate(expected), "review_id int, review string")
+    encoded = reviews.encode_subwords(texts, known).orderBy("review_id").collect()
+    assert [row.ids for row in encoded] == [[1, *pieces, 2] for pieces in expected.values()]

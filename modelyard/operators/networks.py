@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.matrices import as_lists, as_matrix, sum_over_partitions
+from modelyard.storage import was_saved
 
 ROLES = ("train", "validation", "holdout", "test")
 HISTORY_SCHEMA = "epoch int, role string, examples bigint, loss double, accuracy double"
@@ -154,7 +155,8 @@ def network_outputs(network: Network) -> Column:
 def save_network(spark: SparkSession, network: Network, path: str, **notes: object) -> None:
     """Write a network, with notes such as its metrics, as a Parquet table of one row."""
     row = pa.Table.from_pylist([{**vars(network), **notes}])
-    spark.createDataFrame(row).write.mode("overwrite").parquet(path)
+    # A folder without a table, as a write that was cut short leaves it, may be used again.
+    spark.createDataFrame(row).write.parquet(path, "error" if was_saved(spark, path) else "append")
 
 
 def load_network(saved: DataFrame) -> Network:

@@ -169,7 +169,7 @@ def review_word_vector_training(
     vectors = learn_word_vectors(token_lists, size, window, passes, seed)
 
     lines = vectors.select(F.concat_ws(" ", "word", F.col("vector").cast("array<string>")))
-    lines.write.mode("overwrite").text(f"{output_dir}/vectors/src")
+    lines.write.text(f"{output_dir}/vectors/src")
     components = vectors.select("*", F.posexplode("vector").alias("dim", "component"))
     return components.select("word", "dim", "word_count", "component")
 
@@ -274,7 +274,7 @@ def word_translation(
         if step % 25 == 0:
             losses.append((step, float(np.trace(mapping.T @ (xx @ mapping - 2 * xy) + yy))))
     losses = spark.createDataFrame(losses, "step int, mean_squared_distance double")
-    losses.write.mode("overwrite").parquet(f"{output_dir}/losses")
+    losses.write.parquet(f"{output_dir}/losses")
 
     test = pairs.where(F.col("list_name") == "pairs_test")
     mapped = test.select(
@@ -292,11 +292,11 @@ def word_translation(
         (1 - F.col("distance")).alias("cosine"),
         (F.col("item_id") == F.col("dst")).alias("correct"),
     )
-    translations.write.mode("overwrite").parquet(f"{output_dir}/translations")
+    translations.write.parquet(f"{output_dir}/translations")
     translations = spark.read.parquet(f"{output_dir}/translations")
 
     report = translations.agg(
         F.count("*").alias("test_pairs"), F.avg(F.col("correct").cast("int")).alias("accuracy")
     )
-    report.write.mode("overwrite").parquet(f"{output_dir}/report")
+    report.write.parquet(f"{output_dir}/report")
     return translations

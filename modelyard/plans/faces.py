@@ -250,14 +250,14 @@ def face_recognition(
     is_frame = F.col("path").startswith("camera/")
     files = images.where(F.col("path").startswith("faces/") | is_frame)
     rejected = files.select("path", image_status().alias("status")).where(F.col("status") != "ok")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    rejected.write.parquet(f"{output_dir}/rejected")
 
     boxes = detected_boxes(annotations)
-    enrol_gallery(images, boxes).write.mode("overwrite").parquet(f"{output_dir}/gallery")
+    enrol_gallery(images, boxes).write.parquet(f"{output_dir}/gallery")
     gallery = spark.read.parquet(f"{output_dir}/gallery")
 
     matches = recognise_faces(images.where(is_frame), boxes, gallery)
-    matches.write.mode("overwrite").parquet(f"{output_dir}/matches")
+    matches.write.parquet(f"{output_dir}/matches")
     return spark.read.parquet(f"{output_dir}/matches")
 
 

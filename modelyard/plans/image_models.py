@@ -69,7 +69,7 @@ def digit_predictions(
     files = images.where(F.col("path").startswith("digits/train/") | in_test)
     files = files.withColumn("status", image_status(DIGIT_SHAPE))
     rejected = files.where(F.col("status") != "ok").select("path", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    rejected.write.parquet(f"{output_dir}/rejected")
 
     side = F.when(uniform(seed, "holdout", "path") < 0.3, "holdout").otherwise("train")
     role = F.when(in_test, "test").when(F.col("label").between(0, 9), side).otherwise("unlabelled")
@@ -86,18 +86,18 @@ def digit_predictions(
     for network, measures in train_epochs(labelled, start, epochs, 0.01, batch_size=16, seed=seed):
         history += measures
     history = spark.createDataFrame(history, HISTORY_SCHEMA)
-    history.write.mode("overwrite").parquet(f"{output_dir}/history")
+    history.write.parquet(f"{output_dir}/history")
 
     digit = F.array_position("chances", F.array_max("chances")).cast("int") - 1
     scored = examples.withColumn("chances", network_outputs(network))
     scored = scored.select("path", "role", digit.alias("prediction"))
-    scored.write.mode("overwrite").parquet(f"{output_dir}/predictions")
+    scored.write.parquet(f"{output_dir}/predictions")
     predictions = spark.read.parquet(f"{output_dir}/predictions")
 
     submission = predictions.where(F.col("role") == "test").select(
         F.substring_index("path", "/", -1).alias("filename"), F.col("prediction").alias("label")
     )
-    submission.write.mode("overwrite").csv(f"{output_dir}/submission", header=True)
+    submission.write.csv(f"{output_dir}/submission", header=True)
     return predictions
 
 
@@ -177,7 +177,7 @@ def cat_logistic_descent(
     files = object_photos(images).where(F.col("split").isin("train", "test"))
     files = files.withColumn("status", image_status(PHOTO_SHAPE))
     rejected = files.where(F.col("status") != "ok").select("path", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    rejected.write.parquet(f"{output_dir}/rejected")
 
     photos = files.where(F.col("status") == "ok").select(
         "path",
@@ -199,7 +199,7 @@ def cat_logistic_descent(
             sums += [(exponent, step, *measured) for step, measured in enumerate(measures)]
 
     weights = spark.createDataFrame(finals, "rate_exponent int, weights array<double>, bias double")
-    weights.write.mode("overwrite").parquet(f"{output_dir}/weights")
+    weights.write.parquet(f"{output_dir}/weights")
     schema = "rate_exponent int, step int, loss double, train_hits double, test_hits double"
     curves = spark.createDataFrame(sums, schema).select(
         "rate_exponent",
@@ -208,7 +208,7 @@ def cat_logistic_descent(
         F.try_divide("train_hits", F.lit(train_rows)).alias("train_accuracy"),
         F.try_divide("test_hits", F.lit(test_rows)).alias("test_accuracy"),
     )
-    curves.write.mode("overwrite").parquet(f"{output_dir}/curves")
+    curves.write.parquet(f"{output_dir}/curves")
     return curves
 
 
@@ -285,7 +285,7 @@ def cat_dense_network(
     files = object_photos(images).where(F.col("split").isin("train", "test"))
     files = files.withColumn("status", image_status(PHOTO_SHAPE))
     rejected = files.where(F.col("status") != "ok").select("path", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    rejected.write.parquet(f"{output_dir}/rejected")
 
     examples = (
         files.where(F.col("status") == "ok")
@@ -308,7 +308,7 @@ def cat_dense_network(
     history = spark.createDataFrame(history, HISTORY_SCHEMA).join(
         area_under_roc(per_epoch, ["epoch", "role"]), ["epoch", "role"]
     )
-    history.write.mode("overwrite").parquet(f"{output_dir}/history")
+    history.write.parquet(f"{output_dir}/history")
 
     probability = F.element_at("scores", -1)
     predictions = scored.select(
@@ -318,7 +318,7 @@ def cat_dense_network(
         probability.alias("probability"),
         (probability > 0.5).cast("int").alias("prediction"),
     )
-    predictions.write.mode("overwrite").parquet(f"{output_dir}/predictions")
+    predictions.write.parquet(f"{output_dir}/predictions")
     return predictions
 
 
@@ -336,16 +336,13 @@ def object_classifier_best_epoch(
 
     A tenth of the train photos, 5,000 at most, is set aside for validation. Whenever their loss
     improves, the network is saved under ``models`` with its training state and history. A run that
-    finds saved models continues from the last, provided that photos and settings are the same. Also
-    writes the ``history`` and ``predictions``.
+    finds saved models continues from the last, provided that photos and settings are the same. Once
+    trained, it writes the ``history``, the ``rejected`` files and the ``predictions``.
     """
     output_dir = output_dir or new_run_folder(spark, "object_classifier_best_epoch")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     files = object_photos(images).where(F.col("split").isin("train", "test"))
     files = files.withColumn("status", image_status(PHOTO_SHAPE))
-    rejected = files.where(F.col("status") != "ok").select("path", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
-
     photos = partition_for_training(files.where(F.col("status") == "ok"), "path", rows_per_task=500)
     offered = photos.where(F.col("split") == "train")
     class_sizes = dict(offered.groupBy("class_name").count().take(MAX_CLASSES + 1))
@@ -403,7 +400,9 @@ def object_classifier_best_epoch(
                 history=history,
             )
     history = spark.createDataFrame(history, HISTORY_SCHEMA)
-    history.write.mode("overwrite").parquet(f"{output_dir}/history")
+    history.write.parquet(f"{output_dir}/history")
+    rejected = files.where(F.col("status") != "ok").select("path", "status")
+    rejected.write.parquet(f"{output_dir}/rejected")
 
     best = load_network(spark.read.parquet(models).orderBy(F.desc("epoch")))
     place = F.array_position("chances", F.array_max("chances")).cast("int")
@@ -414,7 +413,7 @@ def object_classifier_best_epoch(
         F.element_at(F.lit(classes), place).alias("predicted_class"),
         F.lit(best.epochs_done - 1).alias("best_epoch"),
     )
-    scored.write.mode("overwrite").parquet(f"{output_dir}/predictions")
+    scored.write.parquet(f"{output_dir}/predictions")
     return spark.read.parquet(f"{output_dir}/predictions")
 
 
@@ -443,7 +442,7 @@ def hand_sign_predictions(
     files = images.where(in_train | F.col("path").startswith("signs/test/"))
     files = files.withColumn("status", image_status(PHOTO_SHAPE))
     rejected = files.where(F.col("status") != "ok").select("path", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    rejected.write.parquet(f"{output_dir}/rejected")
 
     signs = files.where(F.col("status") == "ok").join(
         agreed_labels(annotations, "signs/"), "path", "left"
@@ -478,10 +477,10 @@ def hand_sign_predictions(
     report = spark.createDataFrame(
         [(True, accuracy), (False, plain[-1])], "with_copies boolean, test_accuracy double"
     )
-    report.write.mode("overwrite").parquet(f"{output_dir}/report")
+    report.write.parquet(f"{output_dir}/report")
     metrics = {"train_loss": fit.loss, "train_accuracy": fit.accuracy}
     test_accuracy = pa.scalar(accuracy, pa.float64())
     save_network(spark, network, f"{output_dir}/model", **metrics, test_accuracy=test_accuracy)
 
-    scored.write.mode("overwrite").parquet(f"{output_dir}/predictions")
+    scored.write.parquet(f"{output_dir}/predictions")
     return spark.read.parquet(f"{output_dir}/predictions")

@@ -103,9 +103,9 @@ def digit_training_set(
         F.transform("pixels", lambda value: value / 255).alias("pixels"),
         F.array(*[(F.col("label") == digit).cast("int") for digit in range(10)]).alias("target"),
     )
-    usable.write.mode("overwrite").parquet(f"{output_dir}/training_set")
+    usable.write.parquet(f"{output_dir}/training_set")
     rejected = digits.where(F.col("status") != "ok").select("path", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    rejected.write.parquet(f"{output_dir}/quarantine")
     digits.unpersist()
 
     brightness = F.aggregate("pixels", F.lit(0.0), lambda total, value: total + value)

@@ -107,12 +107,12 @@ def income_class_predictions(
         .select("row_id", "label", vector_to_array("probability")[1].alias("probability"))
         .withColumns(classes)
     )
-    scored.write.mode("overwrite").parquet(f"{output_dir}/predictions")
+    scored.write.parquet(f"{output_dir}/predictions")
     predictions = spark.read.parquet(f"{output_dir}/predictions")
 
     at_cutoffs = predictions.withColumn("cutoff", F.explode(F.lit([p / 100 for p in percents])))
     report = confusion_metrics(at_cutoffs, ["cutoff"], F.col("probability") > F.col("cutoff"))
-    report.write.mode("overwrite").parquet(f"{output_dir}/report")
+    report.write.parquet(f"{output_dir}/report")
     return predictions
 
 
@@ -133,7 +133,7 @@ def income_random_search(
     output_dir = output_dir or new_run_folder(spark, "income_random_search")
     records = spark.read.schema(CENSUS_RECORDS).parquet(f"{data_dir}/census_records.parquet")
     encoder = fit_boosting_encoder(records)
-    encoder.write.mode("overwrite").parquet(f"{output_dir}/encoder")
+    encoder.write.parquet(f"{output_dir}/encoder")
     train = boosting_inputs(records, encoder).where(F.col("split") == "train")
     examples = shuffle_groups(train, ["label"], "row_id", seed).select(
         "row_id", "features", "label", (F.col("position") % folds).alias("fold")
@@ -196,7 +196,7 @@ def income_random_search(
     fit_side_by_side(spark, run_trials, [([deepest], False), (others, True)])
     ranking = ranked(draws)
     model = refitted.get(ranking[0]) or boosting(ranking[0]).fit(examples)
-    model.write().overwrite().save(f"{output_dir}/model")
+    model.save(f"{output_dir}/model")
     return spark.createDataFrame(
         [(trial, *draws[trial], *rates[trial], place) for place, trial in enumerate(ranking, 1)],
         """trial int, max_depth int, learning_rate double, row_share double, column_share double,

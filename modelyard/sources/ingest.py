@@ -29,7 +29,7 @@ def ingest_passenger_files(
     table = passengers.withColumns(
         {"age_years": F.col("age").try_cast("int"), "ticket_number": numeric_ticket.cast("bigint")}
     )
-    table.write.mode("overwrite").partitionBy("split").parquet(f"{output_dir}/passengers")
+    table.write.partitionBy("split").parquet(f"{output_dir}/passengers")
 
     written = spark.read.schema(table.schema).parquet(f"{output_dir}/passengers")
     return written.select("passenger_id", "split", *table.drop("passenger_id", "split").columns)
@@ -84,7 +84,7 @@ def ingest_word_lists(
     word_lists = numbered.select(
         "list_name", (F.col("lines_so_far") - 1).cast("int").alias("line_no"), "line"
     )
-    word_lists.write.mode("overwrite").parquet(f"{output_dir}/word_lists")
+    word_lists.write.parquet(f"{output_dir}/word_lists")
     return spark.read.parquet(f"{output_dir}/word_lists")
 
 
@@ -111,9 +111,9 @@ def ingest_word_vector_files(
 
     lang = F.regexp_extract("file", "/(?:lang=)?([^/]+)/[^/]+$", 1)
     vectors = parsed.where(complete).select("word", lang.alias("lang"), "vector")
-    vectors.write.mode("overwrite").parquet(f"{output_dir}/word_vectors")
+    vectors.write.parquet(f"{output_dir}/word_vectors")
     rejected = parsed.where(~complete).select("file", "line", numbers.alias("numbers"))
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    rejected.write.parquet(f"{output_dir}/rejected")
     parsed.unpersist()
     return spark.read.parquet(f"{output_dir}/word_vectors")
 
@@ -143,10 +143,10 @@ def ingest_image_folders(
         )
     )
     # A task reads only a few dozen small files; rebalancing spares the table the same splinters.
-    files.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/images")
+    files.hint("rebalance").write.parquet(f"{output_dir}/images")
     files = spark.read.parquet(f"{output_dir}/images")
     decoded = F.col("height") > 0
-    files.where(~decoded).select("path").write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    files.where(~decoded).select("path").write.parquet(f"{output_dir}/rejected")
 
     @F.arrow_udf("array<bigint>")
     def colour_sums(contents: pa.Array, channel_counts: pa.Array) -> pa.Array:

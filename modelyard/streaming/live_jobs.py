@@ -7,8 +7,9 @@ model and goes on from its ``progress`` log. With a ``trigger`` such as
 ``{"processingTime": "1 minute"}`` it keeps running instead. Until the first file arrives, the
 result is empty.
 
-Spark repeats a batch that was cut short. Every write here replaces what an earlier attempt at the
-same batch left behind, so no row is lost or doubled.
+Spark repeats a batch that was cut short. Every write here is a new version, which supersedes what
+an earlier attempt at the same batch left behind, so no row is lost or doubled. Read the tables with
+``sources.versions.read_newest``.
 """
 
 from collections.abc import Mapping
@@ -45,6 +46,7 @@ from modelyard.sources.schemas import (
     WORD_LISTS,
     WORD_VECTORS,
 )
+from modelyard.sources.versions import read_newest, write_version
 from modelyard.storage import ensure_checkpoint_dir, new_run_folder, was_saved
 from modelyard.streaming.scoring import FILES_PER_BATCH, UNTIL_CAUGHT_UP
 
@@ -58,7 +60,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def add_spend_means(purchases: DataFrame, model_dir: str, overall_mean: float | None) -> DataFrame:
     """Add the saved mean spend of each row's user and product; the overall mean if they are new."""
     for entity in ("user", "product"):
-        means = purchases.sparkSession.read.parquet(f"{model_dir}/{entity}_means")
+        means = read_newest(purchases.sparkSession, f"{model_dir}/{entity}_means")
         purchases = join_lookup(purchases, means, [f"{entity}_id"], stored=True).withColumn(
             f"{entity}_mean", F.coalesce(f"{entity}_mean", F.lit(overall_mean))
         )
@@ -69,7 +71,7 @@ def save_spend_model(labelled: DataFrame, model_dir: str) -> None:
     """Save the mean spend per user and product, and the amounts' least-squares ``fit`` on them."""
     for entity in ("user", "product"):
         means = labelled.groupBy(f"{entity}_id").agg(F.avg("purchase").alias(f"{entity}_mean"))
-        means.write.mode("overwrite").parquet(f"{model_dir}/{entity}_means")
+        write_version(means.write.parquet, f"{model_dir}/{entity}_means")
 
     columns = ["user_mean", "product_mean", "purchase"]
     mean, covariances = (
@@ -91,7 +93,7 @@ def save_spend_model(labelled: DataFrame, model_dir: str) -> None:
     schema = """overall_mean double, user_weight double, product_weight double, intercept double,
         train_rmse double"""
     fit_table = labelled.sparkSession.createDataFrame([fit], schema)
-    fit_table.repartition(1).write.mode("overwrite").parquet(f"{model_dir}/fit")
+    write_version(fit_table.repartition(1).write.parquet, f"{model_dir}/fit")
 
 
 def purchase_scoring_stream(
@@ -108,7 +110,7 @@ def purchase_scoring_stream(
     if not was_saved(spark, f"{model_dir}/fit"):
         purchases = spark.read.schema(PURCHASES).parquet(f"{data_dir}/purchases.parquet")
         save_spend_model(purchases.select(*ids, "purchase").dropna(subset="purchase"), model_dir)
-    fit = spark.read.parquet(f"{model_dir}/fit").first()
+    fit = read_newest(spark, f"{model_dir}/fit").first()
     prediction = (
         F.col("user_mean") * F.lit(fit.user_weight)
         + F.col("product_mean") * F.lit(fit.product_weight)
@@ -119,7 +121,7 @@ def purchase_scoring_stream(
         scored = add_spend_means(batch, model_dir, fit.overall_mean).select(
             "row_id", "user_mean", "product_mean", prediction.alias("prediction")
         )
-        scored.write.mode("overwrite").parquet(f"{output_dir}/predictions/batch_id={batch_id}")
+        write_version(scored.write.parquet, f"{output_dir}/predictions/batch_id={batch_id}")
 
     stream = (
         spark.readStream.schema(PURCHASES)
@@ -135,7 +137,7 @@ def purchase_scoring_stream(
     if not was_saved(spark, f"{output_dir}/predictions"):
         schema = "row_id bigint, user_mean double, product_mean double, prediction double"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{output_dir}/predictions").drop("batch_id")
+    return read_newest(spark, f"{output_dir}/predictions", per=["batch_id"])
 
 
 def review_sentiment_stream(
@@ -153,15 +155,15 @@ def review_sentiment_stream(
     if not was_saved(spark, f"{model_dir}/prior"):
         reviews = spark.read.schema(REVIEWS).parquet(f"{data_dir}/reviews.parquet")
         fitted = fit_word_table(review_words(reviews, lexicon))
-        fitted.write.mode("overwrite").parquet(f"{model_dir}/word_table")
-        fit_log_prior(reviews).write.mode("overwrite").parquet(f"{model_dir}/prior")
-    word_table = spark.read.parquet(f"{model_dir}/word_table")
-    log_prior = spark.read.parquet(f"{model_dir}/prior").first().log_prior
+        write_version(fitted.write.parquet, f"{model_dir}/word_table")
+        write_version(fit_log_prior(reviews).write.parquet, f"{model_dir}/prior")
+    word_table = read_newest(spark, f"{model_dir}/word_table")
+    log_prior = read_newest(spark, f"{model_dir}/prior").first().log_prior
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         scored = score_words(review_words(batch, lexicon), word_table, log_prior)
         scored = scored.select("review_id", "score", "prediction")
-        scored.write.mode("overwrite").parquet(f"{output_dir}/scores/batch_id={batch_id}")
+        write_version(scored.write.parquet, f"{output_dir}/scores/batch_id={batch_id}")
 
     stream = (
         spark.readStream.schema(REVIEWS)
@@ -176,7 +178,7 @@ def review_sentiment_stream(
     if not was_saved(spark, f"{output_dir}/scores"):
         schema = "review_id bigint, score double, prediction int"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{output_dir}/scores").drop("batch_id")
+    return read_newest(spark, f"{output_dir}/scores", per=["batch_id"])
 
 
 def camera_face_stream(
@@ -196,8 +198,8 @@ def camera_face_stream(
     boxes = detected_boxes(annotations).checkpoint()
     if not was_saved(spark, f"{output_dir}/gallery"):
         images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
-        enrol_gallery(images, boxes).write.mode("overwrite").parquet(f"{output_dir}/gallery")
-    gallery = spark.read.parquet(f"{output_dir}/gallery")
+        write_version(enrol_gallery(images, boxes).write.parquet, f"{output_dir}/gallery")
+    gallery = read_newest(spark, f"{output_dir}/gallery")
 
     def recognise_batch(frames: DataFrame, batch_id: int) -> None:
         left_to_right = F.sort_array(F.collect_list(F.struct(*BOX, "person")))
@@ -215,7 +217,7 @@ def camera_face_stream(
             .join(seen, "path", "left")
             .fillna({"faces": 0, "persons": ""})
         )
-        sightings.write.mode("overwrite").parquet(f"{output_dir}/sightings/batch_id={batch_id}")
+        write_version(sightings.write.parquet, f"{output_dir}/sightings/batch_id={batch_id}")
 
     stream = (
         spark.readStream.schema(IMAGE_FILES)
@@ -230,7 +232,7 @@ def camera_face_stream(
     if not was_saved(spark, f"{output_dir}/sightings"):
         schema = "path string, readable boolean, faces int, persons string, best_distance double"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{output_dir}/sightings").drop("batch_id")
+    return read_newest(spark, f"{output_dir}/sightings", per=["batch_id"])
 
 
 # Results that are kept up to date
@@ -246,7 +248,7 @@ def post_search_stream(
 ) -> DataFrame:
     """Keep in ``best_matches`` the most similar post so far for each of the ``searches``.
 
-    Each batch merges its winners into the previous one of the table's ``versions``, so a crash
+    Each batch merges its winners with those of the batch before into a new version, so a crash
     cannot lose earlier matches. Keeping a maximum needs no memory of the posts seen, and repeats
     and delays do no harm.
     """
@@ -259,14 +261,12 @@ def post_search_stream(
     def upsert_batch(deliveries: DataFrame, batch_id: int) -> None:
         contenders = search_posts(deliveries, known, searches, top=1).drop("place")
         if batch_id > 0:
-            holders = spark.read.parquet(f"{output_dir}/versions/{batch_id - 1}")
+            holders = read_newest(spark, f"{output_dir}/best_matches/batch_id={batch_id - 1}")
             contenders = contenders.unionByName(holders)
         best = F.min_by(F.struct("post_id", "cosine"), F.struct(-F.round("cosine", 9), "post_id"))
         merged = contenders.groupBy("search_no").agg(best.alias("best"))
-
-        version = f"{output_dir}/versions/{batch_id}"
-        merged.select("search_no", "best.*").write.mode("overwrite").parquet(version)
-        spark.read.parquet(version).write.mode("overwrite").parquet(f"{output_dir}/best_matches")
+        merged = merged.select("search_no", "best.*")
+        write_version(merged.write.parquet, f"{output_dir}/best_matches/batch_id={batch_id}")
 
     stream = (
         spark.readStream.schema(POSTS)
@@ -280,7 +280,7 @@ def post_search_stream(
     if not was_saved(spark, f"{output_dir}/best_matches"):
         schema = "search_no int, post_id bigint, cosine double"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{output_dir}/best_matches")
+    return read_newest(spark, f"{output_dir}/best_matches")
 
 
 def training_history_stream(
@@ -305,9 +305,8 @@ def training_history_stream(
     history = summarise_phases(grade_outputs(outputs))
 
     def upsert_batch(changed: DataFrame, batch_id: int) -> None:
-        # The key is also the partitioning, so this replaces just the rows that have changed.
-        writer = changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*PHASE).parquet(f"{output_dir}/history")
+        # A batch holds just the rows that have changed, and these supersede their earlier states.
+        write_version(changed.write.parquet, f"{output_dir}/history/batch_id={batch_id}")
 
     stream = (
         history.writeStream.outputMode("update")
@@ -325,8 +324,7 @@ def training_history_stream(
     query.awaitTermination()
     if not was_saved(spark, f"{output_dir}/history"):
         return spark.createDataFrame([], history.schema)
-    written = spark.read.schema(history.schema).parquet(f"{output_dir}/history")
-    return written.select(*history.columns)
+    return read_newest(spark, f"{output_dir}/history", per=PHASE)
 
 
 # The same results in DuckDB's SQL; the tests compare the jobs with these.

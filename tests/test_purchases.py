@@ -55,12 +55,13 @@ def test_any_aggregate_can_be_applied_to_groups_of_any_size(spark):
     assert dict(means.collect()) == {1: 4, None: 5, 7: 99_999.5}
 
 
-def test_a_second_baseline_replaces_the_first(spark, small_dir, odd_dir, tmp_path):
-    purchase_models.purchase_baseline_submission(spark, small_dir, str(tmp_path))
-    purchase_models.purchase_baseline_submission(spark, odd_dir, str(tmp_path))
-    submission = read_csv_folder(tmp_path / "submission")
-    assert list(submission) == ["User_ID", "Product_ID", "Purchase"]
-    assert len(submission) == pd.read_parquet(f"{odd_dir}/purchases.parquet").purchase.isna().sum()
+def test_a_second_baseline_supersedes_the_first(spark, small_dir, odd_dir, tmp_path):
+    for version, folder in enumerate([small_dir, odd_dir]):
+        result = purchase_models.purchase_baseline_submission(spark, folder, str(tmp_path))
+        submission = read_csv_folder(tmp_path / "submission" / f"version={version}")
+        assert list(submission) == ["User_ID", "Product_ID", "Purchase"]
+        unlabelled = pd.read_parquet(f"{folder}/purchases.parquet").purchase.isna().sum()
+        assert len(submission) == result.count() == unlabelled
 
 
 def test_forecast_beats_the_mean_and_writes_its_files(spark, data_dir, table, tmp_path):

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import uniform
 from modelyard.operators import training
+from modelyard.plans import purchase_models
 from modelyard.storage import ensure_checkpoint_dir
 
 
@@ -34,3 +36,14 @@ def test_pooled_rows_teach_the_same_trees_as_single_ones(spark, trees):
     )
     assert len(set(expected)) >= 4
     np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_stacking_stores_its_predictors_once(spark, small_dir, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(
+        frame, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows)
+    )
+    base_models = [LinearRegression(regParam=1.0)]
+    purchase_models.purchase_stacked_ensemble(spark, small_dir, base_models=base_models)
+    assert sum("features" in columns or "age_code" in columns for columns in stored) == 1

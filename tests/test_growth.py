@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from modelyard.functions.draws import uniform
-from modelyard.operators import training
+from modelyard.functions.draws import row_seed, uniform
+from modelyard.operators import bagging, training
 from modelyard.plans import purchase_models
 from modelyard.storage import ensure_checkpoint_dir
 
@@ -47,3 +47,12 @@ def test_stacking_stores_its_predictors_once(spark, small_dir, monkeypatch):
     base_models = [LinearRegression(regParam=1.0)]
     purchase_models.purchase_stacked_ensemble(spark, small_dir, base_models=base_models)
     assert sum("features" in columns or "age_code" in columns for columns in stored) == 1
+
+
+def test_draws_by_the_batch_equal_those_row_by_row(spark):
+    rows = spark.range(-150, 150).select(F.nullif("id", F.lit(7)).alias("key"), "id")
+    seeds = rows.orderBy("id").select(row_seed(5, "bootstrap", "key")).toArrow().column(0)
+    pairs = rows.withColumn("tree", F.explode(F.sequence(F.lit(128), F.lit(327))))
+    single = pairs.orderBy("id", "tree").select(bagging.times_drawn(5, "key", "tree")).toArrow()
+    found = bagging.times_drawn_matrix(seeds.combine_chunks(), range(128, 328))
+    assert found.ravel().tolist() == single.column(0).to_pylist() and found.max() > 5

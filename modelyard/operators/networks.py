@@ -152,6 +152,23 @@ def network_outputs(network: Network) -> Column:
     return outputs("inputs")
 
 
+def class_chances(networks: list[Network], target: int) -> Column:
+    """Give the probability that each of several classifiers assigns to one class of ``inputs``.
+
+    They share one Python worker per task, where ``network_outputs`` would start one for each.
+    """
+    no_state = np.empty(0)
+    models = [replace(network, velocity=no_state, energy=no_state) for network in networks]
+
+    @F.arrow_udf("array<double>")
+    def chances(inputs: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"inputs": inputs})
+        outputs = (predict(model, model.weights.astype(np.float64), batch) for model in models)
+        return as_lists(np.column_stack([as_matrix(output)[:, target] for output in outputs]))
+
+    return chances("inputs")
+
+
 def save_network(spark: SparkSession, network: Network, path: str, **notes: object) -> None:
     """Write a network, with notes such as its metrics, as a Parquet table of one row."""
     row = pa.Table.from_pylist([{**vars(network), **notes}])

@@ -18,6 +18,7 @@ from modelyard.operators.evaluation import area_under_roc
 from modelyard.operators.matrices import as_lists, as_matrix, sum_over_partitions
 from modelyard.operators.networks import (
     HISTORY_SCHEMA,
+    class_chances,
     load_network,
     network_outputs,
     new_network,
@@ -301,7 +302,7 @@ def cat_dense_network(
         history += measures
 
     # The AUC needs all scores in order, so one more pass scores with the network of every epoch.
-    scores = F.array(*[network_outputs(network)[1] for network in networks])
+    scores = class_chances(networks, target=1)
     scored = examples.select("path", "role", F.col("target").alias("label"), scores.alias("scores"))
     scored = scored.checkpoint()
     per_epoch = scored.select("role", "label", F.posexplode("scores").alias("epoch", "score"))

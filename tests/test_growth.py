@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import row_seed, uniform
-from modelyard.operators import bagging, training
+from modelyard.operators import bagging, networks, training
 from modelyard.plans import purchase_models
 from modelyard.storage import ensure_checkpoint_dir
 
@@ -56,3 +56,14 @@ def test_draws_by_the_batch_equal_those_row_by_row(spark):
     single = pairs.orderBy("id", "tree").select(bagging.times_drawn(5, "key", "tree")).toArrow()
     found = bagging.times_drawn_matrix(seeds.combine_chunks(), range(128, 328))
     assert found.ravel().tolist() == single.column(0).to_pylist() and found.max() > 5
+
+
+def test_many_networks_score_in_one_python_step(spark, capsys):
+    models = [networks.new_network([2, 3, 2], seed) for seed in range(3)]
+    rows = spark.range(20, numPartitions=1).select(F.array("id", F.lit(1)).alias("inputs"))
+    together = rows.select(networks.class_chances(models, target=1))
+    apart = rows.select(F.array(*[networks.network_outputs(model)[1] for model in models]))
+    assert together.collect() == apart.collect()
+    rows.select(networks.class_chances(models, target=1)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.draws import row_seed, uniform
 from modelyard.operators import bagging, networks, training
-from modelyard.plans import purchase_models
+from modelyard.plans import purchase_models, reviews
 from modelyard.storage import ensure_checkpoint_dir
 
 
@@ -67,3 +67,12 @@ def test_many_networks_score_in_one_python_step(spark, capsys):
     rows.select(networks.class_chances(models, target=1)).explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_more_terms_are_weighted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reviews, "WORDS_PER_TASK", 100)
+    terms = F.lit(list("abcdefghij"))
+    term_lists = spark.range(400).select(F.col("id").alias("review_id"), terms.alias("terms"))
+    weights = reviews.tfidf_weights(term_lists, reviews.fit_idf(term_lists))
+    per_task = weights.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 4000 and per_task.max() <= 250

@@ -1,9 +1,10 @@
 """A cosine index of random hyperplanes, stored so that a search reads only the buckets it probes.
 
-A ``cell`` numbers a bucket of one hash table. Entries carry their vector, so a search needs no
-second lookup; the price is a copy of it per table. Neighbouring cells share a folder, a ``shelf``,
-as long as they are small. Shelves are pruned by their names, and cells within one by the sorted
-files' statistics. In a large index every cell has a shelf of its own.
+A ``cell`` numbers a bucket of one hash table. A vector is stored once, in its cell of the first
+table; its entries in all tables name that ``home``. A search reads the entries of the cells that it
+probes, and then the vectors in the homes that these name. Neighbouring cells share a folder, a
+``shelf``, as long as they are small. Shelves are pruned by their names, and cells within one by the
+sorted files' statistics. In a large index every cell has a shelf of its own.
 """
 
 import math
@@ -17,7 +18,8 @@ from modelyard.operators.joins import join_lookup
 from modelyard.operators.matrices import as_lists, as_matrix
 from modelyard.operators.neighbours import unit_rows
 
-ENTRIES = "cell int, item_id bigint, vector array<double>, shelf int"
+ENTRIES = "cell int, item_id bigint, home int, shelf int"
+VECTORS = "cell int, item_id bigint, vector array<double>, shelf int"
 SHELF_ENTRIES = 100_000
 
 
@@ -66,16 +68,22 @@ def write_buckets(
     per_cell = max(index.count(), 1) / 2**bits
     cells_per_shelf = 2 ** int(np.clip(math.log2(shelf_entries / per_cell), 0, bits))
     cell = (F.col("table_no") * 2**bits + F.col("bucket")).cast("int")
-    (
-        index.where(F.exists("vector", lambda component: component != 0))
-        .select("item_id", "vector", F.posexplode("buckets").alias("table_no", "bucket"))
-        .select(cell.alias("cell"), "item_id", F.col("vector").cast("array<double>"))
-        .withColumn("shelf", F.floor(F.col("cell") / cells_per_shelf).cast("int"))
-        .repartitionByRange("cell", "item_id")
-        .sortWithinPartitions("shelf", "cell", "item_id")
-        .write.partitionBy("shelf")
-        .parquet(f"{path}/entries")
-    )
+    items = index.where(F.exists("vector", lambda component: component != 0))
+    items = items.withColumn("home", F.col("buckets")[0].cast("int"))
+    entries = items.select("item_id", "home", F.posexplode("buckets").alias("table_no", "bucket"))
+    vector = F.col("vector").cast("array<double>")
+    tables = {
+        "entries": entries.select(cell.alias("cell"), "item_id", "home"),
+        "vectors": items.select(F.col("home").alias("cell"), "item_id", vector),
+    }
+    for name, rows in tables.items():
+        (
+            rows.withColumn("shelf", F.floor(F.col("cell") / cells_per_shelf).cast("int"))
+            .repartitionByRange("cell", "item_id")
+            .sortWithinPartitions("shelf", "cell", "item_id")
+            .write.partitionBy("shelf")
+            .parquet(f"{path}/{name}")
+        )
     layout = index.sparkSession.range(1).select(F.lit(cells_per_shelf).alias("cells_per_shelf"))
     layout.write.parquet(f"{path}/layout")
 
@@ -93,27 +101,39 @@ def search_buckets(
         queries.where(F.exists("vector", lambda component: component != 0))
         .select("query_id", F.col("vector").alias("wanted"), probed_cells(planes, nearby))
         .toDF("query_id", "wanted", "cells")
-        .select("query_id", "wanted", F.explode("cells").alias("cell"))
         .checkpoint()
     )
-    # There are no more cells than the planes can number, however many queries there are.
-    cells = sorted(probes.agg(F.collect_set("cell")).first()[0]) or [-1]
     cells_per_shelf = spark.read.parquet(f"{path}/layout").first()[0]
-    shelves = sorted({cell // cells_per_shelf for cell in cells})
-    entries = (
-        spark.read.schema(ENTRIES)
-        .parquet(f"{path}/entries")
-        .where(f"shelf IN ({str(shelves)[1:-1]}) AND cell IN ({str(cells)[1:-1]})")
+
+    def read_cells(name: str, schema: str, named: DataFrame) -> DataFrame:
+        # There are no more cells than the planes can number, however many queries there are.
+        cells = sorted(named.agg(F.collect_set("cell")).first()[0]) or [-1]
+        shelves = sorted({cell // cells_per_shelf for cell in cells})
+        return (
+            spark.read.schema(schema)
+            .parquet(f"{path}/{name}")
+            .where(f"shelf IN ({str(shelves)[1:-1]}) AND cell IN ({str(cells)[1:-1]})")
+        )
+
+    visits = probes.select("query_id", F.explode("cells").alias("cell"))
+    # With all its queries in one row, an item's vector is fetched once.
+    candidates = (
+        join_lookup(read_cells("entries", ENTRIES, visits), visits, ["cell"], "inner", stored=True)
+        .groupBy(F.col("home").alias("cell"), "item_id")
+        .agg(F.array_distinct(F.collect_list(F.struct("query_id"))).alias("askers"))
+        .checkpoint()
     )
+    vectors = read_cells("vectors", VECTORS, candidates)
+    met = join_lookup(vectors, candidates, ["cell", "item_id"], "inner", stored=True)
+    met = met.select("item_id", "vector", F.inline("askers"))
 
     @F.arrow_udf("double")
     def cosine(vectors: pa.Array, wanted: pa.Array) -> pa.Array:
         return pa.array((unit_rows(as_matrix(vectors)) * unit_rows(as_matrix(wanted))).sum(axis=1))
 
-    # An item that is met in several tables gets the same dense rank each time.
     best_first = Window.partitionBy("query_id").orderBy(F.round("cosine", 9).desc(), "item_id")
     return (
-        join_lookup(entries, probes, ["cell"], "inner", stored=True)
+        join_lookup(met, probes.drop("cells"), ["query_id"], "inner", stored=True)
         .select("query_id", "item_id", cosine("vector", "wanted").alias("cosine"))
         .withColumn("place", F.dense_rank().over(best_first))
         .where(F.col("place") <= top)

@@ -28,6 +28,11 @@ def stored(spark, tmp_path):
     return tmp_path
 
 
+def test_a_vector_is_stored_once_however_many_tables_there_are(spark, stored):
+    tables = [spark.read.parquet(str(folder)) for folder in stored.iterdir()]
+    assert sum(rows.count() for rows in tables if "vector" in rows.columns) == len(VECTORS)
+
+
 def test_probing_nearby_buckets_lifts_the_recall(spark, stored):
     cosines = (unit_rows(WANTED) @ unit_rows(VECTORS).T).round(9)
     best = np.argsort(-cosines, kind="stable")[:, :3]

@@ -191,7 +191,7 @@ def cat_logistic_descent(
 
     sums, finals = [], []
     if train_rows:
-        (products,) = sum_over_partitions(photos, _sum_pixel_products)
+        (products,) = sum_over_partitions(photos, _sum_pixel_products, to_driver=1)
         step_sizes = [(10.0**-exponent * min(1, 100 / train_rows),) for exponent in rate_exponents]
         descend = partial(_descend, photos, products / train_rows, steps)
         descents = fit_side_by_side(spark, descend, step_sizes)
@@ -229,7 +229,8 @@ def _descend(
     settled = 0
     while settled <= steps:
         rest, guess = path[settled:], path[settled:].copy()
-        totals = sum_over_partitions(photos, partial(_measure_path, guess @ axes.T))
+        # A task's sums are as large as the path, so the executors add them all up.
+        totals = sum_over_partitions(photos, partial(_measure_path, guess @ axes.T), to_driver=1)
         gradients, curvatures, measures[settled:] = totals
         for k, gradient in enumerate(gradients[:-1] @ axes):
             correction = curvatures[k] * spreads * (rest[k] - guess[k])

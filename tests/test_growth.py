@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import row_seed, uniform
-from modelyard.operators import bagging, networks, training
+from modelyard.operators import bagging, matrices, networks, training
 from modelyard.plans import purchase_models, reviews
 from modelyard.storage import ensure_checkpoint_dir
 
@@ -76,3 +76,16 @@ def test_more_terms_are_weighted_by_more_tasks(spark, monkeypatch):
     weights = reviews.tfidf_weights(term_lists, reviews.fit_idf(term_lists))
     per_task = weights.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert per_task.sum() == 4000 and per_task.max() <= 250
+
+
+def test_large_sums_reach_the_driver_as_one(spark, monkeypatch):
+    frame, received = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: received.extend(collect(rows)) or received)
+
+    def count(batches):
+        return (sum(map(len, batches)),)
+
+    rows = spark.range(100, numPartitions=5)
+    assert matrices.sum_over_partitions(rows, count, to_driver=1) == (100,)
+    assert len(received) == 1

@@ -58,3 +58,18 @@ def test_only_the_probed_buckets_are_read(spark, stored, without_broadcasts):
         file.write_bytes(b"not Parquet")
     assert len(spoilt) > 150 and len(expected) == 3
     assert sorted(search_buckets(query, PLANES, str(stored), 3, 0).collect()) == sorted(expected)
+
+
+def test_only_the_vectors_near_the_candidates_are_read(spark, stored):
+    query = table(spark, "query_id", WANTED[:1])
+    expected = search_buckets(query, PLANES, str(stored), 3, 0).collect()
+    heights = np.tensordot(np.vstack([WANTED[:1], VECTORS]), PLANES, (1, 2))
+    buckets = (heights >= 0) @ 2 ** np.arange(6)
+    homes = buckets[1:][(buckets[1:] == buckets[0]).any(axis=1), 0]
+    files = stored.glob("vectors/*/*.parquet")
+    spoilt = [file for file in files if int(file.parent.name.removeprefix("shelf=")) not in homes]
+    # These files are corrupted for the test, so a search that opened one would fail.
+    for file in spoilt:
+        file.write_bytes(b"not Parquet")
+    assert spoilt and len(expected) == 3
+    assert sorted(search_buckets(query, PLANES, str(stored), 3, 0).collect()) == sorted(expected)

@@ -110,6 +110,42 @@ def train_epochs(
         network = trained
 
 
+def train_until_settled(
+    examples: DataFrame,
+    networks: list[Network],
+    epochs: int,
+    learning_rate: float,
+    batch_size: int,
+    seed: int,
+    min_progress: float,
+) -> list[Network]:
+    """Train new networks as ``train_epochs`` would, on one reading of the data per epoch.
+
+    A network is done once an epoch lowers its train loss by less than the share ``min_progress``.
+    """
+
+    def one_pass(starts: list, settings: tuple, batches: Iterator[pa.RecordBatch]) -> tuple:
+        learnt = learn_together(starts, *settings, batches)
+        return tuple(part for own in learnt for part in weighted_state(*own))
+
+    networks, last_losses = list(networks), dict.fromkeys(range(len(networks)), math.inf)
+    for epoch in range(epochs + 1):
+        settings = learning_rate * (1 - epoch / epochs), batch_size, [seed, epoch]
+        starts = [networks[place] for place in last_losses]
+        totals = sum_over_partitions(examples, partial(one_pass, starts, settings))
+        size = len(totals) // len(starts)
+        for turn, (place, last_loss) in enumerate(list(last_losses.items())):
+            history, trained = end_epoch(networks[place], totals[turn * size : (turn + 1) * size])
+            loss = history[0].loss if epoch else math.inf
+            if epoch == epochs or loss > (1 - min_progress) * last_loss:
+                del last_losses[place]
+            else:
+                networks[place], last_losses[place] = trained, loss
+        if not last_losses:
+            break
+    return networks
+
+
 def weighted_state(measures: np.ndarray, trained: Network) -> tuple:
     """Weight what a task has learnt by its train rows, ready to be added up with the others."""
     state = trained.weights, trained.velocity, trained.energy, trained.steps
@@ -156,6 +192,7 @@ def class_chances(networks: list[Network], target: int) -> Column:
     """Give the probability that each of several classifiers assigns to one class of ``inputs``.
 
     They share one Python worker per task, where ``network_outputs`` would start one for each.
+    Networks that predict numbers give the one at that place instead.
     """
     no_state = np.empty(0)
     models = [replace(network, velocity=no_state, energy=no_state) for network in networks]
@@ -187,39 +224,60 @@ def learn(
     network: Network, rate: float, batch_size: int, seed: list[int], batches: Iterable
 ) -> tuple[np.ndarray, Network]:
     """Give a network's examples, loss and hits per role in some batches, and a trained copy."""
-    generator = np.random.default_rng(seed)
-    weights, velocity, energy = map(np.copy, (network.weights, network.velocity, network.energy))
-    steps = network.steps
-    measures = np.zeros((len(ROLES), 3))
+    return learn_together([network], rate, batch_size, seed, batches)[0]
+
+
+def learn_together(
+    networks: list[Network], rate: float, batch_size: int, seed: list[int], batches: Iterable
+) -> list[tuple[np.ndarray, Network]]:
+    """Give what ``learn`` gives for each of the networks, reading the batches once."""
+    generators = [np.random.default_rng(seed) for _ in networks]
+    measures, state = np.zeros((len(networks), len(ROLES), 3)), ("weights", "velocity", "energy")
+    copies = [replace(one, **{part: vars(one)[part].copy() for part in state}) for one in networks]
     for batch in batches:
         roles, target = pc.index_in(batch["role"], pa.array(ROLES)), batch["target"].to_numpy()
-        raw = _outputs(network, network.weights, batch).astype(np.float64)
-        if network.classifies:
-            losses = -_log_softmax(raw)[np.arange(len(raw)), target]
-        else:
-            losses = (raw[:, 0] - target) ** 2
-        for column, amounts in enumerate([None, losses, raw.argmax(axis=1) == target]):
-            measures[:, column] += np.bincount(roles, amounts, len(ROLES))
-
-        shuffled = batch.take(generator.permutation(np.flatnonzero(np.asarray(roles) == 0)))
-        for start in range(0, len(shuffled) if rate else 0, batch_size):
-            some, kept = shuffled.slice(start, batch_size), 1.0
-            if network.dropout:
-                draws = generator.random((len(some), network.sizes[1]), np.float32)
-                kept = (draws >= network.dropout) / np.float32(1 - network.dropout)
-            touched, gradient = _gradient(network, weights, some, kept)
-            steps += 1
-            # The nudge keeps the averages of idle units from decaying into slow subnormal numbers.
-            gradient += 1e-15
-            velocity[touched] += 0.1 * (gradient - velocity[touched])
-            energy[touched] += 0.001 * (gradient**2 - energy[touched])
-            step_size = rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
-            weights[touched] -= step_size * velocity[touched] / (np.sqrt(energy[touched]) + 1e-8)
-            if network.weight_limit < math.inf:
-                for matrix, _ in _layers(network, weights)[0]:
-                    matrix /= np.sqrt(np.maximum((matrix**2).sum(axis=0) / network.weight_limit, 1))
-    trained = replace(network, weights=weights, velocity=velocity, energy=energy, steps=steps)
-    return measures, trained
+        train_rows = np.flatnonzero(np.asarray(roles) == 0)
+        for place, (network, generator) in enumerate(zip(networks, generators)):
+            raw = _outputs(network, network.weights, batch).astype(np.float64)
+            if network.classifies:
+                losses = -_log_softmax(raw)[np.arange(len(raw)), target]
+            else:
+                losses = (raw[:, 0] - target) ** 2
+            for column, amounts in enumerate([None, losses, raw.argmax(axis=1) == target]):
+                measures[place, :, column] += np.bincount(roles, amounts, len(ROLES))
+            if rate:
+                shuffled = batch.take(generator.permutation(train_rows))
+                copies[place] = _descend(copies[place], rate, batch_size, generator, shuffled)
+    return list(zip(measures, copies))
+
+
+def _descend(
+    network: Network,
+    rate: float,
+    batch_size: int,
+    generator: np.random.Generator,
+    examples: pa.RecordBatch,
+) -> Network:
+    """Take an Adam step per mini-batch of the examples. The network's arrays change in place."""
+    weights, velocity, energy = network.weights, network.velocity, network.energy
+    steps = network.steps
+    for start in range(0, len(examples), batch_size):
+        some, kept = examples.slice(start, batch_size), 1.0
+        if network.dropout:
+            draws = generator.random((len(some), network.sizes[1]), np.float32)
+            kept = (draws >= network.dropout) / np.float32(1 - network.dropout)
+        touched, gradient = _gradient(network, weights, some, kept)
+        steps += 1
+        # The nudge keeps the averages of idle units from decaying into slow subnormal numbers.
+        gradient += 1e-15
+        velocity[touched] += 0.1 * (gradient - velocity[touched])
+        energy[touched] += 0.001 * (gradient**2 - energy[touched])
+        step_size = rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
+        weights[touched] -= step_size * velocity[touched] / (np.sqrt(energy[touched]) + 1e-8)
+        if network.weight_limit < math.inf:
+            for matrix, _ in _layers(network, weights)[0]:
+                matrix /= np.sqrt(np.maximum((matrix**2).sum(axis=0) / network.weight_limit, 1))
+    return replace(network, steps=steps)
 
 
 def _layers(network: Network, weights: np.ndarray) -> tuple[list, np.ndarray]:
